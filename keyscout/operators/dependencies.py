@@ -41,7 +41,7 @@ def _column_facts(rows: DataFrame, columns: Sequence[str]) -> dict[int, Row]:
         F.expr("count_if(NOT is_null) AS `values`"),
         F.expr("max(IF(is_null, 0, repeats)) AS most_repeats"),
     )
-    witness = F.when(F.expr("repeats > 1 AND NOT is_null"), F.struct("number", "text", "repeats"))
+    witness = F.when(F.expr("repeats > 1 AND NOT is_null"), F.struct(F.xxhash64("slot", "number", "text"), "repeats"))
     witnesses = (
         top_per_group(counts, ["slot"], ["is_null", F.desc("repeats"), "number", "text"], WITNESS_VALUES)
         .groupBy("slot")
@@ -50,6 +50,20 @@ def _column_facts(rows: DataFrame, columns: Sequence[str]) -> dict[int, Row]:
     return {facts.slot: facts for facts in totals.join(witnesses, "slot").collect()}
 
 
+def _witness_rows(table: DataFrame, witnesses: dict[int, list[Row]]) -> DataFrame:
+    """A few of the rows that hold each witness value, with the position of its column in `a`."""
+    listed = ((a, *witness) for a, values in witnesses.items() for witness in values)
+    wanted = literal_rows(table.sparkSession, listed, "a INT, value_hash BIGINT, repeats BIGINT")
+    values = [number_sql(field) or text_sql(field) for field in table.schema]
+    hashes = ", ".join(f"xxhash64({a}, {values[a]})" for a in witnesses)
+    return (
+        table.withColumn("row_hash", F.expr(f"xxhash64({', '.join(values)})"))
+        .withColumn("value_hash", F.expr(f"explode(array({hashes}))"))
+        .join(F.broadcast(wanted), "value_hash")
+        .where(f"pmod(row_hash, repeats) < {ROWS_PER_WITNESS}")
+    )
+
+
 def _pair_counts(
     rows: DataFrame, columns: Sequence[str], pairs: Sequence[Pair], screen_with: dict[int, Row] | None = None
 ) -> DataFrame:
@@ -61,20 +75,19 @@ def _pair_counts(
 
     names = [f"_{position}" for position in range(len(columns))]
     table = rows.select(*map(quoted, columns)).toDF(*names)
-    anchored = table.withColumn("a", F.expr(f"explode(array({', '.join(map(str, partners))}))"))
-    anchored = anchored.select("*", *value_at(table, names, "a", "a_")).where("a_number IS NOT NULL OR a_text IS NOT NULL")
-    if screen_with is not None:
-        listed = ((a, *witness) for a in partners for witness in screen_with[a].witnesses)
-        witnesses = literal_rows(rows.sparkSession, listed, "slot INT, number BIGINT, text STRING, repeats BIGINT")
-        row_hash = f"xxhash64({', '.join(number_sql(field) or text_sql(field) for field in table.schema)})"
-        anchored = anchored.join(F.broadcast(witnesses), F.expr("a = slot AND a_number <=> number AND a_text <=> text"))
-        anchored = anchored.where(f"pmod({row_hash}, repeats) < {ROWS_PER_WITNESS}")
+    if screen_with is None:
+        anchored = table.withColumn("a", F.expr(f"explode(array({', '.join(map(str, partners))}))"))
+    else:
+        anchored = _witness_rows(table, {a: screen_with[a].witnesses for a in partners})
+    anchored = anchored.select("*", *value_at(table, names, "a", "a_")).dropna("all", subset=["a_number", "a_text"])
     paired = anchored.withColumn("b", F.expr(f"explode(CASE a {partner_lists} END)"))
     values = paired.select("a", "b", "a_number", "a_text", *value_at(table, names, "b", "b_"))
     return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
 
 
-def _without_repeats(rows: DataFrame, columns: Sequence[str], pairs: list[Pair], screen_with=None) -> list[Pair]:
+def _without_repeats(
+    rows: DataFrame, columns: Sequence[str], pairs: list[Pair], screen_with: dict[int, Row] | None = None
+) -> list[Pair]:
     """The pairs in which no combination of values occurs twice."""
     if not pairs:
         return []
@@ -98,17 +111,15 @@ def unique_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return literal_rows(rows.sparkSession, keys, "key_columns STRING, key_width INT, total_rows BIGINT")
 
 
-def _dependent_values(rows: DataFrame, columns: Sequence[str], pairs: list[Pair], screen_with=None) -> dict[Pair, int]:
-    """For the pairs in which `a` fixes `b`, the number of values that `b` takes, null included; else -1."""
+def _combinations(
+    rows: DataFrame, columns: Sequence[str], pairs: list[Pair], side: str, screen_with: dict[int, Row] | None = None
+) -> list[Row]:
+    """Per pair: `a`, `b`, its number of value combinations, and the number of values (null included) on one side."""
     if not pairs:
-        return {}
-    per_value = (
-        _pair_counts(rows, columns, pairs, screen_with)
-        .groupBy("a", "b", "a_number", "a_text")
-        .agg(F.count("*").alias("variants"), F.min(F.struct("b_number", "b_text")).alias("b_value"))
-    )
-    verdicts = per_value.groupBy("a", "b").agg(F.expr("IF(max(variants) = 1, count(DISTINCT b_value), -1)"))
-    return {(a, b): values for a, b, values in verdicts.collect()}
+        return []
+    counts = _pair_counts(rows, columns, pairs, screen_with)
+    per_value = counts.groupBy("a", "b", f"{side}_number", f"{side}_text").count()
+    return per_value.groupBy("a", "b").agg(F.sum("count"), F.count("*")).collect()
 
 
 def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,8 +133,13 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
         for a, b in permutations(sorted(facts), 2)
         if facts[a].most_repeats > 1 and facts[b]["values"] + (facts[b].nulls > 0) > 1
     ]
-    screened = _dependent_values(rows, columns, pairs, screen_with=facts)
-    verified = _dependent_values(rows, columns, [pair for pair in pairs if screened.get(pair) != -1])
-    found = ((columns[a], columns[b], facts[a]["values"], values) for (a, b), values in verified.items() if values > 1)
+    # A column fixes another exactly if the two have no more combinations than it has values.
+    screened = _combinations(rows, columns, pairs, "a", screen_with=facts)
+    refuted = {(a, b) for a, b, combined, a_values in screened if combined > a_values}
+    found = (
+        (columns[a], columns[b], combined, b_values)
+        for a, b, combined, b_values in _combinations(rows, columns, sorted(set(pairs) - refuted), "b")
+        if combined == facts[a]["values"] and b_values > 1
+    )
     schema = "determinant STRING, dependent STRING, determinant_values BIGINT, dependent_values BIGINT"
     return literal_rows(rows.sparkSession, found, schema)

@@ -13,16 +13,32 @@ from keyscout.functions.times import utc_date
 from keyscout.functions.values import number_sql, text_sql
 from keyscout.operators.counting import stack_values
 from keyscout.schemas import COLUMN_KEY
+from keyscout.session import session_settings
 from keyscout.sources.inputs import literal_rows
+from keyscout.sources.scratch import materialize
 
 # HyperLogLog sketches have 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
 TRACKED_VALUES = 2_000
 
+# By default a task that meets more than 128 groups sorts all its rows instead of keeping their sketches in memory.
+# A sketch grows only with the values it has seen, so this many of them need at most 256 MB and mostly far less.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
-def _sketch(value_sql: str) -> str:
-    """SQL that sketches a value's hash. Spark would skip the empty string, which is a value here."""
-    return f"hll_sketch_agg(IF({value_sql} IS NULL, NULL, xxhash64({value_sql})), {SKETCH_BITS})"
+
+def materialize_sketches(aggregated: DataFrame) -> DataFrame:
+    """Run an aggregation that builds one sketch per column."""
+    with session_settings(aggregated.sparkSession, SKETCH_SETTINGS):
+        return materialize(aggregated)
+
+
+def _hashed(text: str) -> str:
+    """SQL for a text's hash, which is sketched in its place because Spark would skip the empty string."""
+    return f"IF({text} IS NULL, NULL, xxhash64({text}))"
+
+
+def _sketch(number: str = _hashed("cell_value")) -> str:
+    return f"hll_sketch_agg({number}, {SKETCH_BITS}) AS sketch"
 
 
 def _estimate(sketch: Column | str) -> Column:
@@ -32,15 +48,15 @@ def _estimate(sketch: Column | str) -> Column:
 
 def count_approximately(cell_rows: DataFrame) -> DataFrame:
     """Estimated `distinct_values` per column. Each task sends one sketch per column, however many values it saw."""
-    sketches = cell_rows.groupBy(*COLUMN_KEY).agg(F.expr(_sketch("cell_value")).alias("sketch"))
-    return sketches.select(*COLUMN_KEY, _estimate("sketch").alias("distinct_values"))
+    sketches = cell_rows.groupBy(*COLUMN_KEY).agg(F.expr(_sketch()))
+    return materialize_sketches(sketches.select(*COLUMN_KEY, _estimate("sketch").alias("distinct_values")))
 
 
 def monthly_sketches(cell_rows: DataFrame) -> DataFrame:
     """One sketch per column and UTC month of `extracted_at` in which it has a value."""
     month = F.trunc(utc_date("extracted_at"), "month").alias("month_start")
     filled = cell_rows.where("cell_value IS NOT NULL")
-    return filled.groupBy(*COLUMN_KEY, month).agg(F.expr(_sketch("cell_value")).alias("sketch"))
+    return materialize_sketches(filled.groupBy(*COLUMN_KEY, month).agg(F.expr(_sketch())))
 
 
 def merge_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -68,8 +84,8 @@ def _per_column(rows: DataFrame, columns: Sequence[str], figures: Sequence[str])
 
 def approximate_table_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact row and null counts and an estimated distinct count for each column of a typed table."""
-    values = [number_sql(rows.schema[name]) or text_sql(rows.schema[name]) for name in columns]
-    figures = [f"count(*) AS total_rows, count({value}) AS filled, {_sketch(value)} AS sketch" for value in values]
+    values = [number_sql(rows.schema[name]) or _hashed(text_sql(rows.schema[name])) for name in columns]
+    figures = [f"count(*) AS total_rows, count({value}) AS filled, {_sketch(value)}" for value in values]
     return _per_column(rows, columns, figures).select(
         "column_name",
         "total_rows",
@@ -86,11 +102,11 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.045)
     most = math.ceil(1 / share) + 1
     figures = [
         f"count({name}) AS filled_rows, "
-        f"approx_top_k(CAST({name} AS STRING), {most}, {TRACKED_VALUES}) FILTER (WHERE {name} IS NOT NULL) AS top"
+        f"CAST(approx_top_k({name}, {most}, {TRACKED_VALUES}) AS ARRAY<STRUCT<item: STRING, count: BIGINT>>) AS top"
         for name in map(quoted, columns)
     ]
     frequent = _per_column(rows, columns, figures).select("column_name", "filled_rows", F.inline("top"))
-    return frequent.where(F.col("count") >= share * F.col("filled_rows")).selectExpr(
+    return frequent.where(f"item IS NOT NULL AND `count` >= {share}D * filled_rows").selectExpr(
         "column_name", "item AS value_text", "filled_rows", "`count` AS approx_rows"
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from keyscout.operators.joins import skew_join
 from keyscout.operators.rows import union_all
 from keyscout.session import concurrently
-from keyscout.sources.scratch import materialize, materialize_measured
+from keyscout.sources.scratch import materialize, measure, spill
 
 # Edges are joined to longer ones only while that yields at most this many rows per original edge, plus a floor.
-MAX_GROWTH = 16
+MAX_GROWTH = 4
 GROWTH_FLOOR = 200_000
 
+FLOW_TOLERANCE = 1e-12
+MERGE_RADIUS = 4
+
 
 @dataclass(frozen=True)
 class PathRule:
@@ -34,7 +37,7 @@ class PathRule:
 
 SHORTEST = PathRule("value + weight", "min", "known IS NULL OR arrived < known")
 LONGEST = PathRule("value + weight", "max", "known IS NULL OR arrived > known")
-FLOW = PathRule("value * weight", "sum", "arrived > 1e-12 * value")
+FLOW = PathRule("value * weight", "sum", f"arrived > {FLOW_TOLERANCE} * value")
 
 
 def _with(rows: DataFrame, end: str, by_node: DataFrame, column: str, how: str = "inner") -> DataFrame:
@@ -43,8 +46,8 @@ def _with(rows: DataFrame, end: str, by_node: DataFrame, column: str, how: str =
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, size = materialize_measured(rows, rows=F.count("*"))
-    return stored, size["rows"]
+    stored = spill(rows)
+    return stored, stored.count()
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
@@ -60,9 +63,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
     while True:
         advance = partial(_advance, values, news, edges, rule)
         double = partial(_doubled, edges, rule, budget)
-        (state, found), longer = concurrently(edges.sparkSession, advance, double) if budget else (advance(), None)
+        (state, has_news), longer = concurrently(edges.sparkSession, advance, double) if budget else (advance(), None)
         values = state.select("node", "label", "value")
-        if not found["news"]:
+        if not has_news:
             return values
         if longer is None:
             budget, news = 0, state.where(rule.is_news).selectExpr("node", "label", "arrived AS value")
@@ -70,7 +73,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
             edges, news = longer, values
 
 
-def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRule) -> tuple[DataFrame, dict]:
+def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRule) -> tuple[DataFrame, bool]:
     """Send the news over one edge and combine what arrives with what is known."""
     sent = skew_join(news.withColumnRenamed("node", "src"), edges, ["src"])
     state = (
@@ -83,7 +86,8 @@ def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRul
             F.expr(f"{rule.combine}(IF(is_sent, value, NULL)) AS arrived"),
         )
     )
-    return materialize_measured(state, news=F.expr(f"count_if({rule.is_news})"))
+    state = spill(state)
+    return state, not state.where(rule.is_news).isEmpty()
 
 
 def _doubled(edges: DataFrame, rule: PathRule, budget: int) -> DataFrame | None:
@@ -93,7 +97,7 @@ def _doubled(edges: DataFrame, rule: PathRule, budget: int) -> DataFrame | None:
         return None
     first = edges.selectExpr("src", "dst AS middle", "weight AS value")
     joined = skew_join(first, edges.withColumnRenamed("src", "middle"), ["middle"])
-    return materialize(joined.groupBy("src", "dst").agg(F.expr(f"{rule.combine}({rule.extend}) AS weight")))
+    return spill(joined.groupBy("src", "dst").agg(F.expr(f"{rule.combine}({rule.extend}) AS weight")))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -104,21 +108,21 @@ def _degrees(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(`node`, `component`) for each node with an edge to another, ignoring direction.
 
-    Each pass merges every node into the neighbour, or itself, with the least hash. That shrinks any graph by a
-    constant factor in expectation (Bögeholz, Brand and Todor, 2020), so the passes are logarithmic in its size.
+    Each pass merges every node into the node with the least hash within a few steps of it. That shrinks any graph
+    by a constant factor in expectation (Bögeholz, Brand and Todor, 2020), so the passes are logarithmic in its size.
     """
     merges = []
     for seed in count():
-        edges = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, size = _counted(edges.distinct())
+        both_ways = edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+        edges, size = _counted(both_ways.distinct())
         if merges and not size:
             break
-        rank = {end: f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in ("src", "dst")}
-        leaders = (
-            edges.selectExpr("explode(array(src, dst)) AS node", f"least({rank['src']}, {rank['dst']}) AS best")
-            .groupBy("node")
-            .agg(F.expr("min(best).node AS component"))
-        )
+        offers = edges.selectExpr("src AS node", f"struct(xxhash64({seed}, dst) AS rank, dst AS node) AS best")
+        offers = offers.withColumn("best", F.expr(f"least(best, struct(xxhash64({seed}, node) AS rank, node))"))
+        for _ in range(MERGE_RADIUS - 1):
+            nearby = offers.groupBy("node").agg(F.min("best").alias("best"))
+            offers = _with(edges, "dst", nearby, "best").selectExpr("src AS node", "dst_best AS best")
+        leaders = spill(offers.groupBy("node").agg(F.expr("min(best).node AS component")))
         merges.append(leaders)
         edges = _with(_with(edges, "src", leaders, "component"), "dst", leaders, "component")
         edges = edges.selectExpr("src_component AS src", "dst_component AS dst")
@@ -143,7 +147,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         if not size:
             return union_all(found)
         shuffled = _degrees(edges).select("node").sortWithinPartitions(F.xxhash64(F.lit(seed), "node"), "node")
-        ranks = materialize(shuffled.withColumn("rank", F.monotonically_increasing_id()))
+        ranks = spill(shuffled.withColumn("rank", F.monotonically_increasing_id()))
 
         # Both directions are searched at once, on two disjoint copies of the graph.
         copies = edges.selectExpr(
@@ -153,7 +157,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         )
         seeds = ranks.selectExpr("*", "explode(array(true, false)) AS ahead")
         seeds = seeds.selectExpr("struct(node, ahead) AS node", "0 AS label", "rank AS value")
-        colours = materialize(
+        colours = spill(
             propagate(copies, seeds, SHORTEST)
             .groupBy("node.node")
             .agg(F.expr("array(min(IF(node.ahead, value, NULL)), min(IF(node.ahead, NULL, value))) AS colour"))
@@ -197,10 +201,11 @@ def follow_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
         f"CASE WHEN NOT {is_known} THEN 'dangling' WHEN target_is_root THEN 'rooted' END AS state",
     )
     finished = []
-    while True:
-        walks, totals = materialize_measured(walks, rows=F.count("*"), finished=F.count("state"))
+    for store in cycle([materialize, materialize, materialize, spill]):
+        walks = store(walks)
+        totals = measure(walks, walks="count(*)", finished="count(state)")
         known = union_all([*finished, walks])
-        if totals["finished"] in (0, totals["rows"]):
+        if totals.finished in (0, totals.walks):
             break
         finished.append(walks.where("state IS NOT NULL"))
         onward = known.selectExpr("node", "struct(target, hops, state) AS walk")

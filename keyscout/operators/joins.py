@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyscout.functions.names import folded
 from keyscout.operators.rows import repeat_rows
 from keyscout.session import shuffle_partitions
-from keyscout.sources.scratch import materialize_measured
+from keyscout.sources.scratch import materialize, measure
 
 SIEVE_SLOTS = 2**21
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -63,8 +63,8 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Join big data to a lookup: by broadcast if the lookup is measured to be small, else by a skew-proof shuffle."""
-    lookup, size = materialize_measured(lookup, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if (size["bytes"] or 0) <= max_bytes:
+    lookup = materialize(lookup)
+    if (measure(lookup, bytes="sum(octet_length(to_json(struct(*))))").bytes or 0) <= max_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not rows.isStreaming:
         return skew_join(rows, lookup, on, how)
@@ -86,12 +86,13 @@ def pair_join(
     on = list(on)
     sides = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1")).dropna()
     sizes = sides.groupBy(*on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    pairs = F.col("_left").cast("double") * F.col("_right")
-    hot, found = materialize_measured(sizes.where(pairs > tile_side**2), pairs=F.sum(pairs))
-    if not found["pairs"]:
+    hot = sizes.where(f"1D * _left * _right > {tile_side**2}")
+    pairs = measure(hot, pairs="sum(1D * _left * _right)").pairs
+    if not pairs:
         return skew_join(left, right, on, how)
 
-    tasks = min(int(found["pairs"] / (TILES_PER_TASK * TILE_SIDE**2)), MAX_TILE_TASKS)
+    hot = materialize(hot)
+    tasks = min(int(pairs / (TILES_PER_TASK * TILE_SIDE**2)), MAX_TILE_TASKS)
     tasks = max(tasks, shuffle_partitions(left.sparkSession))
     cold_left, cold_right = (skew_join(side, hot, on, "left_anti") for side in (left, right))
     hot_left = _tiled(skew_join(left, hot, on), "_left", "_right", tile_side)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keyscout.operators.joins import skew_join
 from keyscout.operators.rows import union_all, with_offsets
 from keyscout.session import concurrently
-from keyscout.sources.scratch import materialize_measured
+from keyscout.sources.scratch import materialize, measure
 
 FOLDS = 5
 HASHED_FEATURES = 2**12
@@ -35,9 +35,10 @@ def fit_weights(examples: DataFrame, features: Sequence[str], penalty: float) ->
     `examples` has a boolean `label`. If all labels agree, the intercept is infinite and the weights are 0.
     """
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(_weighted(examples, features))
-    training, labels = materialize_measured(vectors, least=F.min("label"), greatest=F.max("label"))
-    if labels["least"] == labels["greatest"]:
-        return {"intercept": float("inf" if labels["least"] else "-inf"), **dict.fromkeys(features, 0.0)}
+    training = materialize(vectors)
+    labels = measure(training, least="min(label)", greatest="max(label)")
+    if labels.least == labels.greatest:
+        return {"intercept": float("inf" if labels.least else "-inf"), **dict.fromkeys(features, 0.0)}
     model = LogisticRegression(
         regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-14, maxIter=500
     ).fit(training)
@@ -65,10 +66,8 @@ def held_out_probabilities(
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
     others = [f"struct(sum(IF(fold = {fold}, 0, weight)), sum(IF(fold = {fold}, 0, weight * label)))" for fold in range(FOLDS)]
-    training, totals = materialize_measured(
-        hasher.transform(_weighted(assigned, [*features, "fold"])).select("fold", "features", "label", "weight"),
-        outside=F.expr(f"array({', '.join(others)})"),
-    )
+    training = materialize(hasher.transform(_weighted(assigned, [*features, "fold"])).drop(*features))
+    totals = measure(training, outside=f"array({', '.join(others)})")
 
     def score(fold: int, labels: float | None, positives: float | None) -> DataFrame:
         rows = assigned.where(F.col("fold") == fold)
@@ -79,7 +78,7 @@ def held_out_probabilities(
         model.save(f"{model_dir}/fold={fold}")
         return model.transform(rows).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
-    fits = (partial(score, fold, *outside) for fold, outside in enumerate(totals["outside"]))
+    fits = (partial(score, fold, *outside) for fold, outside in enumerate(totals.outside))
     return union_all(concurrently(examples.sparkSession, *fits))
 
 

@@ -1,24 +1,95 @@
 """How tables depend on each other through their key names.
 
 A table refers to another table of its schema if one of its non-key columns has the name of that table's primary
-key. A name shared by many tables on both sides stands for the product of the two counts, so these references are
-never listed. The graphs here lead through the names instead, and stay linear in the size of the profile.
+key. References never leave a schema, and nearly all schemas are small. Those that are measured to be small are
+each solved inside a task after a single shuffle. The others go through the join-based algorithms of `graph`,
+which take dozens of shuffles but have no limit on size. Both ways give the same rows.
+
+A name shared by many tables on both sides stands for the product of the two counts. The large graphs therefore
+lead through the names instead of listing references, and stay linear in the size of the profile.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from keyscout.operators.graph import FLOW, LONGEST, SHORTEST, connected_components, cycles, propagate
+from keyscout.operators import small_schemas
+from keyscout.operators.graph import FLOW, FLOW_TOLERANCE, LONGEST, SHORTEST, connected_components, cycles, propagate
 from keyscout.operators.joins import pair_join, skew_join
-from keyscout.schemas import SCHEMA_KEY, TABLE_KEY
+from keyscout.schemas import COLUMN_KEY, NAME_KEY, SCHEMA_KEY, TABLE_KEY, TARGETS
 from keyscout.sources.scratch import materialize
 
+# Tasks receive this one module's code with their work, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(small_schemas)
+
+# A schema is small up to this many profile rows plus references. Dependents can be the square of that.
+SMALL_SCHEMA = 50_000
+SMALL_SCHEMA_FOR_DEPENDENTS = 5_000
+
+# Every table has the base importance, and passes the damped share of its own on to the tables it refers to.
+BASE_IMPORTANCE = 0.15
+DAMPING = 0.85
+
 TABLE_NODE = "struct(database_name, schema_name, table_name AS name, true AS is_table)"
 NAME_NODE = "struct(database_name, schema_name, column_name AS name, false AS is_table)"
 
 
+def table_groups(profile: DataFrame, small: int = SMALL_SCHEMA) -> DataFrame:
+    """Each table's subject area: the tables tied to it by references in either direction, however indirectly."""
+    return _by_schema_size(profile, small, small_schemas.groups, _large_groups, "group_table STRING, group_size BIGINT")
+
+
+def table_dependents(profile: DataFrame, small: int = SMALL_SCHEMA_FOR_DEPENDENTS) -> DataFrame:
+    """For each table, every other table that reaches it through references, and the fewest `hops` that takes."""
+    figures = "dependent_table STRING, hops INT"
+    return _by_schema_size(profile, small, small_schemas.dependents, _large_dependents, figures)
+
+
+def table_load_order(profile: DataFrame, small: int = SMALL_SCHEMA) -> DataFrame:
+    """Each table's load unit (the tables on a cycle with it) and level (0 if the unit refers to no other)."""
+    figures = "unit_table STRING, in_cycle BOOLEAN, load_level INT"
+    return _by_schema_size(profile, small, small_schemas.load_order, _large_load_order, figures)
+
+
+def table_importance(profile: DataFrame, small: int = SMALL_SCHEMA) -> DataFrame:
+    """Each table's PageRank, not rescaled, in the graph of references, with its numbers of references in and out."""
+    in_task = partial(small_schemas.importance, base=BASE_IMPORTANCE, damping=DAMPING, tolerance=FLOW_TOLERANCE)
+    figures = "referred_by BIGINT, refers_to BIGINT, importance DOUBLE"
+    return _by_schema_size(profile, small, in_task, _large_importance, figures)
+
+
+def _by_schema_size(
+    profile: DataFrame, small: int, in_task: Callable, with_joins: Callable[[DataFrame], DataFrame], figures: str
+) -> DataFrame:
+    """Solve the schemas of size `small` or less with `in_task`, and all others together with `with_joins`."""
+    profile = profile.select(*COLUMN_KEY, "is_pk")
+    large = materialize(
+        profile.groupBy(*NAME_KEY)
+        .agg(F.expr("count(*) + 1D * count_if(is_pk = 0) * count_if(is_pk = 1) AS size"))
+        .groupBy(*SCHEMA_KEY)
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") > small)
+    )
+    result = StructType.fromDDL(f"{TARGETS}, {figures}")
+    solve = partial(small_schemas.solve, in_task, to_arrow_schema(result))
+
+    def solved_in_tasks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SCHEMA_KEY).applyInArrow(lambda key, group: solve(key, group), result)
+
+    if large.isEmpty():
+        return solved_in_tasks(profile)
+    return solved_in_tasks(skew_join(profile, large, SCHEMA_KEY, "left_anti")).unionByName(
+        with_joins(skew_join(profile, large, SCHEMA_KEY, "left_semi"))
+    )
+
+
 def _tables(profile: DataFrame) -> DataFrame:
     """Every profiled table, with its node in `owner`."""
     return profile.select(*TABLE_KEY).distinct().withColumn("owner", F.expr(TABLE_NODE))
@@ -33,8 +104,7 @@ def _links(profile: DataFrame) -> DataFrame:
     return materialize(skew_join(columns, linking, ["name"], "left_semi").distinct())
 
 
-def table_groups(profile: DataFrame) -> DataFrame:
-    """Each table's subject area: the tables tied to it by references in either direction, however indirectly."""
+def _large_groups(profile: DataFrame) -> DataFrame:
     components = connected_components(_links(profile).selectExpr("owner AS src", "name AS dst"))
     tables = materialize(
         _tables(profile)
@@ -45,8 +115,7 @@ def table_groups(profile: DataFrame) -> DataFrame:
     return skew_join(tables, groups, ["component"]).drop("component")
 
 
-def table_dependents(profile: DataFrame) -> DataFrame:
-    """For each table, every other table that reaches it through references, and the fewest `hops` that takes."""
+def _large_dependents(profile: DataFrame) -> DataFrame:
     links = _links(profile)
     keys, references = links.where("is_key"), links.where("NOT is_key")
     # A change to the holder of one key name reaches the keys of all tables that refer to that name.
@@ -61,8 +130,7 @@ def table_dependents(profile: DataFrame) -> DataFrame:
     )
 
 
-def table_load_order(profile: DataFrame) -> DataFrame:
-    """Each table's load unit (the tables on a cycle with it) and level (0 if the unit refers to no other)."""
+def _large_load_order(profile: DataFrame) -> DataFrame:
     edges = _links(profile).selectExpr("IF(is_key, owner, name) AS src", "IF(is_key, name, owner) AS dst")
     on_cycles = materialize(cycles(edges))
 
@@ -81,12 +149,8 @@ def table_load_order(profile: DataFrame) -> DataFrame:
     )
 
 
-def table_importance(profile: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each table's PageRank, not rescaled, in the graph of references, with its numbers of references in and out.
-
-    Tables with the same key names have the same referrers, so they form one `hub`. Only what flows into each hub
-    is solved for; a table's importance follows from that.
-    """
+def _large_importance(profile: DataFrame) -> DataFrame:
+    """Tables with the same key names have the same referrers, and form a `hub`. Only the hubs' inflow is solved for."""
     links = _links(profile)
     members = materialize(links.where("is_key").groupBy("owner").agg(F.sort_array(F.collect_list("name")).alias("hub")))
     hubs = members.groupBy("hub").agg(F.count("*").alias("size")).selectExpr("*", "explode(hub) AS name")
@@ -104,15 +168,16 @@ def table_importance(profile: DataFrame, damping: float = 0.85) -> DataFrame:
         .join(members, "owner", "left")
         .join(outward, "owner", "left")
         .fillna(0, ["own", "refers_to"])
-        .withColumn("kept", F.expr(f"1 / (1 + coalesce(try_divide({damping}D * own, refers_to), 0))"))
+        .withColumn("kept", F.expr(f"1 / (1 + coalesce(try_divide({DAMPING}D * own, refers_to), 0))"))
     )
     shares = skew_join(pointers.selectExpr("owner", "hub AS dst"), tables.where("refers_to > 0"), ["owner"]).selectExpr(
         "hub AS src", "dst", "kept / refers_to AS share"
     )
     shares = materialize(shares.groupBy("src", "dst").agg(F.sum("share").alias("share")))
-    base = round(1 - damping, 12)
-    seeds = shares.groupBy(F.col("dst").alias("node")).agg(F.lit(0).alias("label"), (base * F.sum("share")).alias("value"))
-    edges = shares.where("src IS NOT NULL").selectExpr("src", "dst", f"{damping}D * share AS weight")
+    seeds = shares.groupBy(F.col("dst").alias("node")).agg(
+        F.lit(0).alias("label"), (BASE_IMPORTANCE * F.sum("share")).alias("value")
+    )
+    edges = shares.where("src IS NOT NULL").selectExpr("src", "dst", f"{DAMPING}D * share AS weight")
     inflow = propagate(edges, seeds, FLOW).selectExpr("node AS hub", "value AS inflow")
 
     inward = pointers.groupBy("hub").agg(F.count("*").alias("referrers")).join(inflow, "hub", "left")
@@ -120,5 +185,5 @@ def table_importance(profile: DataFrame, damping: float = 0.85) -> DataFrame:
         *TABLE_KEY,
         "coalesce(referrers, 0) - own AS referred_by",
         "refers_to",
-        f"kept * ({base}D + {damping}D * coalesce(inflow, 0)) AS importance",
+        f"kept * ({BASE_IMPORTANCE}D + {DAMPING}D * coalesce(inflow, 0)) AS importance",
     )

@@ -10,12 +10,11 @@ from pyspark.sql.types import StructType
 
 from keyscout.operators.joins import skew_join
 from keyscout.schemas import COLUMN_KEY, MEASURES
+from keyscout.sources.scratch import materialize
 
 
-def versions(
-    runs: DataFrame, keys: Sequence[str] = COLUMN_KEY, tracked: Sequence[str] = MEASURES, stamp: str = "load_ts"
-) -> DataFrame:
-    """Cut each key's rows into periods of unchanged tracked values, numbered from 1 in `version`.
+def _mark_changes(runs: DataFrame, keys: Sequence[str], tracked: Sequence[str], stamp: str) -> DataFrame:
+    """Add `is_change`: whether a row is its key's first, or differs from the one before in a tracked value.
 
     A key has at most one row per run, which bounds its window. Two rows with one key and stamp fail the job,
     because either could win.
@@ -23,33 +22,35 @@ def versions(
     by_time = Window.partitionBy(*keys).orderBy(stamp)
     values = F.struct(*tracked)
     repeated = F.raise_error(F.concat(F.lit("several source rows for "), F.to_json(F.struct(*keys, stamp))))
-    is_change = F.when(F.lag(stamp).over(by_time) == F.col(stamp), repeated).otherwise(
-        ~values.eqNullSafe(F.lag(values).over(by_time))
-    )
-    starts = runs.select(
-        *keys,
-        *tracked,
-        stamp,
-        is_change.alias("is_change"),
-        F.row_number().over(by_time).alias("position"),
-        F.count("*").over(Window.partitionBy(*keys)).alias("runs"),
-    ).where("is_change")
+    differs = ~values.eqNullSafe(F.lag(values).over(by_time))
+    return runs.withColumn("is_change", F.when(F.lag(stamp).over(by_time) == F.col(stamp), repeated).otherwise(differs))
+
+
+def versions(
+    runs: DataFrame, keys: Sequence[str] = COLUMN_KEY, tracked: Sequence[str] = MEASURES, stamp: str = "load_ts"
+) -> DataFrame:
+    """Cut each key's rows into periods of unchanged tracked values, with the number of `measurements` in each."""
+    by_key = Window.partitionBy(*keys)
+    by_time = by_key.orderBy(stamp)
+    numbered = runs.withColumns({"position": F.row_number().over(by_time), "runs": F.count("*").over(by_key)})
+    next_start = F.coalesce(F.lead("position").over(by_time), F.col("runs") + 1)
+    starts = _mark_changes(numbered, keys, tracked, stamp).where("is_change")
     return starts.select(
         *keys,
         *tracked,
         F.col(stamp).alias("valid_from"),
         F.lead(stamp).over(by_time).alias("valid_to"),
-        (F.coalesce(F.lead("position").over(by_time), F.col("runs") + 1) - F.col("position")).alias("measurements"),
-        F.row_number().over(by_time).alias("version"),
+        (next_start - F.col("position")).alias("measurements"),
     )
 
 
 def latest_versions(
     runs: DataFrame, keys: Sequence[str] = COLUMN_KEY, tracked: Sequence[str] = MEASURES, stamp: str = "load_ts"
 ) -> DataFrame:
-    """Each key's newest tracked values, stamped with the time of their last change, and their `version`."""
-    current = versions(runs, keys, tracked, stamp).where("valid_to IS NULL")
-    return current.select(*keys, *tracked, F.col("valid_from").alias(stamp), "version")
+    """Each key's newest tracked values, stamped with the time of their last change, and their `version` from 1."""
+    changes = _mark_changes(runs, keys, tracked, stamp).where("is_change")
+    newest = (F.max_by(name, stamp).alias(name) for name in [*tracked, stamp])
+    return changes.groupBy(*keys).agg(*newest, F.count("*").alias("version"))
 
 
 def upsert_changed(
@@ -65,7 +66,7 @@ def upsert_changed(
     a value that changes and changes back still moves the stamp. Target rows that share a key are each merged by
     themselves.
     """
-    latest = latest_versions(source, keys, tracked, stamp)
+    latest = materialize(latest_versions(source, keys, tracked, stamp))
     incoming = latest.select(*keys, F.struct(*tracked).alias("_new"), F.col(stamp).alias("_stamp"), "version")
     changed = F.col("_new").isNotNull() & ((F.col("version") > 1) | (F.col("_new") != F.struct(*tracked)))
     new_values = {name: F.col("_new")[name] for name in tracked} | {stamp: F.col("_stamp")}

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.functions.names import renamed
+from keyscout.operators.estimates import materialize_sketches
 from keyscout.operators.joins import pair_join, skew_join
 from keyscout.schemas import COLUMN_KEY
-from keyscout.sources.scratch import materialize
 
 # Two columns become candidates if they agree in all MinHash values of some band. With these figures a pair of
 # similarity 0.8 is missed once in 4,500 times.
@@ -28,7 +28,7 @@ def similar_columns(cell_rows: DataFrame, min_similarity: float = 0.7, min_value
     hashed = cell_rows.where("cell_value IS NOT NULL").select(*COLUMN_KEY, F.xxhash64("cell_value").alias("value"))
     minima = [f"min(xxhash64({seed}, value))" for seed in range(BANDS * HASHES_PER_BAND)]
     bands = [f"xxhash64({band}, {', '.join(minima[band::BANDS])})" for band in range(BANDS)]
-    columns = materialize(
+    columns = materialize_sketches(
         hashed.groupBy("database_name", F.struct(*COLUMN_KEY[1:]).alias("column"))
         .agg(F.theta_sketch_agg("value", THETA_BITS).alias("sketch"), F.expr(f"array({', '.join(bands)}) AS bands"))
         .withColumn("size", F.theta_sketch_estimate("sketch"))

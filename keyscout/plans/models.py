@@ -18,7 +18,7 @@ from keyscout.plans.inventory import declared_primary_keys
 from keyscout.schemas import COLUMN_KEY, PK_KEY
 from keyscout.session import concurrently
 from keyscout.sources.inputs import literal_rows, read_input
-from keyscout.sources.scratch import materialize, materialize_measured, output_folder
+from keyscout.sources.scratch import materialize, measure, output_folder
 from keyscout.sources.tables import new_version, replace_table
 
 log = logging.getLogger(__name__)
@@ -91,8 +91,7 @@ def learned_reference_matching(spark: SparkSession, data_dir: str, output_dir: s
     best = top_per_group(scored, COLUMN_KEY, [F.desc("probability"), *KEY_NAMES], 1).select(
         *COLUMN_KEY, *KEY_NAMES, "probability", F.col("label").alias("agrees_with_curators")
     )
-    best, quality = materialize_measured(
-        best, agreeing=F.count_if("agrees_with_curators"), curated=F.count("agrees_with_curators")
-    )
-    log.info("Held-out suggestions agree with the curators for %(agreeing)d of %(curated)d columns.", quality)
+    best = materialize(best)
+    quality = measure(best, agreeing="count_if(agrees_with_curators)", curated="count(agrees_with_curators)")
+    log.info("Held-out suggestions agree with the curators for %d of %d columns.", *quality)
     return best

@@ -54,7 +54,7 @@ def upsert_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def profile_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each column's successive measures with their periods of validity, stored as the table `profile_history`."""
-    history = merging.versions(_accepted(spark, data_dir)).drop("version")
+    history = merging.versions(_accepted(spark, data_dir))
     return replace_table(history, f"{output_folder(spark, output_dir)}/profile_history")
 
 

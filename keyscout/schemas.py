@@ -26,6 +26,7 @@ SCORES = (
     "pk_avg_fk_ratio DOUBLE, pk_lookup_score DOUBLE"
 )
 CLASSES = "is_lookup_flag BOOLEAN, lookup_class STRING"
+RECORD_HEADERS = f"record_id BIGINT, {TARGETS}, created_at TIMESTAMP, extracted_at TIMESTAMP"
 RECORDS = (
     f"record_id BIGINT, {TARGETS}, cells ARRAY<STRUCT<column_name: STRING, cell_value: STRING>>, "
     "created_at TIMESTAMP, extracted_at TIMESTAMP"

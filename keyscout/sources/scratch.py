@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize `rows` and take aggregate measures of them, for steps that choose their way by size."""
-    stored = materialize(rows)
-    (totals,) = stored.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
-    return stored, totals.asDict()
+def spill(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` as Parquet, for use in loops.
+
+    A checkpoint keeps its plan's size estimate, which each pass squares until planning stalls. Files have a real size.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measure(rows: DataFrame, /, **aggregates: str) -> Row:
+    """Take named SQL aggregates over all rows, for steps that choose their way by size."""
+    (totals,) = rows.selectExpr(*(f"{sql} AS `{name}`" for name, sql in aggregates.items())).collect()
+    return totals

@@ -2,58 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from keyscout.schemas import COLUMN_KEY
-from keyscout.sources.inputs import read_input
+from keyscout.schemas import COLUMN_KEY, INPUTS, RECORD_HEADERS
+from keyscout.sources.inputs import input_path, read_input
 from keyscout.sources.scratch import new_folder
 from keyscout.sources.tables import scan_table
 from keyscout.streaming import measurements, records
 from keyscout.streaming.runner import replay
 
 
+def _backfill(
+    spark: SparkSession, data_dir: str, name: str, job: Callable[..., DataStreamWriter], schema: str | None = None
+) -> str:
+    """Replay an input table through a job, and return the new folder that holds the job's output."""
+    output_dir = new_folder(spark)
+    replay(spark, input_path(data_dir, name), schema or INPUTS[name], partial(job, output_dir=output_dir))
+    return output_dir
+
+
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after all staged measurements have streamed in, late and repeated ones too."""
-    output = new_folder(spark)
-    staged = read_input(spark, data_dir, "staged_profiles")
-    replay(staged, lambda stream: measurements.keep_profile_current(stream, output))
+    output = _backfill(spark, data_dir, "staged_profiles", measurements.keep_profile_current)
     return scan_table(spark, f"{output}/{measurements.PROFILE_TABLE}")
 
 
 def stream_lookup_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary key's score and class after all staged measurements have streamed in."""
-    output = new_folder(spark)
-    staged = read_input(spark, data_dir, "staged_profiles")
-    replay(staged, lambda stream: measurements.keep_classes_current(stream, output))
+    output = _backfill(spark, data_dir, "staged_profiles", measurements.keep_classes_current)
     return scan_table(spark, f"{output}/{measurements.KEYS_TABLE}")
 
 
 def stream_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key-like column's exact distinct count after all source records have streamed in."""
-    output = new_folder(spark)
-    replay(read_input(spark, data_dir, "source_records"), lambda stream: records.count_key_values(stream, output))
+    output = _backfill(spark, data_dir, "source_records", records.count_key_values)
     return scan_table(spark, f"{output}/{records.COUNTS_TABLE}", [*COLUMN_KEY, "distinct_values", "last_new_value_at"])
 
 
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the landing folder and the quarantine hold, per database and day, after all records have streamed in."""
-    output = new_folder(spark)
-    replay(read_input(spark, data_dir, "source_records"), lambda stream: records.land_records(stream, output))
+    output = _backfill(spark, data_dir, "source_records", records.land_records)
     return records.landing_summary(records.read_landed(spark, output))
 
 
 def stream_table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's new and late records per day after all source records have streamed in."""
-    output = new_folder(spark)
-    headers = read_input(spark, data_dir, "source_records").drop("cells")
-    replay(headers, lambda stream: records.count_table_activity(stream, output))
+    output = _backfill(spark, data_dir, "source_records", records.count_table_activity, RECORD_HEADERS)
     return scan_table(spark, f"{output}/{records.ACTIVITY_TABLE}")
 
 
 def stream_unresolved_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and closed alerts on codes used before their lookup row, after all records have streamed in."""
-    output = new_folder(spark)
-    relationships = read_input(spark, data_dir, "relationships")
-    source = read_input(spark, data_dir, "source_records")
-    replay(source, lambda stream: records.watch_unresolved_codes(stream, relationships, output))
-    return scan_table(spark, f"{output}/{records.ALERTS_TABLE}")
+    job = partial(records.watch_unresolved_codes, relationships=read_input(spark, data_dir, "relationships"))
+    return scan_table(spark, f"{_backfill(spark, data_dir, 'source_records', job)}/{records.ALERTS_TABLE}")

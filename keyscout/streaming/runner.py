@@ -2,67 +2,72 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyscout.session import session_settings, shuffle_partitions
-from keyscout.sources.files import Folder
 from keyscout.sources.scratch import new_folder
 
 # Exact results without a watermark mean that state is never dropped, so it lives on disk rather than on the heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream with a declared schema."""
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+def read_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
-    """Resume a job from its stored progress, let it work off what has arrived, and stop it.
-
-    `state_partitions` matters at a job's first start only, and defaults to the session's shuffle partitions.
-    """
+@contextmanager
+def _running(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None) -> Iterator[StreamingQuery]:
     partitions = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}
     with session_settings(spark, STATE_SETTINGS | partitions):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 
 
-def replay(table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """Stream all rows of a file-based table through a job, as a backfill or as a rehearsal for live data.
+def run_available(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """Resume a job from its stored progress, let it work off all that has arrived, and stop it.
+
+    `state_partitions` matters at a job's first start only, and defaults to the session's shuffle partitions.
+    """
+    with _running(spark, writer.trigger(availableNow=True), state_partitions) as query:
+        query.awaitTermination()
+
+
+def run_one_batch(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
+    """Resume a job and stop it after one batch, whatever else is waiting. The long interval holds back a second."""
+    with _running(spark, writer.trigger(processingTime="1 day"), state_partitions) as query:
+        while not (query.awaitTermination(0.05) or query.lastProgress):
+            continue
+
+
+def replay(
+    spark: SparkSession, path: str, schema: str, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
+) -> None:
+    """Stream all rows of a Parquet table through a job, as a backfill or as a rehearsal for live data.
 
-    The rows arrive in their stored order, cut into deliveries that make about one batch each. The job is stopped
-    halfway and resumed from its stored progress, as a scheduled job is between two of its runs.
+    The table is read where it lies, unless it has fewer files than `batches` and must be cut up first. The job is
+    stopped after its first batch and resumed from stored progress, so a job that cannot restart fails early.
     """
-    spark = table.sparkSession
-    position = F.col("_metadata.row_index")
-    rows, last = table.agg(F.count("*"), F.max(position)).first()
-    work = Folder(spark, new_folder(spark))
-    numbered = table.withColumn("delivery", F.floor(position * deliveries / ((last or 0) + 1)))
-    numbered.write.partitionBy("delivery").parquet(work.path)
-    parts = [name for name in work.names() if name.startswith("delivery=")]
-    files_per_batch = max((len(Folder(spark, f"{work.path}/{part}").names()) for part in parts), default=1)
-
-    cores = spark.sparkContext.defaultParallelism
+    table = spark.read.schema(schema).parquet(path)
+    rows, cores = table.count(), spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < max(batches, 2):
+        path = new_folder(spark)
+        table.write.option("maxRecordsPerFile", math.ceil(rows / (batches * cores))).parquet(path)
+    files_per_batch = math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / batches)
     state_partitions = min(shuffle_partitions(spark), max(cores, rows // ROWS_PER_STATE_PARTITION))
-    inbox = Folder(spark, f"{work.path}/inbox")
-    inbox.create()
-    halfway = (len(parts) + 1) // 2
-    for sitting in (parts[:halfway], parts[halfway:]):
-        for part in sitting:
-            work.move(part, f"inbox/{part}")
-        run_available(spark, job(read_folder(spark, inbox.path, table.schema, files_per_batch)), state_partitions)
+    for run in (run_one_batch, run_available):
+        run(spark, job(read_folder(spark, path, schema, files_per_batch)), state_partitions)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -97,3 +98,14 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan that a result ends up with, after running it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def run_side_by_side(spark, reports: dict, folder: str) -> dict[str, Future]:
+    """Run many reports at once, each in its own session, and give each one's outcome."""
+
+    def run(report):
+        session = spark.newSession()
+        return report(session, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, report) for name, report in reports.items()}

@@ -5,10 +5,12 @@ from keyscout.operators.matching import MatchRule
 from keyscout.plans.discovery import Discovery, run_discovery
 from keyscout.plans.typed_tables import discover_lookups
 from keyscout.session import build_session
+from keyscout.sources.jdbc import Database
 from keyscout.sources.stored import SourceTable
 from keyscout.sources.tables import scan_table
 
 __all__ = [
+    "Database",
     "Discovery",
     "MatchRule",
     "ScoringRules",

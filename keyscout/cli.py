@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +19,7 @@ from keyscout.config import Selection
 from keyscout.operators.matching import MatchRule
 from keyscout.plans.discovery import LOOKUPS_TABLE, run_discovery
 from keyscout.session import build_session
+from keyscout.sources.jdbc import DIALECTS, Database
 from keyscout.sources.tables import replace_table, table_location
 from keyscout.streaming import backfills
 
@@ -43,15 +46,25 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(report).splitlines()[0]}")
 
 
+def _databases(path: str) -> list[Database]:
+    """Read a JSON file that maps each database's name to its JDBC options and, optionally, its `dialect`."""
+    databases = []
+    for name, options in json.loads(Path(path).read_text("utf-8")).items():
+        dialect = DIALECTS[options.pop("dialect", "standard")]
+        databases.append(Database(name, options, dialect))
+    return databases
+
+
 def _discover(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark, allowed = build_session(), options.allow and tuple(options.allow)
     run_discovery(
         spark,
         options.input,
         options.output,
         options.run_time,
-        selection=Selection(enabled_only=options.enabled_only, allowed_databases=options.allow and tuple(options.allow)),
+        selection=Selection(enabled_only=options.enabled_only, allowed_databases=allowed),
         match_rule=MatchRule(options.scope),
+        databases=options.databases,
         notify=None if options.notify == "none" else options.notify,
         reset=options.reset,
     )
@@ -80,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     discover.set_defaults(command=_discover)
     discover.add_argument("--output", required=True, help="folder for the profile and the published tables")
     discover.add_argument("--allow", nargs="+", metavar="DATABASE", help="allow-list, in place of the input table")
+    discover.add_argument("--databases", type=_databases, metavar="FILE", help="profile these live databases (JSON)")
     discover.add_argument("--enabled-only", action="store_true", help="pass over feeds that are not enabled")
     discover.add_argument("--scope", choices=["schema", "database"], default="schema", help="where to look for keys")
     discover.add_argument("--notify", choices=["alert", "report", "none"], default="alert", help="how to audit")

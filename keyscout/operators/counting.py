@@ -68,7 +68,7 @@ def stack_values(rows: DataFrame, columns: Sequence[str], first_slot: int = 0) -
 
 
 def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
-    """One plan that counts all requested columns."""
+    """One plan that counts all requested columns. What it broadcasts has one row for each of them."""
     slots, stacks = [], []
     for table, columns, error in requests:
         if error is None:
@@ -101,8 +101,8 @@ def profile_tables(
 ) -> DataFrame:
     """The profile of every key-like column of typed tables. A table that cannot be read fails the job."""
     open_all(spark, tables)
-    requests = [_Request(table, columns) for table in tables if (columns := key_like_names(table.rows.columns, suffixes))]
-    counts = [_count(spark, group) for group in _in_groups(requests)]
+    requests = [_Request(table, key_like_names(table.rows.columns, suffixes)) for table in tables]
+    counts = [_count(spark, group) for group in _in_groups([request for request in requests if request.columns])]
     if len(counts) > 1:
         counts = [materialize(group) for group in counts]
     flagged = flag_primary_keys(union_catalogs(spark, counts, COUNTS), list_primary_keys(spark, tables))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyscout.config import ScoringRules
 from keyscout.functions.names import folded, renamed
 from keyscout.functions.parsing import is_filled, payload_columns
+from keyscout.functions.scoring import size_class
 from keyscout.functions.times import instant
 from keyscout.operators.catalog import primary_key_constraints
 from keyscout.operators.joins import join_ignoring_case, pair_join, skew_join
@@ -130,11 +132,22 @@ def unregistered_lookups(relationships: DataFrame, registered: DataFrame) -> Dat
     return lookups.join(registered.select(*folded(TABLE_KEY).values()).toDF(*CURATED_TABLE), CURATED_TABLE, "left_anti")
 
 
+def outgrown_lookups(relationships: DataFrame, counts: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
+    """Curated lookup tables whose row count today is in a larger size class than any of their entries recorded."""
+    curated = relationships.groupBy(*CURATED_TABLE).agg(
+        F.count("*").alias("entries"), F.max("row_count").alias("curated_rows")
+    )
+    today = counts.select(*TABLE_KEY, "total_rows").toDF(*CURATED_TABLE, "current_rows")
+    classes = {f"{time}_size_class": size_class(F.col(f"{time}_rows"), rules) for time in ("curated", "current")}
+    compared = curated.join(today, CURATED_TABLE).withColumns(classes)
+    return compared.where("current_rows > curated_rows AND current_size_class <> curated_size_class")
+
+
 def propose_relationships(
     profile: DataFrame, keys: DataFrame, columns: DataFrame, constraints: DataFrame, created_at: datetime
 ) -> DataFrame:
     """A curated entry, without payload, for each column that is named after a lookup key of another table."""
-    lookups = materialize(lookup_keys(keys).select(*renamed(PK_KEY, COLUMN_KEY), F.col("total_rows_pk").alias("row_count")))
+    lookups = materialize(lookup_keys(keys).select(*PK_KEY, "total_rows_pk").toDF(*COLUMN_KEY, "row_count"))
     constraint_names = (
         primary_key_constraints(constraints).groupBy(*COLUMN_KEY).agg(F.min("constraint_name").alias("pk_name"))
     )

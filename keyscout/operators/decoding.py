@@ -90,9 +90,8 @@ def decode_values(records: DataFrame, relationships: DataFrame) -> DataFrame:
     version = F.struct("extracted_at", "record_id", cell_of(F.col("payload_column")).alias("value"))
     entries = (
         lookup_join(records, asked.distinct(), TABLE_KEY)
-        .groupBy(
-            *renamed(TABLE_KEY, CURATED_TABLE), "pk_name_id", "payload_column", cell_of(F.col("pk_name_id")).alias("code")
-        )
+        .withColumn("code", cell_of(F.col("pk_name_id")))
+        .groupBy(*renamed(TABLE_KEY, CURATED_TABLE), "pk_name_id", "payload_column", "code")
         .agg(F.max(version).alias("newest"))
     )
 

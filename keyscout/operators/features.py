@@ -31,6 +31,7 @@ COLUMN_FEATURES = ["data_type", "is_nullable", "is_key_like", "place", "plain_na
 PAIR_FEATURES = [
     "same_name",
     "ends_alike",
+    "names_table",
     "name_likeness",
     "same_schema",
     "same_table",
@@ -68,7 +69,7 @@ def key_examples(keys: DataFrame, columns: DataFrame, relationships: DataFrame)
 
 
 def column_examples(columns: DataFrame, relationships: DataFrame) -> DataFrame:
-    """Catalog columns with `COLUMN_FEATURES`, labelled by whether a payload lists them; null if their table has none."""
+    """Catalog columns with `COLUMN_FEATURES`, labelled by whether a payload lists them, if their table has any."""
     listed = listed_payload_columns(relationships).select(
         *renamed([*CURATED_TABLE, "payload_column"], COLUMN_KEY), F.lit(True).alias("is_listed")
     )
@@ -86,14 +87,15 @@ def column_examples(columns: DataFrame, relationships: DataFrame) -> DataFrame:
 
 
 def _name_candidates(referring: DataFrame, keys: DataFrame) -> DataFrame:
-    """(column, key) pairs of one database in which the column's name ends in the key's, in any naming style."""
+    """(column, key) pairs of one database in which the column's name ends in the key's, or its table's and 'id'."""
     name = normalized_name(F.col("table_name"), F.col("column_name"))
     endings = (
         referring.select(*COLUMN_KEY, name.alias("name"))
         .withColumn("start", F.expr(f"explode(sequence(1, greatest(length(name) - {BARE_KEY_LENGTH}, 1)))"))
         .selectExpr(*COLUMN_KEY, "substring(name, start) AS name")
     )
-    named = keys.select("database_name", *renamed(COLUMN_KEY[1:], KEY_NAMES), name.alias("name"))
+    key_names = F.explode(F.array_distinct(F.array(name, normalized_name(F.col("table_name"), F.lit("id")))))
+    named = keys.select("database_name", *renamed(COLUMN_KEY[1:], KEY_NAMES), key_names.alias("name"))
     pairs = pair_join(endings, named, ["database_name", "name"]).select(*COLUMN_KEY, *KEY_NAMES)
     return materialize(pairs.where(F.struct(*COLUMN_KEY[1:]) != F.struct(*KEY_NAMES)))
 
@@ -116,7 +118,9 @@ def _with_link_labels(pairs: DataFrame, relationships: DataFrame) -> DataFrame:
     return labelled.select(*pairs.columns, F.coalesce("is_link", "other_link").alias("label"))
 
 
-def pair_examples(columns: DataFrame, primary_keys: DataFrame, records: DataFrame, relationships: DataFrame) -> DataFrame:
+def pair_examples(
+    columns: DataFrame, primary_keys: DataFrame, records: DataFrame, relationships: DataFrame
+) -> DataFrame:
     """Plausible (column, key) pairs, found by name or by value, with `PAIR_FEATURES` and link labels."""
     keys = materialize(sole_primary_keys(primary_keys).join(columns, COLUMN_KEY))
     referring = select_key_columns(columns).join(keys, COLUMN_KEY, "left_anti")
@@ -134,6 +138,7 @@ def pair_examples(columns: DataFrame, primary_keys: DataFrame, records: DataFram
         {
             "name": normalized_name(F.col("table_name"), F.col("column_name")),
             "key_name": normalized_name(F.col("table_name_pk"), F.col("column_name_pk")),
+            "table_id": normalized_name(F.col("table_name_pk"), F.lit("id")),
             "lookup_name": name_score(F.col("table_name_pk"), F.col("column_name_pk")),
         }
     )
@@ -142,6 +147,7 @@ def pair_examples(columns: DataFrame, primary_keys: DataFrame, records: DataFram
         *KEY_NAMES,
         "name = key_name AS same_name",
         "endswith(name, key_name) AS ends_alike",
+        "endswith(name, table_id) AS names_table",
         "round(1 - levenshtein(name, key_name) / greatest(length(name), length(key_name)), 1) AS name_likeness",
         "schema_name = schema_name_pk AS same_schema",
         "schema_name = schema_name_pk AND table_name = table_name_pk AS same_table",

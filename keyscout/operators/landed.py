@@ -63,11 +63,14 @@ def primary_key_violations(records: DataFrame, primary_keys: DataFrame) -> DataF
             F.sum(F.when(is_null, F.col("records")).otherwise(0)).alias("null_keys"),
             F.count_if(~is_null).alias("distinct_keys"),
         )
-        .selectExpr("*", "records - null_keys - distinct_keys AS surplus_records", "records = distinct_keys AS key_holds")
+        .selectExpr("*", "records - null_keys - distinct_keys AS surplus_records")
+        .selectExpr("*", "null_keys = 0 AND surplus_records = 0 AS key_holds")
     )
 
 
-def infer_primary_keys(records: DataFrame, primary_keys: DataFrame, suffixes: Sequence[str] = KEY_SUFFIXES) -> DataFrame:
+def infer_primary_keys(
+    records: DataFrame, primary_keys: DataFrame, suffixes: Sequence[str] = KEY_SUFFIXES
+) -> DataFrame:
     """For landed tables that declare no key, the key-like columns with a different value in every record."""
     keyless = lookup_join(records.where(HAS_CELLS), primary_keys.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_anti")
     # The extra null name gives every record one row under no column, so that records are counted in the same pass.

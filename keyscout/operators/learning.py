@@ -18,7 +18,7 @@ from keyscout.operators.rows import union_all, with_offsets
 from keyscout.session import concurrently
 from keyscout.sources.scratch import materialize, measure
 
-FOLDS = 5
+FOLDS = 3
 HASHED_FEATURES = 2**12
 UNINFORMED = 0.5
 
@@ -58,28 +58,27 @@ def held_out_probabilities(
 
     `label` is boolean, or null for rows that are only to be scored. Text and boolean features count as
     categories. Databases with labels are dealt to the folds in order of size, and each fold's model is saved as
-    `fold=<number>` in `model_dir`. With labels of one kind only there is nothing to fit, and their share is used.
+    `fold=<number>` in `model_dir`. Where the other folds have labels of one kind only, that label is the answer.
     """
     sizes = examples.where("label IS NOT NULL").groupBy(database).count()
     folds = with_offsets(sizes, [F.desc("count"), database]).selectExpr(database, f"pmod(offset, {FOLDS}) AS fold")
     assigned = skew_join(examples, folds, [database], "left").fillna(0, ["fold"])
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
-    others = [f"struct(sum(IF(fold = {fold}, 0, weight)), sum(IF(fold = {fold}, 0, weight * label)))" for fold in range(FOLDS)]
     training = materialize(hasher.transform(_weighted(assigned, [*features, "fold"])).drop(*features))
-    totals = measure(training, outside=f"array({', '.join(others)})")
+    seen = training.select("fold", "label").distinct().collect()
 
-    def score(fold: int, labels: float | None, positives: float | None) -> DataFrame:
+    def score(fold: int) -> DataFrame:
         rows = assigned.where(F.col("fold") == fold)
-        if not labels or positives in (0, labels):
-            return rows.select(*examples.columns, F.lit(positives / labels if labels else UNINFORMED).alias("probability"))
+        labels = {label for other_fold, label in seen if other_fold != fold}
+        if len(labels) < 2:
+            return rows.select(*examples.columns, F.lit(min(labels, default=UNINFORMED)).alias("probability"))
         learner = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight", tol=1e-4)
         model = PipelineModel([hasher, learner.fit(training.where(F.col("fold") != fold))])
         model.save(f"{model_dir}/fold={fold}")
         return model.transform(rows).select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
 
-    fits = (partial(score, fold, *outside) for fold, outside in enumerate(totals.outside))
-    return union_all(concurrently(examples.sparkSession, *fits))
+    return union_all(concurrently(examples.sparkSession, *(partial(score, fold) for fold in range(FOLDS))))
 
 
 def area_under_curve(scored: DataFrame, label: str, score: str) -> float:

@@ -119,7 +119,8 @@ def _large_dependents(profile: DataFrame) -> DataFrame:
     links = _links(profile)
     keys, references = links.where("is_key"), links.where("NOT is_key")
     # A change to the holder of one key name reaches the keys of all tables that refer to that name.
-    passes_on = skew_join(references.selectExpr("owner", "name AS src"), keys.selectExpr("owner", "name AS dst"), ["owner"])
+    own_keys = keys.selectExpr("owner", "name AS dst")
+    passes_on = skew_join(references.selectExpr("owner", "name AS src"), own_keys, ["owner"])
     edges = passes_on.where("src <> dst").selectExpr("src", "dst", "1 AS weight").distinct()
     reached = propagate(edges, keys.selectExpr("name AS node", "owner.name AS label", "1 AS value"), SHORTEST)
     return (
@@ -154,7 +155,8 @@ def _large_importance(profile: DataFrame) -> DataFrame:
     links = _links(profile)
     members = materialize(links.where("is_key").groupBy("owner").agg(F.sort_array(F.collect_list("name")).alias("hub")))
     hubs = members.groupBy("hub").agg(F.count("*").alias("size")).selectExpr("*", "explode(hub) AS name")
-    pointers = materialize(pair_join(links.where("NOT is_key"), hubs, ["name"]).select("owner", "hub", "size").distinct())
+    pointers = pair_join(links.where("NOT is_key"), hubs, ["name"])
+    pointers = materialize(pointers.select("owner", "hub", "size").distinct())
 
     # A table that points at its own hub doesn't refer to itself: `own` takes it out of the counts, and `kept`
     # cancels the share that it would hand to itself.

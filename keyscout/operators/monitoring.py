@@ -41,7 +41,8 @@ def catalog_drift(
     stored = profile.groupBy(*COLUMN_KEY).agg(
         F.lit(True).alias("is_stored"), F.min("is_pk").alias("least_role"), F.max("is_pk").alias("greatest_role")
     )
-    current = flag_primary_keys(filter_databases(columns.select(*COLUMN_KEY), distinct_databases(profile)), primary_keys)
+    in_scope = filter_databases(columns.select(*COLUMN_KEY), distinct_databases(profile))
+    current = flag_primary_keys(in_scope, primary_keys)
     drift = (
         F.when(F.isnull("is_pk"), "dropped")
         .when(F.isnull("is_stored") & is_key_like("column_name", suffixes), "unprofiled")

@@ -76,7 +76,9 @@ def compare_name_matches(
 
 def sole_primary_keys(primary_keys: DataFrame) -> DataFrame:
     """The primary keys that consist of one column."""
-    tables = primary_keys.groupBy(*TABLE_KEY).agg(F.min("column_name").alias("column_name"), F.count("*").alias("width"))
+    tables = primary_keys.groupBy(*TABLE_KEY).agg(
+        F.min("column_name").alias("column_name"), F.count("*").alias("width")
+    )
     return tables.where("width = 1").drop("width")
 
 

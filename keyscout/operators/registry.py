@@ -56,6 +56,13 @@ def distinct_databases(targets: DataFrame) -> DataFrame:
     return targets.select("database_name").distinct()
 
 
+def database_totals(targets: DataFrame) -> DataFrame:
+    """Per database, its number of targets, of those with an enabled feed, and of feeds."""
+    return targets.groupBy("database_name").agg(
+        F.count("*").alias("targets"), F.count_if("any_enabled").alias("enabled_targets"), F.sum("feeds").alias("feeds")
+    )
+
+
 def registered_tables(registry: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The distinct, cleaned table addresses of the selected feeds, before any allow-list."""
     return dedupe_targets(normalize_names(drop_incomplete(extract_targets(filter_registry(registry, selection)))))

@@ -11,7 +11,7 @@ from keyscout.functions.names import renamed
 from keyscout.functions.parsing import is_filled
 from keyscout.functions.scoring import LOOKUP_CLASSES, is_eligible, stable_score
 from keyscout.operators.rows import top_per_group
-from keyscout.schemas import CURATED_KEY, PAYLOAD, PK_KEY, SCHEMA_KEY
+from keyscout.schemas import CURATED_KEY, PAYLOAD, PK_KEY, SCHEMA_KEY, TABLE_KEY
 from keyscout.sources.inputs import literal_rows
 
 
@@ -33,6 +33,24 @@ def top_lookups(keys: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select(*PK_KEY, "place", "pk_num_fk_columns", "pk_lookup_score", "lookup_class")
 
 
+def lookup_tables(keys: DataFrame, relationships: DataFrame) -> DataFrame:
+    """One row per lookup table with its best-scoring key, and whether any of its lookup keys is mapped."""
+    best = F.min(F.struct(-stable_score(), "column_name_pk", "pk_lookup_score", "lookup_class", "total_rows_pk"))
+    tables = (
+        with_curation(lookup_keys(keys), relationships)
+        .groupBy(*renamed(PK_KEY[:3], TABLE_KEY))
+        .agg(best.alias("best"), F.bool_or("mapped").alias("mapped"))
+    )
+    return tables.selectExpr(
+        *TABLE_KEY,
+        "best.column_name_pk AS key_column",
+        "best.total_rows_pk AS total_rows",
+        "best.pk_lookup_score",
+        "best.lookup_class",
+        "mapped",
+    )
+
+
 def threshold_sweep(keys: DataFrame, relationships: DataFrame, percents: Sequence[int] = range(5, 101, 5)) -> DataFrame:
     """Precision and recall of the lookup flag against the curated keys, for each cut-off, from one aggregation."""
     scored = with_curation(keys, relationships).select("curated", F.when(is_eligible(), stable_score()).alias("score"))

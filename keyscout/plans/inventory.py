@@ -56,6 +56,11 @@ def registry_targets(spark: SparkSession, data_dir: str, selection: Selection =
     return registry.filter_databases(tables, _allow_list(spark, data_dir, selection))
 
 
+def target_databases(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """The databases that a run will touch, with their numbers of targets and feeds."""
+    return registry.database_totals(registry_targets(spark, data_dir, selection))
+
+
 def registry_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, selection: Selection = Selection()
 ) -> DataFrame:

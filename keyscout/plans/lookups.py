@@ -118,6 +118,11 @@ def missing_mapping_report(spark: SparkSession, data_dir: str, output_dir: str |
     return audit.write_report(gaps, f"{output_folder(spark, output_dir)}/mapping_report")
 
 
+def lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of lookup tables: one row each, with its best key and whether it has a mapping."""
+    return review.lookup_tables(_keys(spark, data_dir), read_input(spark, data_dir, "relationships"))
+
+
 def top_lookups(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each database's ten most lookup-like keys."""
     return review.top_lookups(_keys(spark, data_dir), count)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyscout.config import DEFAULT_RUN_TIME
 from keyscout.operators import curation, decoding
+from keyscout.operators.catalog import stated_row_counts
 from keyscout.operators.registry import registered_tables
 from keyscout.operators.scoring import classified_keys
 from keyscout.plans.inventory import declared_primary_keys
@@ -30,8 +31,8 @@ def current_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curated link checked against the source catalog."""
-    columns = read_input(spark, data_dir, "catalog_columns")
-    return curation.validate_relationships(_relationships(spark, data_dir), columns, declared_primary_keys(spark, data_dir))
+    columns, primary_keys = read_input(spark, data_dir, "catalog_columns"), declared_primary_keys(spark, data_dir)
+    return curation.validate_relationships(_relationships(spark, data_dir), columns, primary_keys)
 
 
 def payload_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,12 @@ def unregistered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.unregistered_lookups(_relationships(spark, data_dir), registered)
 
 
+def outgrown_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated lookup tables that have grown into a larger size class since their entries were made."""
+    counts = stated_row_counts(read_input(spark, data_dir, "partition_stats"))
+    return curation.outgrown_lookups(_relationships(spark, data_dir), counts)
+
+
 def merge_proposed_relationships(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

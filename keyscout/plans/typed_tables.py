@@ -16,7 +16,6 @@ from keyscout.operators.matching import MatchRule
 from keyscout.operators.rows import preview
 from keyscout.operators.scoring import classified_matches
 from keyscout.schemas import CLASS_COLUMNS, MEASURES, SCORE_COLUMNS
-from keyscout.sources import jdbc
 from keyscout.sources.scratch import materialize, output_folder
 from keyscout.sources.stored import SourceTable, folder_tables, list_columns, list_primary_keys, open_all, read_stored
 from keyscout.sources.tables import replace_table
@@ -122,15 +121,6 @@ def profile_with_failures(spark: SparkSession, data_dir: str, requests: Sequence
     return counts.select(*NAMES, "total_rows", "distinct_values", failed, "error_text")
 
 
-def profile_database(spark: SparkSession, options: Mapping[str, str], dialect: jdbc.Dialect = jdbc.STANDARD) -> DataFrame:
-    """Profile the key columns of a relational database, knowing only its connection. Names are lower-cased.
-
-    The result is materialized, so no connection is needed once this returns.
-    """
-    profile = counting.profile_tables(spark, jdbc.database_tables(spark, options, dialect), DEFAULT_RUN_TIME)
-    return materialize(profile.select(*(F.lower(name).alias(name) for name in NAMES), *MEASURES))
-
-
 def stored_tables_discovery(
     spark: SparkSession,
     data_dir: str,
@@ -152,8 +142,8 @@ def shared_tables_discovery(spark: SparkSession, data_dir: str, primary_keys: Pr
 
 def shared_tables_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The references among the shared tables checked by value: orphaned references and unused keys."""
-    names = {name for table, _, key_table in SHARED_REFERENCES for name in (table, key_table)}
-    tables = {table.name: table for table in folder_tables(spark, data_dir, {name: SHARED_KEYS[name] for name in names})}
+    keys = {name: SHARED_KEYS[name] for table, _, key_table in SHARED_REFERENCES for name in (table, key_table)}
+    tables = {table.name: table for table in folder_tables(spark, data_dir, keys)}
     open_all(spark, list(tables.values()))
     return counting.count_orphans(
         spark, [(tables[table], column, tables[key_table]) for table, column, key_table in SHARED_REFERENCES]
@@ -173,7 +163,11 @@ def key_dependencies(spark: SparkSession, data_dir: str, table: str = "shipments
 
 
 def self_reference_roots(
-    spark: SparkSession, data_dir: str, table: str = "shipments", key: str = "shipment_id", parent: str = "rebooked_from_id"
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "shipments",
+    key: str = "shipment_id",
+    parent: str = "rebooked_from_id",
 ) -> DataFrame:
     """Each row's root along a table's reference to itself, with dangling links and rings exposed."""
     return graph.follow_chains(read_stored(spark, data_dir, table), key, parent)
@@ -186,7 +180,7 @@ def enrich_shipments(spark: SparkSession, data_dir: str, output_dir: str | None
         decoding.Mapping("trailer_type_id", trailer_types, "trailer_type_id", ["short_code", "caption"]),
         decoding.Mapping("haulier_id", hauliers, "haulier_id", ["haulier_name"]),
     ]
-    enriched = replace_table(decoding.enrich(shipments, mappings), f"{output_folder(spark, output_dir)}/enriched_shipments")
-    return enriched.select(
+    table = f"{output_folder(spark, output_dir)}/enriched_shipments"
+    return replace_table(decoding.enrich(shipments, mappings), table).select(
         "shipment_id", "trailer_type_id", "haulier_id", "short_code", "caption", "haulier_name", "unresolved"
     )

@@ -17,10 +17,6 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._folder, name)
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        self._files.mkdirs(self._folder)
-
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it doesn't exist."""
         if not self._files.exists(self._folder):
@@ -36,11 +32,6 @@ class Folder:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._child(name))
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give an entry another relative name."""
-        if not self._files.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only entries that the running application wrote itself."""
         self._files.delete(self._child(name), True)

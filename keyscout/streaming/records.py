@@ -38,7 +38,8 @@ def land_records(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Store each record exactly once under `records/zone=landing` by day, or `zone=quarantine` if it has no cells."""
     return (
         records.dropDuplicates(["record_id"])
-        .withColumns({"zone": F.expr("IF(size(cells) > 0, 'landing', 'quarantine')"), "extracted_on": utc_date("extracted_at")})
+        .withColumn("zone", F.expr("IF(size(cells) > 0, 'landing', 'quarantine')"))
+        .withColumn("extracted_on", utc_date("extracted_at"))
         .repartition("zone", "extracted_on", F.shiftright("record_id", RUN_BITS))
         .writeStream.format("parquet")
         .partitionBy("zone", "extracted_on")

@@ -22,7 +22,8 @@ def for_each_batch(stream: DataFrame, output_dir: str, apply: Callable[[DataFram
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             apply(batch, batch_id)
 
-    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/progress").foreachBatch(adaptively)
+    writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
+    return writer.option("checkpointLocation", f"{output_dir}/progress")
 
 
 def replace_rows(table: str, touched: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -57,7 +57,10 @@ def write_odd_estate(folder: Path, seed: int = 0) -> str:
         return pick([name] * 25 + [None, name.upper()])
 
     def config():
-        names = (pick([name] * 12 + [f"\xa0{name}\t\n", name.upper(), None, "", 7, True, [name], "[x"]) for name in pick(tables))
+        names = (
+            pick([name] * 12 + [f"\xa0{name}\t\n", name.upper(), None, "", 7, True, [name], "[x"])
+            for name in pick(tables)
+        )
         members = {"sink": {"table_name": "raw"}, **dict(zip(["database_name", "schema_name", "table_name"], names))}
         return pick(BROKEN_CONFIGS) if dice.random() < 0.15 else json.dumps(members, indent=pick([None, 1]))
 
@@ -67,7 +70,9 @@ def write_odd_estate(folder: Path, seed: int = 0) -> str:
 
     def landed(record_id, table, content):
         database, schema, name = table
-        return record(record_id, name, content, pick([0, 1, 1.5, 58.99, 59, 70]), pick([None, 0, 0.5]), schema, database)
+        return record(
+            record_id, name, content, pick([0, 1, 1.5, 58.99, 59, 70]), pick([None, 0, 0.5]), schema, database
+        )
 
     def link():
         column, key = map(blurred, pick(columns[::3])), map(blurred, pick(columns[::14]))
@@ -81,7 +86,13 @@ def write_odd_estate(folder: Path, seed: int = 0) -> str:
         records += [landed(900 + 9 * copy + n, table, {"Name": pick("x" * 9 + "y"), "UUID": str(n)}) for n in range(2)]
     constraints = [(*column, name, name[:2], 1) for name in ("PK", "PK2", "UQ") for column in some(columns[20:], 0.07)]
     staged = [
-        (*map(blurred, column), pick(["1", "1.0", "0", "True"]), pick(RAW_COUNTS), pick(["7", "14", "nan"]), day(7 * pick(range(6))))
+        (
+            *map(blurred, column),
+            pick(["1", "1.0", "0", "True"]),
+            pick(RAW_COUNTS),
+            pick(["7", "14", "nan"]),
+            day(7 * pick(range(6))),
+        )
         for column in some(columns, 0.4)
         for _ in range(pick([1, 2, 6]))
     ]
@@ -94,7 +105,14 @@ def write_odd_estate(folder: Path, seed: int = 0) -> str:
         folder,
         [
             (key, pick([None, 1, 1, 2, 99]), pick([None, 0, 1, 2]), pick([None, None, 777, *ids[::3]]), n // 4, n % 4)
-            + (n // 8 or None, None, pick(VALUES), pick([None, True, False]), pick([None, Decimal("1.50"), Decimal(-1)]), "")
+            + (
+                n // 8 or None,
+                None,
+                pick(VALUES),
+                pick([None, True, False]),
+                pick([None, Decimal("1.50"), Decimal(-1)]),
+                "",
+            )
             for n, key in enumerate(ids)
         ],
         [(n, pick([None, 1]), pick([None, "a", "A", "a "]), pick([None, "Firm"])) for n in range(12)],
@@ -102,11 +120,16 @@ def write_odd_estate(folder: Path, seed: int = 0) -> str:
     )
     return write_inputs(
         folder,
-        registry=with_repeats([(blurred("sqlserver"), blurred("extraction"), config(), pick([True, False, None])) for _ in range(250)]),
+        registry=with_repeats(
+            [(blurred("sqlserver"), blurred("extraction"), config(), pick([True, False, None])) for _ in range(250)]
+        ),
         allowed_databases=[("shop",), ("HubCore",), ("gone",)],
         catalog_columns=[(*column, pick([1, 2, 3]), pick(["int", "varchar"]), True) for column in some(columns, 0.7)],
         key_constraints=constraints,
-        partition_stats=[(*table, index, part, pick(COUNTS[:7])) for table, index, part in some(product(tables, range(3), range(2)), 0.4)],
+        partition_stats=[
+            (*table, index, part, pick(COUNTS[:7]))
+            for table, index, part in some(product(tables, range(3), range(2)), 0.4)
+        ],
         source_records=with_repeats(records),
         stored_profile=with_repeats(stored),
         staged_profiles=with_repeats(staged),

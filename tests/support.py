@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -23,6 +24,12 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1, tzinfo=timezone.utc) + timedelta(days=number)
 
 
+def feed(table, enabled=True, schema="sales", database="shop") -> tuple:
+    """A registry row for a database table."""
+    config = {"database_name": database, "schema_name": schema, "table_name": table}
+    return "sqlserver", "extraction", json.dumps(config), enabled
+
+
 def profile_row(table, column, is_pk=0, total=10, distinct=10, at=0, schema="sales", database="shop") -> tuple:
     """A profile row, or a staged one if the measures are given as text."""
     return database, schema, table, column, is_pk, total, distinct, day(at)

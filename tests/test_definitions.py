@@ -11,7 +11,9 @@ from keyscout.plans.typed_tables import SHARED_KEYS
 from tests.odd_estate import write_freight, write_odd_estate
 from tests.support import assert_same_table, run_side_by_side, run_sql, write_inputs
 
-DEFINITIONS = {source.name.removesuffix(".sql") for package in PACKAGES for source in (files(package) / "sql").iterdir()}
+DEFINITIONS = {
+    source.name.removesuffix(".sql") for package in PACKAGES for source in (files(package) / "sql").iterdir()
+}
 FREELY_WORDED = ["error_text"]
 
 

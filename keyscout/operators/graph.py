@@ -113,8 +113,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        both_ways = edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        edges, size = _counted(both_ways.distinct())
+        both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+        edges, size = _counted(both_ways.where("src <> dst").distinct())
         if merges and not size:
             break
         offers = edges.selectExpr("src AS node", f"struct(xxhash64({seed}, dst) AS rank, dst AS node) AS best")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.functions.parsing import whole_number
@@ -16,10 +16,16 @@ from keyscout.schemas import COLUMN_KEY, MEASURES, PROFILE_COLUMNS
 MEASUREMENT_KEY = [*COLUMN_KEY, "load_ts"]
 
 
+def _as_count(measure: Column, kind: str) -> Column:
+    if kind == "string":
+        return whole_number(measure)
+    return F.when(measure == measure.try_cast("bigint"), measure.try_cast("bigint"))
+
+
 def conform_profile(rows: DataFrame, load_ts: datetime | None = None) -> DataFrame:
     """Put rows into the profile's shape, with junk in a measure as null. `load_ts` stamps them all with one time."""
     types = dict(rows.dtypes)
-    typed = {name: whole_number(F.col(name).cast("string")) for name in MEASURES if types[name] != "bigint"}
+    typed = {name: _as_count(F.col(name), types[name]) for name in MEASURES if types[name] != "bigint"}
     stamp = {"load_ts": instant(load_ts)} if load_ts else {}
     return rows.withColumns(typed | stamp).select(*PROFILE_COLUMNS)
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from keyscout.operators.merging import add_missing_columns, upsert_changed
+from keyscout.operators.staging import conform_profile
 from keyscout.plans import mappings, upkeep
-from keyscout.schemas import PROFILE
+from keyscout.schemas import COLUMNS, PROFILE
 from keyscout.sources.inputs import read_input
 from keyscout.sources.tables import list_tables, scan_table
 from tests.support import bag, day, profile_row, rows_of, write_inputs
@@ -63,6 +64,12 @@ def test_columns_are_added_only_where_absent(frame):
     assert (widened.dtypes, rows_of(widened)) == ([("a", "int"), ("b", "double")], [(1, None)])
 
 
+def test_measures_of_any_type_are_conformed_and_stamped(frame):
+    schema = f"{COLUMNS}, distinct_values DOUBLE, total_rows DOUBLE, is_pk INT"
+    conformed = conform_profile(frame([("shop", "sales", "A", "Id", 2.5, 1e10, 1)], schema), day(3))
+    assert rows_of(conformed) == [profile_row("A", "Id", 1, 10**10, None, at=3)]
+
+
 def test_an_upsert_quarantines_what_it_cannot_merge(spark, tmp_path):
     agreeing = [profile_row("A", "Id", "1", total, "nan") for total in ("12", " 12.0")]
     disagreeing = [profile_row("B", "Id", "1", total, "3") for total in ("12", "timeout", "timeout")]

@@ -22,7 +22,10 @@ from keyscout.sources.scratch import materialize, measure, spill
 MAX_GROWTH = 4
 GROWTH_FLOOR = 200_000
 
+# A flow that adds less than this share to a node's total is not passed on.
 FLOW_TOLERANCE = 1e-12
+
+# How many edges far a node looks for the node to merge into.
 MERGE_RADIUS = 4
 
 
@@ -61,9 +64,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
     budget = MAX_GROWTH * size + GROWTH_FLOOR
     values = news = seeds
     while True:
-        advance = partial(_advance, values, news, edges, rule)
-        double = partial(_doubled, edges, rule, budget)
-        (state, has_news), longer = concurrently(edges.sparkSession, advance, double) if budget else (advance(), None)
+        (state, has_news), longer = concurrently(
+            edges.sparkSession, partial(_advance, values, news, edges, rule), partial(_doubled, edges, rule, budget)
+        )
         values = state.select("node", "label", "value")
         if not has_news:
             return values
@@ -92,7 +95,7 @@ def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRul
 
 def _doubled(edges: DataFrame, rule: PathRule, budget: int) -> DataFrame | None:
     """The edges that stand for two edges in a row, or None if there would be more such pairs than `budget`."""
-    (pairs,) = _degrees(edges).agg(F.expr("sum(CAST(inward AS DOUBLE) * outward)")).first()
+    pairs = budget and measure(_degrees(edges), pairs="sum(1D * inward * outward)").pairs
     if not pairs or pairs > budget:
         return None
     first = edges.selectExpr("src", "dst AS middle", "weight AS value")
@@ -146,6 +149,7 @@ def cycles(edges: DataFrame) -> DataFrame:
         edges, size = _trimmed(edges)
         if not size:
             return union_all(found)
+        # Sorting first makes a retried task hand out the same ranks.
         shuffled = _degrees(edges).select("node").sortWithinPartitions(F.xxhash64(F.lit(seed), "node"), "node")
         ranks = spill(shuffled.withColumn("rank", F.monotonically_increasing_id()))
 
@@ -201,6 +205,7 @@ def follow_chains(rows: DataFrame, key: str, parent: str) -> DataFrame:
         f"CASE WHEN NOT {is_known} THEN 'dangling' WHEN target_is_root THEN 'rooted' END AS state",
     )
     finished = []
+    # Checkpoints are quicker to write; an occasional spill resets their size estimates.
     for store in cycle([materialize, materialize, materialize, spill]):
         walks = store(walks)
         totals = measure(walks, walks="count(*)", finished="count(state)")

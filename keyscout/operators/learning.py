@@ -60,9 +60,10 @@ def held_out_probabilities(
     categories. Databases with labels are dealt to the folds in order of size, and each fold's model is saved as
     `fold=<number>` in `model_dir`. Where the other folds have labels of one kind only, that label is the answer.
     """
-    sizes = examples.where("label IS NOT NULL").groupBy(database).count()
-    folds = with_offsets(sizes, [F.desc("count"), database]).selectExpr(database, f"pmod(offset, {FOLDS}) AS fold")
-    assigned = skew_join(examples, folds, [database], "left").fillna(0, ["fold"])
+    sizes = examples.groupBy(database).agg(F.count("*").alias("size"), F.count("label").alias("labels"))
+    dealt = with_offsets(sizes.where("labels > 0"), [F.desc("size"), database])
+    folds = dealt.selectExpr(database, f"pmod(offset, {FOLDS}) AS fold")
+    assigned = skew_join(examples, folds, [database], "left").fillna(FOLDS - 1, ["fold"])
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
     training = materialize(hasher.transform(_weighted(assigned, [*features, "fold"])).drop(*features))

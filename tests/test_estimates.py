@@ -8,7 +8,7 @@ import pytest
 
 from keyscout.definitions import sql_definition
 from keyscout.functions.names import key_like_names
-from keyscout.operators.estimates import count_approximately, estimate_from_sample
+from keyscout.operators.estimates import count_approximately, estimate_from_sample, heavy_values
 from keyscout.operators.similarity import similar_columns
 from keyscout.plans import estimates
 from keyscout.schemas import PK_KEY
@@ -135,6 +135,20 @@ def test_heavy_values(spark, data_root, shipments):
     )
 
 
+def test_heavy_values_of_any_type_stand_out_among_many_rare_ones(spark):
+    table = spark.range(0, 200_000, 1, 5).selectExpr(
+        "CAST(IF(id % 20 = 0, 1.5, id + 2) AS DECIMAL(12, 2)) AS price",
+        "CASE WHEN id % 2 = 1 THEN NULL WHEN id % 40 = 0 THEN '' WHEN id < 7000 THEN 'x' ELSE string(id) END AS tag",
+        "id % 26 > 0 AS paid",
+    )
+    found = {row[:2]: row[2:] for row in rows_of(heavy_values(table, table.columns))}
+    assert found == {
+        ("price", "1.50"): (200_000, pytest.approx(10_000, abs=400)),
+        ("tag", ""): (100_000, pytest.approx(5_000, abs=200)),
+        ("paid", "true"): (200_000, 192_307),
+    }
+
+
 def test_sampled_estimates_are_bounded_and_mostly_close(spark, data_root, shipments):
     errors = []
     for row in estimates.sampled_distinct_estimate(spark, str(data_root / "sf0.1")).collect():

@@ -62,7 +62,8 @@ def test_a_database_is_scored_without_its_own_labels(frame, tmp_path):
     opposed = probabilities("two", [*rising, *falling, ("c", 0.5, None)])
     assert opposed["a", 1.0] < 0.5 < opposed["a", 0.0] and opposed["b", 0.0] < 0.5 < opposed["b", 1.0]
     assert 0 < opposed["c", 0.5] < 1
-    assert set(probabilities("one", rising).values()) == {0.5}
+    alone = probabilities("one", [*rising, ("c", 1.0, None)])
+    assert alone["a", 0.0] == alone["a", 1.0] == 0.5 < alone["c", 1.0]
 
 
 def test_the_classifier_keeps_up_with_the_fixed_score_and_is_calibrated(spark, estate, keys, tmp_path):

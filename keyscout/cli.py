@@ -42,8 +42,8 @@ def _is_report(name: str, function: Callable) -> bool:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, report in sorted(reports().items()):
-        print(f"{name:30}{inspect.getdoc(report).splitlines()[0]}")
+    lines = (f"{name:30}{inspect.getdoc(report).splitlines()[0]}\n" for name, report in sorted(reports().items()))
+    print("".join(lines), end="")
 
 
 def _databases(path: str) -> list[Database]:

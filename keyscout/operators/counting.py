@@ -92,8 +92,8 @@ def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
     )
 
 
-def _in_groups(requests: Sequence[_Request]) -> list[Sequence[_Request]]:
-    return [requests[start : start + TABLES_PER_PLAN] for start in range(0, len(requests), TABLES_PER_PLAN)]
+def _in_groups(requests: Sequence[_Request], size: int) -> list[Sequence[_Request]]:
+    return [requests[start : start + size] for start in range(0, len(requests), size)]
 
 
 def profile_tables(
@@ -102,14 +102,17 @@ def profile_tables(
     """The profile of every key-like column of typed tables. A table that cannot be read fails the job."""
     open_all(spark, tables)
     requests = [_Request(table, key_like_names(table.rows.columns, suffixes)) for table in tables]
-    counts = [_count(spark, group) for group in _in_groups([request for request in requests if request.columns])]
+    groups = _in_groups([request for request in requests if request.columns], TABLES_PER_PLAN)
+    counts = [_count(spark, group) for group in groups]
     if len(counts) > 1:
         counts = [materialize(group) for group in counts]
     flagged = flag_primary_keys(union_catalogs(spark, counts, COUNTS), list_primary_keys(spark, tables))
     return conform_profile(flagged, load_ts)
 
 
-def column_distinct_counts(spark: SparkSession, wanted: Iterable[tuple[SourceTable, str]]) -> DataFrame:
+def column_distinct_counts(
+    spark: SparkSession, wanted: Iterable[tuple[SourceTable, str]], tables_at_once: int = TABLES_PER_PLAN
+) -> DataFrame:
     """Count the wanted columns so that a missing or unreadable table or column costs only its own figures.
 
     Each failure is logged, and leaves null counts and an `error_text`.
@@ -129,7 +132,7 @@ def column_distinct_counts(spark: SparkSession, wanted: Iterable[tuple[SourceTab
             requests.append(_Request(table, present))
         if absent := [column for column in columns if column not in present]:
             requests.append(_failed(table, absent, "no such column"))
-    for group in _in_groups(requests):
+    for group in _in_groups(requests, tables_at_once):
         results += _count_or_isolate(spark, group)
     return union_catalogs(spark, results, COUNTS)
 

@@ -20,24 +20,29 @@ from pyspark.sql import functions as F
 from keyscout.functions.names import folded
 from keyscout.operators.rows import repeat_rows
 from keyscout.session import shuffle_partitions
+from keyscout.sources.inputs import literal_rows
 from keyscout.sources.scratch import materialize, measure
 
 SIEVE_SLOTS = 2**21
 MAX_BROADCAST_BYTES = 64 * 2**20
 STREAM_SALTS = 64
+
+# The pairs of a hot key are cut into tiles of about TILE_SIDE rows from each side.
 TILE_SIDE = 1_000
 TILES_PER_TASK = 4
 MAX_TILE_TASKS = 100_000
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[Column | str]) -> DataFrame:
-    """Drop rows whose key is certainly not in `wanted`, without shuffling them.
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[Column | str], unless: Column | None = None) -> DataFrame:
+    """Drop rows whose key is certainly not in `wanted`, `unless` they meet a condition, without shuffling them.
 
     Only hash slots are broadcast, at most `SIEVE_SLOTS` integers however large `wanted` is. An unwanted key that
     shares a slot with a wanted one gets through, so the caller still has to match keys exactly later on.
     """
     slot = F.pmod(F.hash(*on), F.lit(SIEVE_SLOTS))
     slots = wanted.select(slot.alias("_slot")).distinct()
+    if unless is not None:
+        slot, slots = F.when(unless, -1).otherwise(slot), slots.union(literal_rows(rows.sparkSession, [(-1,)], "n INT"))
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 
 

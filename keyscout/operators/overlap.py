@@ -109,10 +109,7 @@ def referring_and_key_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """From one scan, the sized blocks of all key-like columns and those of the `keys`, whatever their names."""
     is_referring = is_key_like("column_name", suffixes)
-    # All key-like columns share one sieve slot, which the extra row opens.
-    slot = [F.when(~is_referring, F.col(name)) for name in COLUMN_KEY]
-    any_referring = keys.sparkSession.range(1).select(F.lit(suffixes[0]).alias("column_name"))
-    blocks = sized_blocks(sieve(cells(records), keys.unionByName(any_referring, allowMissingColumns=True), slot))
+    blocks = sized_blocks(sieve(cells(records), keys, COLUMN_KEY, unless=is_referring))
     return blocks.where(is_referring), materialize(blocks_of_keys(blocks, keys))
 
 

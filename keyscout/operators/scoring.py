@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.config import ScoringRules
+from keyscout.functions.names import renamed
 from keyscout.functions.scoring import lookup_class, lookup_flag, name_score, size_class, size_credit
 from keyscout.operators.joins import skew_join
 from keyscout.operators.matching import MATCH_KEY, MatchRule, key_rows, match_keys
@@ -111,6 +112,23 @@ def classified_keys(
     return classify(lookup_score(score_components(profile_metrics(profile, rule), rules), rules), rules)
 
 
+def verified_keys(
+    profile: DataFrame, compared: DataFrame, min_containment: float = 0.5, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """Each primary key's score by name, and its score without the matches that the landed values refute.
+
+    `compared` has the figures of `overlap.compare_name_matches`. A match is refuted if the key has values but holds
+    less than `min_containment` of the column's. Without values on both sides, the name is believed.
+    """
+    refuted = compared.where(f"pk_values > 0 AND containment < {min_containment}")
+    upheld = match_keys(profile).join(refuted, [*COLUMN_KEY, "table_name_pk"], "left_anti")
+    verdict = ["pk_num_fk_columns", "pk_lookup_score", "lookup_class"]
+    verified = classify(lookup_score(score_components(pk_metrics(upheld), rules), rules), rules).select(
+        *PK_KEY, *renamed(verdict, ["verified_fk_columns", "verified_score", "verified_class"])
+    )
+    return classified_keys(profile, rules).select(*PK_KEY, *verdict).join(verified, PK_KEY)
+
+
 def scored_matches(
     profile: DataFrame, rules: ScoringRules = ScoringRules(), rule: MatchRule = MatchRule()
 ) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.functions.names import renamed
 from keyscout.operators.estimates import materialize_sketches
 from keyscout.operators.joins import pair_join, skew_join
 from keyscout.schemas import COLUMN_KEY
@@ -18,6 +17,10 @@ HASHES_PER_BAND = 4
 # Theta sketches are exact up to 2^11 values and put a similarity within about 0.01 beyond that.
 THETA_BITS = 11
 
+PAIR_COLUMNS = [
+    "database_name", "schema_a", "table_a", "column_a", "schema_b", "table_b", "column_b", "approx_similarity"
+]
+
 
 def similar_columns(cell_rows: DataFrame, min_similarity: float = 0.7, min_values: int = 20) -> DataFrame:
     """Pairs of columns in one database whose value sets have about `min_similarity` or more (Jaccard).
@@ -49,15 +52,5 @@ def similar_columns(cell_rows: DataFrame, min_similarity: float = 0.7, min_value
         candidates = skew_join(candidates, side(name, f"sketch AS sketch_{name}"), ["database_name", name])
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", THETA_BITS + 2))
-    measured = candidates.select(
-        "database_name",
-        *(
-            column
-            for name in "ab"
-            for column in renamed(
-                [f"{name}.{part}" for part in COLUMN_KEY[1:]], [f"schema_{name}", f"table_{name}", f"column_{name}"]
-            )
-        ),
-        F.least(both / either, F.lit(1.0)).alias("approx_similarity"),
-    )
+    measured = candidates.select("database_name", "a.*", "b.*", F.least(both / either, F.lit(1.0))).toDF(*PAIR_COLUMNS)
     return measured.where(F.col("approx_similarity") >= min_similarity)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyscout.operators import landed, overlap
-from keyscout.plans.inventory import declared_primary_keys
+from keyscout.operators.scoring import verified_keys
+from keyscout.plans.inventory import declared_primary_keys, key_profile
 from keyscout.schemas import COLUMN_KEY
+from keyscout.session import concurrently
 from keyscout.sources.inputs import read_input
 
 
@@ -49,6 +51,16 @@ def match_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _name_matches(spark, data_dir, "join_rows", "max_fk_repeats", "max_pk_repeats", "join_shape")
 
 
+def verified_lookup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered key's score and class before and after dropping the name matches that its values refute."""
+    profile, compared = concurrently(
+        spark,
+        lambda: key_profile(spark, data_dir),
+        lambda: _name_matches(spark, data_dir, "pk_values", "containment"),
+    )
+    return verified_keys(profile, compared)
+
+
 def inclusion_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """References found by value: key-like columns of which a primary key holds nine tenths or more."""
     return overlap.inclusion_dependencies(_records(spark, data_dir), declared_primary_keys(spark, data_dir))

@@ -42,8 +42,11 @@ class _Versions:
         versions = (_Version(int(m["number"]), m["writer"], m[0]) for m in found if m and m["table"] == self.table)
         self.all = sorted(versions, reverse=True)
 
-    def current(self) -> str | None:
+    def current(self, without_own: bool = False) -> str | None:
+        """The version that readers see, or would see if this application's versions were gone."""
         for version in self.all:
+            if without_own and version.writer == self.writer:
+                continue
             if self.folder.has(f"{version.name}/{COMPLETE}"):
                 return version.name
             if self.folder.has(f"{version.name}/{DROPPED}"):
@@ -51,12 +54,15 @@ class _Versions:
         return None
 
     def following(self) -> str:
+        """The name of the next version."""
         number = self.all[0].number + 1 if self.all else 1
         return f"{self.table}.v{number:08d}.{self.writer}"
 
     def remove_own(self, keep: str | None = None) -> None:
+        """Remove this application's versions. Each is hidden first, since removing a folder may take a while."""
         for version in reversed(self.all):
             if version.writer == self.writer and version.name != keep:
+                self.folder.remove(f"{version.name}/{COMPLETE}")
                 self.folder.remove(version.name)
 
 
@@ -131,6 +137,6 @@ def ensure_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table. A missing one is no error."""
     versions = _Versions(spark, table)
-    if any(version.writer != versions.writer for version in versions.all):
+    if versions.current(without_own=True):
         versions.folder.touch(f"{versions.following()}/{DROPPED}")
     versions.remove_own()

@@ -79,6 +79,14 @@ def test_files_of_other_applications_are_never_removed(spark, table, earlier_ver
     assert tables.ensure_table(spark, table, "id BIGINT").isEmpty()
 
 
+def test_dropping_what_another_application_dropped_writes_nothing(spark, table, earlier_version, tmp_path):
+    marker = tmp_path / "numbers.v00000002.app-earlier" / tables.DROPPED
+    marker.parent.mkdir()
+    marker.touch()
+    tables.drop_table(spark, table)
+    assert sorted(tmp_path.iterdir()) == [earlier_version, marker.parent]
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in path for path in scratch.spill(spark.range(3)).inputFiles())

@@ -29,7 +29,7 @@ STREAM_SALTS = 64
 
 # The pairs of a hot key are cut into tiles of about TILE_SIDE rows from each side.
 TILE_SIDE = 1_000
-TILES_PER_TASK = 4
+PAIRS_PER_TASK = 4_000_000
 MAX_TILE_TASKS = 100_000
 
 
@@ -64,12 +64,10 @@ def join_ignoring_case(left: DataFrame, right: DataFrame, on: Sequence[str], how
     return skew_join(left.withColumns(names), wanted, list(names), how).drop(*names)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join big data to a lookup: by broadcast if the lookup is measured to be small, else by a skew-proof shuffle."""
     lookup = materialize(lookup)
-    if (measure(lookup, bytes="sum(octet_length(to_json(struct(*))))").bytes or 0) <= max_bytes:
+    if (measure(lookup, bytes="sum(octet_length(to_json(struct(*))))").bytes or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     if not rows.isStreaming:
         return skew_join(rows, lookup, on, how)
@@ -79,9 +77,7 @@ def lookup_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def pair_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", tile_side: int = TILE_SIDE
-) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left many-to-many join in which no task has to produce all the pairs of a hot key.
 
     Adaptive execution judges skew by a join's input, so it misses a key whose few thousand rows give millions of
@@ -91,23 +87,23 @@ def pair_join(
     on = list(on)
     sides = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1")).dropna()
     sizes = sides.groupBy(*on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    hot = sizes.where(f"1D * _left * _right > {tile_side**2}")
+    hot = sizes.where(f"1D * _left * _right > {TILE_SIDE**2}")
     pairs = measure(hot, pairs="sum(1D * _left * _right)").pairs
     if not pairs:
         return skew_join(left, right, on, how)
 
     hot = materialize(hot)
-    tasks = min(int(pairs / (TILES_PER_TASK * TILE_SIDE**2)), MAX_TILE_TASKS)
+    tasks = min(int(pairs / PAIRS_PER_TASK), MAX_TILE_TASKS)
     tasks = max(tasks, shuffle_partitions(left.sparkSession))
     cold_left, cold_right = (skew_join(side, hot, on, "left_anti") for side in (left, right))
-    hot_left = _tiled(skew_join(left, hot, on), "_left", "_right", tile_side)
-    hot_right = _tiled(skew_join(right, hot, on), "_right", "_left", tile_side)
+    hot_left = _tiled(skew_join(left, hot, on), "_left", "_right")
+    hot_right = _tiled(skew_join(right, hot, on), "_right", "_left")
     tile = [*on, "_left_band", "_right_band"]
     hot_pairs = hot_left.repartition(tasks, *tile).join(hot_right.repartition(tasks, *tile).hint("merge"), tile)
     return skew_join(cold_left, cold_right, on, how).unionByName(hot_pairs.drop("_left_band", "_right_band"))
 
 
-def _tiled(rows: DataFrame, own: str, other: str, tile_side: int) -> DataFrame:
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one band of its own side and copy it to every band of the other side.
 
     Bands depend on the data alone, so a retried task chooses the same ones. Identical rows are numbered first
@@ -115,7 +111,7 @@ def _tiled(rows: DataFrame, own: str, other: str, tile_side: int) -> DataFrame:
     """
     numbered = repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     return (
-        numbered.withColumn(f"{own}_band", F.pmod(F.xxhash64("*"), F.ceil(F.col(own) / tile_side)))
-        .withColumn(f"{other}_band", F.expr(f"explode(sequence(0L, ceil({other} / {tile_side}) - 1))"))
+        numbered.withColumn(f"{own}_band", F.pmod(F.xxhash64("*"), F.ceil(F.col(own) / TILE_SIDE)))
+        .withColumn(f"{other}_band", F.expr(f"explode(sequence(0L, ceil({other} / {TILE_SIDE}) - 1))"))
         .drop("copy", own, other)
     )

@@ -50,6 +50,7 @@ def top_key_values(records: DataFrame, count: int = 5, suffixes: Sequence[str] =
 
 def primary_key_violations(records: DataFrame, primary_keys: DataFrame) -> DataFrame:
     """Per landed table with a declared key, how many records leave the key null or repeat it."""
+    # Source databases limit a key to a few dozen members, so these lists are short.
     keys = primary_keys.groupBy(*TABLE_KEY).agg(F.sort_array(F.collect_list("column_name")).alias("members"))
     keyed = unique_records(lookup_join(records, keys, TABLE_KEY), F.transform("members", cell_of).alias("key"))
     is_null = F.exists("key", F.isnull)

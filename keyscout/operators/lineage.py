@@ -135,14 +135,14 @@ def _large_load_order(profile: DataFrame) -> DataFrame:
     edges = _links(profile).selectExpr("IF(is_key, owner, name) AS src", "IF(is_key, name, owner) AS dst")
     on_cycles = materialize(cycles(edges))
 
-    def contracted(rows: DataFrame, column: str) -> DataFrame:
+    def condensed(rows: DataFrame, column: str) -> DataFrame:
         found = skew_join(rows, on_cycles.withColumnRenamed("node", column), [column], "left")
         return found.withColumn(column, F.coalesce("component", column)).drop("component")
 
-    tables = materialize(contracted(_tables(profile), "owner").withColumnRenamed("owner", "node"))
+    tables = materialize(condensed(_tables(profile), "owner").withColumnRenamed("owner", "node"))
     units = tables.groupBy("node").agg(F.min("table_name").alias("unit_table"), F.expr("count(*) > 1 AS in_cycle"))
     # A step into a unit adds a level; a step into a bare key name does not.
-    between = contracted(contracted(edges, "src"), "dst").where("src <> dst").distinct()
+    between = condensed(condensed(edges, "src"), "dst").where("src <> dst").distinct()
     steps = skew_join(between, units.selectExpr("node AS dst", "1 AS weight"), ["dst"], "left").fillna(0, ["weight"])
     levels = propagate(steps, units.selectExpr("node", "0 AS label", "0 AS value"), LONGEST)
     return skew_join(tables, units.join(levels, "node"), ["node"]).selectExpr(

@@ -17,7 +17,7 @@ Figures = dict[str, Sequence]
 
 
 def solve(figures_of: Callable[[Targets], Figures], result: pa.Schema, key: tuple, profile: pa.Table) -> pa.Table:
-    """Build the reference graph of a schema's profile rows, and turn its figures into result rows."""
+    """Link a schema's tables by their profile rows, and turn the figures into result rows."""
     rows = list(zip(*(profile[name].to_pylist() for name in ("table_name", "column_name", "is_pk"))))
     names = sorted({table for table, _, _ in rows})
     number = {name: index for index, name in enumerate(names)}

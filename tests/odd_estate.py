@@ -11,6 +11,7 @@ from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
+from keyscout.schemas import LINK_KEY, TABLE_KEY
 from tests.support import day, entry, record, write_inputs, write_rows
 
 DATABASES = ["shop", "Shop", "HubCore"]
@@ -22,6 +23,8 @@ COUNTS = [None, 0, 1, 7, 49, 9_999, 10_000, 99_999, 100_000, 1_000_000]
 RAW_COUNTS = [None, "", "nan", "7", " 7 ", "7.00", "+7", "7.", "7.5", "\t7", "1,204", "0", "-3", "14", "9" * 19, "٧"]
 PAYLOADS = [None, None, "", " ", ",", "Name", "name", " Name ,UUID", "UUID,Name,Name", "Nope", "Name\t"]
 BROKEN_CONFIGS = [None, "", "[]", "7", '"x"', "null", "{", "{}", '{"table_name": "Ticket"} x', "{'table_name': 'T'}"]
+ALL_TABLES = list(product(DATABASES, SCHEMAS, TABLES))
+ALL_COLUMNS = list(product(DATABASES, SCHEMAS, TABLES, COLUMNS))
 
 SHIPMENTS = (
     "shipment_id BIGINT, haulier_id BIGINT, trailer_type_id BIGINT, rebooked_from_id BIGINT, voyage_id BIGINT, "
@@ -39,99 +42,91 @@ def write_freight(folder: Path, shipments=(), hauliers=(), trailer_types=()) ->
     write_rows(folder / "trailer_types.parquet", trailer_types, TRAILER_TYPES)
 
 
+class _Dice(random.Random):
+    """Draws the rows of each table."""
+
+    def some(self, items, share):
+        return [item for item in items if self.random() < share]
+
+    def with_repeats(self, rows):
+        rows = rows + self.some(rows, 0.15)
+        return self.sample(rows, len(rows))
+
+    def blurred(self, name):
+        return self.choice([name] * 25 + [None, name.upper()])
+
+    def feed(self):
+        members = {"sink": {"table_name": "raw"}}
+        for member, name in zip(TABLE_KEY, self.choice(ALL_TABLES)):
+            members[member] = self.choice(
+                [name] * 12 + [f"\xa0{name}\t\n", name.upper(), None, "", 7, True, [name], "[x"]
+            )
+        config = json.dumps(members, indent=self.choice([None, 1]))
+        if self.random() < 0.15:
+            config = self.choice(BROKEN_CONFIGS)
+        return self.blurred("sqlserver"), self.blurred("extraction"), config, self.choice([True, False, None])
+
+    def record(self, record_id, table, cells):
+        database, schema, name = table
+        extracted, created = self.choice([0, 1, 1.5, 58.99, 59, 70]), self.choice([None, 0, 0.5])
+        return record(record_id, name, cells, extracted, created, schema, database)
+
+    def records(self):
+        """Records with random cells, and three tables that are copies or near copies of each other."""
+        for record_id in range(-50, 450):
+            named = [(self.choice([*COLUMNS, None]), self.choice(VALUES)) for _ in range(self.randrange(9))]
+            yield self.record(record_id, self.choice(ALL_TABLES[5:]), self.choice([named] * 8 + [None, [None, *named]]))
+        for record_id, (table, code) in enumerate(product(ALL_TABLES[:3], "01"), start=900):
+            yield self.record(record_id, table, {"Name": self.choice("x" * 9 + "y"), "UUID": code})
+
+    def stored_row(self):
+        measures = self.choice([0, 0, 0, 1, 1, None, 2]), self.choice(COUNTS), self.choice(COUNTS[:5])
+        return *self.choice(ALL_COLUMNS), *measures, day(self.choice([-9, 99]))
+
+    def staged_rows(self):
+        for column in self.some(ALL_COLUMNS, 0.4):
+            for _ in range(self.choice([1, 2, 6])):
+                measures = map(self.choice, (["1", "1.0", "0", "True"], RAW_COUNTS, ["7", "14", "nan"]))
+                yield *map(self.blurred, column), *measures, day(7 * self.randrange(6))
+
+    def entries(self):
+        for _ in range(200):
+            names = map(self.blurred, self.choice(ALL_COLUMNS[::3]) + self.choice(ALL_COLUMNS[::14]))
+            link = dict(zip(LINK_KEY, names))
+            for _ in range(self.choice([1, 1, 3])):
+                yield entry(
+                    **link,
+                    payload=self.choice(PAYLOADS),
+                    row_count=self.choice(COUNTS[:7]),
+                    created_at=self.choice([None, day(1)]),
+                    updated_at=self.choice([None, day(1), day(2)]),
+                )
+
+    def shipments(self):
+        """Rows in which voyage and leg together are unique, and the voyage fixes the zone."""
+        ids = [-(2**63), 2**63 - 1, *range(-5, 60)]
+        for number, shipment_id in enumerate(ids):
+            references = map(self.choice, ([None, 1, 1, 2, 99], [None, 0, 1, 2], [None, None, 777, *ids[::3]]))
+            others = map(self.choice, (VALUES, [None, True, False], [None, Decimal("1.50"), Decimal(-1)]))
+            yield shipment_id, *references, number // 4, number % 4, number // 8 or None, None, *others, ""
+
+
 def write_odd_estate(folder: Path, seed: int = 0) -> str:
     """Write all input tables and return the folder."""
-    dice = random.Random(seed)
-    pick = dice.choice
-    tables = list(product(DATABASES, SCHEMAS, TABLES))
-    columns = [(*table, column) for table in tables for column in COLUMNS]
-
-    def some(items, share):
-        return [item for item in items if dice.random() < share]
-
-    def with_repeats(rows):
-        rows = rows + some(rows, 0.15)
-        return dice.sample(rows, len(rows))
-
-    def blurred(name):
-        return pick([name] * 25 + [None, name.upper()])
-
-    def config():
-        names = (
-            pick([name] * 12 + [f"\xa0{name}\t\n", name.upper(), None, "", 7, True, [name], "[x"])
-            for name in pick(tables)
-        )
-        members = {"sink": {"table_name": "raw"}, **dict(zip(["database_name", "schema_name", "table_name"], names))}
-        return pick(BROKEN_CONFIGS) if dice.random() < 0.15 else json.dumps(members, indent=pick([None, 1]))
-
-    def cells():
-        named = [(pick([*COLUMNS, None]), pick(VALUES)) for _ in range(dice.randrange(9))]
-        return pick([named] * 8 + [None, [None, *named]])
-
-    def landed(record_id, table, content):
-        database, schema, name = table
-        return record(
-            record_id, name, content, pick([0, 1, 1.5, 58.99, 59, 70]), pick([None, 0, 0.5]), schema, database
-        )
-
-    def link():
-        column, key = map(blurred, pick(columns[::3])), map(blurred, pick(columns[::14]))
-        (database_fk, schema_fk, *column), (database_pk, schema_pk, *key) = column, key
-        places = dict(database_fk=database_fk, schema_fk=schema_fk, database_pk=database_pk, schema_pk=schema_pk)
-        times = [dict(created_at=pick([None, day(1)]), updated_at=pick([None, day(1), day(2)])) for _ in range(3)]
-        return [entry(*column, *key, pick(PAYLOADS), **places, **time) for time in times[: pick([1, 1, 3])]]
-
-    records = [landed(number - 50, pick(tables[5:]), cells()) for number in range(500)]
-    for copy, table in enumerate(tables[:3]):
-        records += [landed(900 + 9 * copy + n, table, {"Name": pick("x" * 9 + "y"), "UUID": str(n)}) for n in range(2)]
-    constraints = [(*column, name, name[:2], 1) for name in ("PK", "PK2", "UQ") for column in some(columns[20:], 0.07)]
-    staged = [
-        (
-            *map(blurred, column),
-            pick(["1", "1.0", "0", "True"]),
-            pick(RAW_COUNTS),
-            pick(["7", "14", "nan"]),
-            day(7 * pick(range(6))),
-        )
-        for column in some(columns, 0.4)
-        for _ in range(pick([1, 2, 6]))
-    ]
-    stored = [
-        (*pick(columns), pick([0, 0, 0, 1, 1, None, 2]), pick(COUNTS), pick(COUNTS[:5]), day(pick([-9, 99])))
-        for _ in range(330)
-    ]
-    ids = [-(2**63), 2**63 - 1, *range(-5, 60)]
-    write_freight(
-        folder,
-        [
-            (key, pick([None, 1, 1, 2, 99]), pick([None, 0, 1, 2]), pick([None, None, 777, *ids[::3]]), n // 4, n % 4)
-            + (
-                n // 8 or None,
-                None,
-                pick(VALUES),
-                pick([None, True, False]),
-                pick([None, Decimal("1.50"), Decimal(-1)]),
-                "",
-            )
-            for n, key in enumerate(ids)
-        ],
-        [(n, pick([None, 1]), pick([None, "a", "A", "a "]), pick([None, "Firm"])) for n in range(12)],
-        [(1, 1, "BOX", None), (2, None, "TANK", "Tanker")],
-    )
+    dice = _Dice(seed)
+    hauliers = [(n, *map(dice.choice, ([None, 1], [None, "a", "A", "a "], [None, "Firm"]))) for n in range(12)]
+    write_freight(folder, dice.shipments(), hauliers, [(1, 1, "BOX", None), (2, None, "TANK", "Tanker")])
+    columns, partitions = dice.some(ALL_COLUMNS, 0.7), dice.some(product(ALL_TABLES, range(3), range(2)), 0.4)
+    members = dice.some(product(ALL_COLUMNS[20:], ["PK", "PK2", "UQ"]), 0.07)
     return write_inputs(
         folder,
-        registry=with_repeats(
-            [(blurred("sqlserver"), blurred("extraction"), config(), pick([True, False, None])) for _ in range(250)]
-        ),
+        registry=dice.with_repeats([dice.feed() for _ in range(250)]),
         allowed_databases=[("shop",), ("HubCore",), ("gone",)],
-        catalog_columns=[(*column, pick([1, 2, 3]), pick(["int", "varchar"]), True) for column in some(columns, 0.7)],
-        key_constraints=constraints,
-        partition_stats=[
-            (*table, index, part, pick(COUNTS[:7]))
-            for table, index, part in some(product(tables, range(3), range(2)), 0.4)
-        ],
-        source_records=with_repeats(records),
-        stored_profile=with_repeats(stored),
-        staged_profiles=with_repeats(staged),
-        relationships=with_repeats([row for _ in range(200) for row in link()]),
+        catalog_columns=[(*column, dice.randint(1, 3), dice.choice(["int", "varchar"]), True) for column in columns],
+        key_constraints=[(*column, name, name[:2], 1) for column, name in members],
+        partition_stats=[(*table, index, part, dice.choice(COUNTS[:7])) for table, index, part in partitions],
+        source_records=dice.with_repeats(list(dice.records())),
+        stored_profile=dice.with_repeats([dice.stored_row() for _ in range(330)]),
+        staged_profiles=dice.with_repeats(list(dice.staged_rows())),
+        relationships=dice.with_repeats(list(dice.entries())),
     )

@@ -42,9 +42,9 @@ def record(record_id, table, cells, at=0, created=0, schema="sales", database="s
     return record_id, database, schema, table, listed, None if created is None else day(created), day(at)
 
 
-def entry(table_fk, column_fk, table_pk, key, payload="Name", **others) -> tuple:
+def entry(table_fk, column_fk, table_pk, pk_name_id, payload="Name", **others) -> tuple:
     """A curated entry within shop.sales."""
-    values = dict(zip(LINK_KEY, ("shop", "sales", table_fk, column_fk, "shop", "sales", table_pk, key)))
+    values = dict(zip(LINK_KEY, ("shop", "sales", table_fk, column_fk, "shop", "sales", table_pk, pk_name_id)))
     values |= {PAYLOAD: payload, **others}
     return tuple(values.get(field.split()[0]) for field in RELATIONSHIPS.split(", "))
 

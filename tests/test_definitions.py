@@ -7,6 +7,7 @@ import pytest
 
 from keyscout.cli import reports
 from keyscout.definitions import PACKAGES, sql_definition
+from keyscout.operators import joins
 from keyscout.plans.typed_tables import SHARED_KEYS
 from tests.odd_estate import write_freight, write_odd_estate
 from tests.support import assert_same_table, run_side_by_side, run_sql, write_inputs
@@ -15,6 +16,23 @@ DEFINITIONS = {
     source.name.removesuffix(".sql") for package in PACKAGES for source in (files(package) / "sql").iterdir()
 }
 FREELY_WORDED = ["error_text"]
+WITH_FALLBACKS = [
+    "classify_lookups",
+    "decode_lookup_values",
+    "duplicate_tables",
+    "enrich_shipments",
+    "inclusion_dependencies",
+    "infer_primary_keys",
+    "key_profile",
+    "lookup_code_usage",
+    "match_join_sizes",
+    "match_keys_normalized",
+    "merge_proposed_relationships",
+    "primary_key_violations",
+    "stream_key_profile",
+    "stream_profile_upsert",
+    "stream_unresolved_codes",
+]
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
@@ -50,6 +68,22 @@ def test_report_without_a_definition_copes_with_the_estate(name, outcomes):
         assert all(0 <= probability <= 1 for probability in result["probability"].to_pylist())
 
 
+@pytest.fixture(scope="module")
+def fallback_outcomes(spark, tmp_path_factory):
+    """An odd estate and the outcomes on it when every key counts as hot, no lookup is small and sieves leak."""
+    estate = write_odd_estate(tmp_path_factory.mktemp("fallbacks"), seed=1)
+    with pytest.MonkeyPatch.context() as patch:
+        for limit, value in {"TILE_SIDE": 2, "MAX_BROADCAST_BYTES": 0, "SIEVE_SLOTS": 64}.items():
+            patch.setattr(joins, limit, value)
+        return estate, run_side_by_side(spark, {name: reports()[name] for name in WITH_FALLBACKS}, estate)
+
+
+@pytest.mark.parametrize("name", WITH_FALLBACKS)
+def test_the_paths_for_large_data_give_the_same_rows(name, fallback_outcomes):
+    estate, outcomes = fallback_outcomes
+    assert_same_table(outcomes[name].result(), run_sql(estate, sql_definition(name)))
+
+
 def test_an_unknown_definition_is_an_error():
     with pytest.raises(KeyError):
         sql_definition("no_such_report")

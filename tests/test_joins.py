@@ -49,18 +49,20 @@ def test_a_join_between_aggregations_is_still_split_at_its_hot_key(facts, as_if_
 
 
 @pytest.mark.parametrize("max_bytes, is_broadcast", [(10_000, True), (100, False)])
-def test_a_lookup_is_broadcast_only_if_it_is_small(spark, facts, as_if_large, max_bytes, is_broadcast):
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, facts, as_if_large, monkeypatch, max_bytes, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     lookup = spark.range(50).selectExpr("id AS key", "repeat('x', 9) AS name")
-    joined = joins.lookup_join(facts, lookup, ["key"], "left", max_bytes)
+    joined = joins.lookup_join(facts, lookup, ["key"], "left")
     assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
     assert bag(joined) == bag(facts.join(lookup, "key", "left"))
 
 
-def test_a_stream_joins_a_large_lookup_through_salted_keys(spark, frame, tmp_path):
+def test_a_stream_joins_a_large_lookup_through_salted_keys(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     schema, rows = "key INT, id INT", [(number % 3, number) for number in range(90)]
     write_rows(tmp_path / "in" / "rows.parquet", rows, schema)
     stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-    joined = joins.lookup_join(stream, frame([(0, "a"), (1, "b")], "key INT, name STRING"), ["key"], max_bytes=0)
+    joined = joins.lookup_join(stream, frame([(0, "a"), (1, "b")], "key INT, name STRING"), ["key"])
     writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
     writer.start(str(tmp_path / "out")).awaitTermination()
     expected = sorted((key, number, "ab"[key]) for key, number in rows if key < 2)
@@ -68,10 +70,11 @@ def test_a_stream_joins_a_large_lookup_through_salted_keys(spark, frame, tmp_pat
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_the_pairs_of_a_hot_key_are_tiled_even_if_its_rows_are_copies(frame, how):
+def test_the_pairs_of_a_hot_key_are_tiled_even_if_its_rows_are_copies(frame, monkeypatch, how):
+    monkeypatch.setattr(joins, "TILE_SIDE", 20)
     left = frame([("hot", 1)] * 150 + [("cold", 2), ("alone", 3), (None, 4)], "key STRING, a INT")
     right = frame([("hot", n % 70) for n in range(100)] + [("cold", 2), ("spare", 3), (None, 4)], "key STRING, b INT")
-    paired = joins.pair_join(left, right, ["key"], how, tile_side=20)
+    paired = joins.pair_join(left, right, ["key"], how)
     assert bag(paired) == bag(left.join(right, "key", how))
     assert largest_task_share(paired) < 0.3
 
@@ -84,6 +87,11 @@ def test_a_sieve_never_loses_a_wanted_row(spark, facts, monkeypatch, slots):
     assert passed >= bag(facts.join(wanted, "key", "left_semi")) and passed.total() < facts.count()
 
 
+def test_a_sieve_lets_exempt_rows_through(spark, facts):
+    passed = joins.sieve(facts, spark.range(1, 2).toDF("key"), ["key"], unless=F.col("id") < 10)
+    assert bag(passed) == bag(facts.where("key = 1 OR id < 10"))
+
+
 def test_repeated_rows_are_numbered_and_spread(frame):
     repeated = repeat_rows(frame([("a", 1000), ("b", 1), ("c", 0)], "name STRING, copies BIGINT"), chunk=30)
     assert sorted(rows_of(repeated)) == [("a", copy) for copy in range(1000)] + [("b", 0)]

@@ -1,4 +1,4 @@
-"""Command line: run the discovery job, run a single report, or list the reports."""
+"""Command line: run the discovery job, a single report or a streaming job, or list the reports."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -18,10 +19,22 @@ from keyscout import plans
 from keyscout.config import Selection
 from keyscout.operators.matching import MatchRule
 from keyscout.plans.discovery import LOOKUPS_TABLE, run_discovery
+from keyscout.schemas import INPUTS, RELATIONSHIPS
 from keyscout.session import build_session
 from keyscout.sources.jdbc import DIALECTS, Database
 from keyscout.sources.tables import replace_table, table_location
-from keyscout.streaming import backfills
+from keyscout.streaming import backfills, measurements, records
+from keyscout.streaming.runner import read_folder, run_available
+
+# Each streaming job with the input table whose rows arrive in its inbox.
+STREAMS = {
+    "profile": (measurements.keep_profile_current, "staged_profiles"),
+    "classes": (measurements.keep_classes_current, "staged_profiles"),
+    "key-counts": (records.count_key_values, "source_records"),
+    "landing": (records.land_records, "source_records"),
+    "activity": (records.count_table_activity, "source_records"),
+    "unresolved-codes": (records.watch_unresolved_codes, "source_records"),
+}
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
@@ -84,6 +97,15 @@ def _report(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark, (job, source) = build_session(), STREAMS[options.job]
+    if job is records.watch_unresolved_codes:
+        if not options.relationships:
+            raise SystemExit(f"the job {options.job} needs --relationships")
+        job = partial(job, relationships=spark.read.schema(RELATIONSHIPS).parquet(options.relationships))
+    run_available(spark, job(read_folder(spark, options.inbox, INPUTS[source]), output_dir=options.output))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyscout", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -104,6 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="a name from `keyscout list`")
     report.add_argument("--output", help="folder in which to store the result; without it the first rows are shown")
 
+    stream = commands.add_parser("stream", help="resume a streaming job, work off the new files and stop")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--output", required=True, help="the job's own folder for its tables, state and progress")
+    stream.add_argument("--relationships", help="Parquet table of curated links, for unresolved-codes")
+
     for command in (discover, report):
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument(

@@ -68,7 +68,7 @@ def stack_values(rows: DataFrame, columns: Sequence[str], first_slot: int = 0) -
 
 
 def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
-    """One plan that counts all requested columns. What it broadcasts has one row for each of them."""
+    """One plan that counts all requested columns."""
     slots, stacks = [], []
     for table, columns, error in requests:
         if error is None:
@@ -84,7 +84,7 @@ def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
         .agg(F.sum("rows").alias("rows"), value_count().alias("values"))
     )
     names = literal_rows(spark, slots, f"slot INT, {COLUMNS}, error_text STRING")
-    return names.join(F.broadcast(counts), "slot", "left").selectExpr(
+    return names.join(counts, "slot", "left").selectExpr(
         *COLUMN_KEY,
         "coalesce(rows, 0) AS total_rows",
         "IF(error_text IS NULL, coalesce(`values`, 0), NULL) AS distinct_values",
@@ -197,4 +197,4 @@ def count_orphans(spark: SparkSession, references: Sequence[tuple[SourceTable, s
         )
     )
     checks = literal_rows(spark, names, "slot INT, table_name STRING, column_name STRING, table_name_pk STRING")
-    return checks.join(F.broadcast(counts), "slot", "left").drop("slot").fillna(0)
+    return checks.join(counts, "slot", "left").drop("slot").fillna(0)

@@ -137,7 +137,7 @@ def estimate_from_sample(sample: DataFrame, columns: Sequence[str], total_rows:
     rate = f"try_divide(sample_rows, {total_rows}L)"
     unseen = f"try_divide(rare_values, 1 - (1 - {rate}) * try_divide(singles, rare_rows)) - rare_values"
     return (
-        names.join(F.broadcast(figures), "slot", "left")
+        names.join(figures, "slot", "left")
         .fillna(0)
         .selectExpr(
             "column_name",

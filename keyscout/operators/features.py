@@ -41,8 +41,10 @@ PAIR_FEATURES = [
     "key_coverage",
 ]
 
-# A key becomes a candidate by value alone if it holds this share of a column's values.
+# A key becomes a candidate by value alone if it holds this share of a column's values. A handful of values lie in
+# almost any key and are no evidence, so columns with fewer find their candidates by name only.
 CANDIDATE_SHARE = Fraction(4, 5)
+TELLING_VALUES = 10
 
 
 def _last_word(name: str) -> Column:
@@ -128,7 +130,7 @@ def pair_examples(
         columns.sparkSession, lambda: referring_and_key_blocks(records, keys), lambda: _name_candidates(referring, keys)
     )
     blocks = skew_join(blocks, referring, COLUMN_KEY, "left_semi")
-    by_value = containment_candidates(blocks.where("`values` > 1"), key_blocks, CANDIDATE_SHARE)
+    by_value = containment_candidates(blocks.where(F.col("values") >= TELLING_VALUES), key_blocks, CANDIDATE_SHARE)
     pairs = materialize(by_name.unionByName(by_value).distinct())
 
     key_types = keys.select("database_name", *renamed([*COLUMN_KEY[1:], "data_type"], [*KEY_NAMES, "key_type"]))

@@ -106,10 +106,10 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one band of its own side and copy it to every band of the other side.
 
-    Bands depend on the data alone, so a retried task chooses the same ones. Identical rows are numbered first
-    to let them fall into different bands.
+    Bands are hashes of materialized rows, so a retried task chooses the same ones even if the rows hold sums of
+    doubles. Identical rows are numbered first to let them fall into different bands.
     """
-    numbered = repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    numbered = repeat_rows(materialize(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     return (
         numbered.withColumn(f"{own}_band", F.pmod(F.xxhash64("*"), F.ceil(F.col(own) / TILE_SIDE)))
         .withColumn(f"{other}_band", F.expr(f"explode(sequence(0L, ceil({other} / {TILE_SIDE}) - 1))"))

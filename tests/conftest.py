@@ -1,3 +1,4 @@
+import logging
 import os
 from functools import partial
 from pathlib import Path
@@ -5,7 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from keyscout import build_session
+from keyscout import build_session, cli
 from keyscout.sources.inputs import literal_rows
 
 # Every example costs several Spark jobs, so properties get few but large examples.
@@ -46,3 +47,16 @@ def data_root() -> Path:
 def frame(spark):
     """Builds a DataFrame from rows and a schema."""
     return partial(literal_rows, spark)
+
+
+@pytest.fixture
+def command(spark, monkeypatch, capsys):
+    """Runs the command line in the test session and gives what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def run(*arguments):
+        cli.main([str(argument) for argument in arguments])
+        return capsys.readouterr().out.strip()
+
+    yield run
+    logging.getLogger("keyscout").setLevel(logging.NOTSET)

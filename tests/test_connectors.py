@@ -1,5 +1,6 @@
 """Tab-separated files and relational databases."""
 
+import json
 import random
 from collections import Counter
 from contextlib import closing
@@ -116,6 +117,15 @@ def test_discovery_reads_only_the_registered_tables_of_allowed_live_databases(sp
     assert "made-up" not in repr(barred)
 
 
+def test_the_command_line_takes_connections_from_a_file(spark, command, database, tmp_path):
+    estate = write_inputs(tmp_path / "in", registry=[feed("heap", schema="app", database="Depot")])
+    connections = tmp_path / "databases.json"
+    connections.write_text(json.dumps({"Depot": {**database.options, "dialect": "derby"}}))
+    options = ["--allow", "Depot", "--databases", connections, "--notify", "none"]
+    location = command("discover", "--input", estate, "--output", tmp_path / "out", *options)
+    assert [row[2:7] for row in rows_of(spark.read.parquet(location))] == [("HEAP", "HEAP_ID", 0, 2, 1)]
+
+
 def test_connections_are_released_after_a_failure(spark, database):
     with pytest.raises(Exception, match="divide by zero"):
         jdbc.scan_jdbc(spark, database.options, query="SELECT 1 / (heap_id - 1) AS x FROM heap").collect()

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from keyscout import Discovery, Selection, cli, run_discovery, scan_table
+from keyscout import Discovery, Selection, run_discovery, scan_table
 from keyscout.operators.audit import ALERT_PREFIX, ALL_CLEAR
 from keyscout.sources.tables import list_tables, table_location
 from tests.support import bag, day, feed, record, rows_of, write_inputs
@@ -69,19 +69,6 @@ def test_a_failed_run_keeps_the_previous_result_unless_it_was_reset(spark, estat
     assert table_location(spark, f"{output}/lookups") is None
 
 
-@pytest.fixture
-def command(spark, monkeypatch, capsys):
-    """Runs the command line in the test session and gives what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-
-    def run(*arguments):
-        cli.main([str(argument) for argument in arguments])
-        return capsys.readouterr().out.strip()
-
-    yield run
-    logging.getLogger("keyscout").setLevel(logging.NOTSET)
-
-
 def test_discover_command(spark, command, estate, tmp_path):
     options = ["--run-time", "2025-01-03", "--allow", "shop", "--notify", "report"]
     location = command("discover", "--input", estate, "--output", tmp_path, *options)

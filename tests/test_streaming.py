@@ -133,3 +133,13 @@ def test_a_replay_delivers_every_row_once_in_several_batches_over_two_starts(spa
     replay(spark, str(tmp_path / "table"), "id BIGINT", job)
     assert [len(batches) for batches in starts] == [1, 2]
     assert sorted(row.id for batches in starts for batch in batches for row in batch) == list(range(100))
+
+
+def test_stream_command(spark, command, tmp_path):
+    inbox, links, output = tmp_path / "in", tmp_path / "links.parquet", tmp_path / "out"
+    write_rows(inbox / "0.parquet", [record(1, "Ticket", {"TagId": "a"})], RECORDS)
+    write_rows(links, [entry("Ticket", "TagId", "Tag", "Id")], RELATIONSHIPS)
+    with pytest.raises(SystemExit, match="needs --relationships"):
+        command("stream", "unresolved-codes", "--inbox", inbox, "--output", output)
+    command("stream", "unresolved-codes", "--inbox", inbox, "--output", output, "--relationships", links)
+    assert rows_of(scan_table(spark, f"{output}/{records.ALERTS_TABLE}", ["code"])) == [("a",)]

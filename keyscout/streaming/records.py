@@ -6,9 +6,12 @@ that id or value. Only the far smaller result tables are rewritten after a batch
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from keyscout.functions.times import MICROS_PER_DAY, micros_between, utc_date
 from keyscout.operators.curation import distinct_links
@@ -16,12 +19,12 @@ from keyscout.operators.decoding import column_roles
 from keyscout.operators.joins import lookup_join, sieve
 from keyscout.operators.records import cells, key_cells
 from keyscout.schemas import COLUMN_KEY, COLUMNS, CURATED_KEY, RECORDS, TABLE_KEY, TARGETS
-from keyscout.sources.scratch import materialize
+from keyscout.sources.scratch import materialize, measure
 from keyscout.sources.tables import ensure_table, replace_table, scan_table
 from keyscout.streaming.sinks import append_to_journal, for_each_batch, read_journal, replace_rows
 
 COUNTS_TABLE = "key_profile"
-COUNTS = f"{COLUMNS}, distinct_values BIGINT, last_new_value_at TIMESTAMP, last_new_value STRING, batch_id BIGINT"
+COUNTS = f"{COLUMNS}, distinct_values BIGINT, last_new_value_at TIMESTAMP, newest_value_hash BIGINT, batch_id BIGINT"
 ACTIVITY_TABLE = "table_activity"
 ACTIVITY = f"{TARGETS}, created_on DATE, records BIGINT, late_records BIGINT, last_extracted_at TIMESTAMP"
 ALERTS_TABLE = "unresolved_codes"
@@ -108,57 +111,61 @@ def watch_unresolved_codes(records: DataFrame, relationships: DataFrame, output_
 def count_key_values(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Maintain `key_profile`: each key-like column's exact distinct count, and when its newest value first appeared."""
     ensure_table(records.sparkSession, f"{output_dir}/{COUNTS_TABLE}", COUNTS)
-    # The current time is fixed per batch and kept for replays, so a value that has seen only one such time is new.
+    # The current time is fixed per batch and kept for replays, so it tells the state which batch a cell came in.
+    times = F.unix_micros("extracted_at").alias("micros"), F.current_timestamp().alias("batch_time")
     sightings = (
-        key_cells(records, "extracted_at", F.current_timestamp().alias("batch_time"))
+        key_cells(records, *times)
         .groupBy(*COLUMN_KEY, "cell_value")
-        .agg(F.min("extracted_at").alias("first_seen"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(
+            F.expr("min(micros) AS first_seen"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.expr("min_by(batch_time, micros) AS first_seen_in"),
+        )
+        .where(F.col("first_seen_in") == F.current_timestamp())
+        .drop("first_seen_in")
     )
-    return for_each_batch(sightings, output_dir, lambda batch, batch_id: merge_sightings(batch, batch_id, output_dir))
+    return for_each_batch(sightings, output_dir, partial(_merge_sightings, output_dir))
 
 
-def merge_sightings(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    """Fold a batch's values, each with its earliest time so far, into the stored counts.
+def _merge_sightings(output_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Fold the values that are new in a batch, or that it shows to be older than was thought, into the counts.
 
-    A late record can show that a column's newest value is older than was thought. Only for such columns is the
-    journal of earlier sightings searched for the value that is now the newest.
+    Each column remembers its newest value by hash. A false match would only cause a needless search.
     """
     spark, table, journal = batch.sparkSession, f"{output_dir}/{COUNTS_TABLE}", f"{output_dir}/sightings"
-    sightings = append_to_journal(batch, journal)
-    newest = F.expr("max(IF(cell_value IS NULL, NULL, struct(first_seen, cell_value))) AS newest")
-
-    seen_again = sightings.selectExpr(*COLUMN_KEY, "cell_value AS last_new_value", "first_seen")
-    stored = materialize(
-        scan_table(spark, table, schema=COUNTS)
-        .join(seen_again, [*COLUMN_KEY, "last_new_value"], "left")
-        .withColumn("is_stale", F.expr("(first_seen < last_new_value_at) IS TRUE"))
+    sightings = append_to_journal(batch, journal, split_by="is_new")
+    value_hash = "xxhash64(cell_value) AS newest_value_hash"
+    backdated = sightings.where("NOT is_new AND cell_value IS NOT NULL").selectExpr(
+        *COLUMN_KEY, value_hash, "first_seen AS backdated_to"
     )
-    before = stored.selectExpr(
-        *COLUMN_KEY,
-        "distinct_values AS counted",
-        "batch_id",
-        "IF(is_stale, NULL, struct(last_new_value_at AS first_seen, last_new_value AS cell_value)) AS newest",
-    )
-    arrived = sightings.groupBy(*COLUMN_KEY).agg(F.expr("count_if(is_new AND cell_value IS NOT NULL) AS added"), newest)
-    searched = (
-        sieve(read_journal(spark, journal, sightings.schema), stored.where("is_stale"), COLUMN_KEY)
-        .groupBy(*COLUMN_KEY, "cell_value")
-        .agg(F.min("first_seen").alias("first_seen"))
-        .groupBy(*COLUMN_KEY)
-        .agg(newest)
+    stored = scan_table(spark, table, schema=COUNTS).join(backdated, [*COLUMN_KEY, "newest_value_hash"], "left")
+    before = stored.withColumn("first_seen", F.expr("IF(backdated_to IS NULL, unix_micros(last_new_value_at), NULL)"))
+    news = sightings.unionByName(_runners_up(stored, journal, sightings.schema), allowMissingColumns=True).selectExpr(
+        *COLUMN_KEY, "is_new", value_hash, "IF(cell_value IS NULL, NULL, first_seen) AS first_seen"
     )
+    # A row that already carries this batch's id has counted its values in an earlier attempt.
+    added = f"IF(max(batch_id) >= {batch_id}, 0, count_if(is_new AND first_seen IS NOT NULL))"
     merged = (
-        before.unionByName(arrived, allowMissingColumns=True)
-        .unionByName(searched, allowMissingColumns=True)
+        before.unionByName(news, allowMissingColumns=True)
         .groupBy(*COLUMN_KEY)
         .agg(
-            F.expr(
-                f"coalesce(max(counted), 0) + IF(max(batch_id) >= {batch_id}, 0, coalesce(max(added), 0)) "
-                "AS distinct_values"
-            ),
-            F.expr("max(newest).first_seen AS last_new_value_at"),
-            F.expr("max(newest).cell_value AS last_new_value"),
+            F.expr(f"coalesce(max(distinct_values), 0) + {added} AS distinct_values"),
+            F.expr("timestamp_micros(max(first_seen)) AS last_new_value_at"),
+            F.expr("max_by(newest_value_hash, first_seen) AS newest_value_hash"),
             F.expr(f"{batch_id}L AS batch_id"),
         )
     )
     replace_table(merged, table)
+
+
+def _runners_up(stored: DataFrame, journal: str, schema: StructType) -> DataFrame:
+    """The earlier values that may now be the newest of a column whose newest value was backdated.
+
+    None of them is older than that value's new time, so files of older first sightings are skipped by their
+    statistics, and the search reaches back only as far as records are late.
+    """
+    stale = stored.where("backdated_to IS NOT NULL")
+    since = measure(stale, since="min(backdated_to)").since
+    recent = "false" if since is None else f"first_seen >= {since}L OR NOT is_new"
+    sightings = sieve(read_journal(stored.sparkSession, journal, schema).where(recent), stale, COLUMN_KEY)
+    return sightings.groupBy(*COLUMN_KEY, "cell_value").agg(F.min("first_seen").alias("first_seen"))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -32,11 +33,15 @@ def replace_rows(table: str, touched: DataFrame, rows: DataFrame, on: Sequence[s
     return replace_table(rows.unionByName(skew_join(stored, touched, on, "left_anti")), table)
 
 
-def append_to_journal(rows: DataFrame, journal: str) -> DataFrame:
-    """Add a batch's rows to an append-only folder and read just them back. Readers must tolerate repeated rows."""
+def append_to_journal(rows: DataFrame, journal: str, split_by: str | None = None) -> DataFrame:
+    """Add a batch's rows to an append-only folder and read just them back. Readers must tolerate repeated rows.
+
+    Each value of the column `split_by` gets files of its own, which filters on that column can then skip.
+    """
     part = f"{journal}/{uuid.uuid4().hex}"
-    rows.write.parquet(part)
-    return rows.sparkSession.read.schema(rows.schema).parquet(part)
+    writer = rows.withColumn("split", F.col(split_by)).write.partitionBy("split") if split_by else rows.write
+    writer.parquet(part)
+    return read_journal(rows.sparkSession, part, rows.schema)
 
 
 def read_journal(spark: SparkSession, journal: str, schema: StructType) -> DataFrame:

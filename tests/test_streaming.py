@@ -1,5 +1,6 @@
 """Streaming jobs fed batch by batch, with late rows, restarts and a batch that runs twice."""
 
+import random
 from functools import partial
 
 import pytest
@@ -83,6 +84,20 @@ def test_a_late_record_can_make_another_value_the_newest(spark, tmp_path):
     assert counts() == [("Id", 3, day(5)), ("NullId", 0, None)]
 
 
+def test_key_counts_are_right_after_every_batch_in_any_arrival_order(spark, tmp_path):
+    feed, dice, first_seen = Feed(spark, tmp_path, RECORDS, records.count_key_values), random.Random(4), {}
+    for batch in range(5):
+        cells = [(f"C{dice.randrange(25)}Id", dice.choice("abcdef"), dice.randrange(12)) for _ in range(90)]
+        feed.deliver(*(record(100 * batch + n, "T", {name: value}, at) for n, (name, value, at) in enumerate(cells)))
+        if batch == 2:
+            feed.repeat_last_batch()
+        for name, value, at in cells:
+            values = first_seen.setdefault(name, {})
+            values[value] = min(at, values.get(value, at))
+        expected = sorted((name, len(values), day(max(values.values()))) for name, values in first_seen.items())
+        assert feed.table(records.COUNTS_TABLE, "column_name", "distinct_values", "last_new_value_at") == expected
+
+
 def test_records_land_once_however_late_their_copy_comes(spark, tmp_path):
     feed = Feed(spark, tmp_path, RECORDS, records.land_records)
     sound, empty, later = record(1, "T", {"Id": "1"}), record(2, "T", []), record(3, "T", None, at=80)

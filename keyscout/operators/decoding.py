@@ -86,29 +86,22 @@ def decode_values(records: DataFrame, relationships: DataFrame) -> DataFrame:
         .select(*LINK_KEY, payload_columns(PAYLOAD).alias("payload"))
         .where("size(payload) > 0")
     )
-    asked = links.select(*renamed(CURATED_TABLE, TABLE_KEY), "pk_name_id", F.explode("payload").alias("payload_column"))
-    version = F.struct("extracted_at", "record_id", cell_of(F.col("payload_column")).alias("value"))
+    keys = links.select(*renamed(CURATED_TABLE, TABLE_KEY), "pk_name_id").distinct()
     entries = (
-        lookup_join(records, asked.distinct(), TABLE_KEY)
-        .withColumn("code", cell_of(F.col("pk_name_id")))
-        .groupBy(*renamed(TABLE_KEY, CURATED_TABLE), "pk_name_id", "payload_column", "code")
-        .agg(F.max(version).alias("newest"))
+        lookup_join(records, keys, TABLE_KEY)
+        .groupBy(*renamed(TABLE_KEY, CURATED_TABLE), "pk_name_id", cell_of(F.col("pk_name_id")).alias("code"))
+        .agg(F.max_by(F.struct("record_id", "cells"), F.struct("extracted_at", "record_id")).alias("newest"))
+        .selectExpr(*CURATED_KEY, "code", "newest.record_id AS lookup_record_id", "newest.cells")
     )
-
-    by_table = links.withColumnsRenamed(dict(zip(REFERRING_KEY, TABLE_KEY)))
     codes = (
-        lookup_join(records, by_table, TABLE_KEY)
+        lookup_join(records, links.withColumnsRenamed(dict(zip(REFERRING_KEY, TABLE_KEY))), TABLE_KEY)
         .select("record_id", "column_fk", *CURATED_KEY, "payload", cell_of(F.col("column_fk")).alias("code"))
         .where("code IS NOT NULL")
         .distinct()
-        .withColumn("payload_column", F.explode("payload"))
     )
-    return skew_join(codes, entries, [*CURATED_KEY, "payload_column", "code"], "left").select(
-        "record_id",
-        "column_fk",
-        *CURATED_KEY,
-        "payload_column",
-        "code",
-        F.col("newest.record_id").alias("lookup_record_id"),
-        F.col("newest.value").alias("lookup_value"),
+    return (
+        skew_join(codes, entries, [*CURATED_KEY, "code"], "left")
+        .withColumn("payload_column", F.explode("payload"))
+        .withColumn("lookup_value", cell_of(F.col("payload_column")))
+        .select("record_id", "column_fk", *CURATED_KEY, "payload_column", "code", "lookup_record_id", "lookup_value")
     )

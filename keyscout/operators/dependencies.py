@@ -41,13 +41,14 @@ def _column_facts(rows: DataFrame, columns: Sequence[str]) -> dict[int, Row]:
         F.expr("count_if(NOT is_null) AS `values`"),
         F.expr("max(IF(is_null, 0, repeats)) AS most_repeats"),
     )
-    witness = F.when(F.expr("repeats > 1 AND NOT is_null"), F.struct(F.xxhash64("slot", "number", "text"), "repeats"))
+    repeated = counts.where("repeats > 1")
+    witness = F.when(~F.col("is_null"), F.struct(F.xxhash64("slot", "number", "text"), "repeats"))
     witnesses = (
-        top_per_group(counts, ["slot"], ["is_null", F.desc("repeats"), "number", "text"], WITNESS_VALUES)
+        top_per_group(repeated, ["slot"], ["is_null", F.desc("repeats"), "number", "text"], WITNESS_VALUES)
         .groupBy("slot")
         .agg(F.collect_list(witness).alias("witnesses"))
     )
-    return {facts.slot: facts for facts in totals.join(witnesses, "slot").collect()}
+    return {facts.slot: facts for facts in totals.join(witnesses, "slot", "left").collect()}
 
 
 def _witness_rows(table: DataFrame, witnesses: dict[int, list[Row]]) -> DataFrame:

@@ -11,7 +11,7 @@ from keyscout.functions.names import folded, is_key_like, normalized_name, renam
 from keyscout.functions.scoring import name_score
 from keyscout.operators.catalog import select_key_columns
 from keyscout.operators.curation import distinct_links, listed_payload_columns
-from keyscout.operators.joins import pair_join, skew_join
+from keyscout.operators.joins import pair_join, sieve, skew_join
 from keyscout.operators.matching import BARE_KEY_LENGTH
 from keyscout.operators.overlap import (
     KEY_NAMES,
@@ -98,7 +98,8 @@ def _name_candidates(referring: DataFrame, keys: DataFrame) -> DataFrame:
     )
     key_names = F.explode(F.array_distinct(F.array(name, normalized_name(F.col("table_name"), F.lit("id")))))
     named = keys.select("database_name", *renamed(COLUMN_KEY[1:], KEY_NAMES), key_names.alias("name"))
-    pairs = pair_join(endings, named, ["database_name", "name"]).select(*COLUMN_KEY, *KEY_NAMES)
+    on = ["database_name", "name"]
+    pairs = pair_join(materialize(sieve(endings, named, on)), named, on).select(*COLUMN_KEY, *KEY_NAMES)
     return materialize(pairs.where(F.struct(*COLUMN_KEY[1:]) != F.struct(*KEY_NAMES)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.functions.names import exact_name
-from keyscout.operators.joins import pair_join, skew_join
+from keyscout.operators.joins import pair_join, sieve, skew_join
 from keyscout.schemas import COLUMN_KEY, NAME_KEY, SCHEMA_KEY
 
 MATCH_KEY = ["_database", "_schema", "_name"]
@@ -79,8 +79,9 @@ def match_role_prefixed_keys(profile: DataFrame) -> DataFrame:
         .withColumn("cut", F.expr(f"explode(sequence(0, greatest(length(column_name) - {BARE_KEY_LENGTH + 1}, 0)))"))
         .withColumn("ending", F.expr("substring(column_name, cut + 1)"))
     )
+    on = [*SCHEMA_KEY, "ending"]
     best = (
-        skew_join(endings, keys, [*SCHEMA_KEY, "ending"], "left")
+        skew_join(sieve(endings, keys, on, unless=F.col("cut") == 0), keys, on, "left")
         .where("cut = 0 OR owner IS NOT NULL")
         .groupBy(*COLUMN_KEY)
         .agg(F.min(F.when(F.isnotnull("owner"), F.struct("cut", "ending", "owner"))).alias("best"))

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from keyscout.config import KEY_SUFFIXES
 from keyscout.functions.names import key_like_names
@@ -50,7 +51,7 @@ def value_at(rows: DataFrame, columns: Sequence[str], position: str, prefix: str
     ]
 
 
-def _text_at(fields: Sequence, position: str) -> Column:
+def _text_at(fields: Sequence[StructField], position: str) -> Column:
     texts = [f"WHEN {index} THEN {text_sql(field)}" for index, field in enumerate(fields) if not number_sql(field)]
     return F.expr(f"CASE {position} {' '.join(texts)} END" if texts else "CAST(NULL AS STRING)")
 
@@ -71,11 +72,10 @@ def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
     """One plan that counts all requested columns."""
     slots, stacks = [], []
     for table, columns, error in requests:
-        if error is None:
-            stacks.append(stack_values(table.rows, columns, len(slots)))
-        else:
-            stacks.append(stack_values(table.rows.selectExpr("0 AS blank"), ["blank"] * len(columns), len(slots)))
-        slots += [(len(slots) + index, *table.address, column, error) for index, column in enumerate(columns)]
+        first_slot = len(slots)
+        rows = table.rows if error is None else table.rows.select(*(F.lit(0).alias(column) for column in columns))
+        stacks.append(stack_values(rows, columns, first_slot))
+        slots += [(slot, *table.address, column, error) for slot, column in enumerate(columns, first_slot)]
     counts = (
         union_all(stacks)
         .groupBy("slot", *block_key())

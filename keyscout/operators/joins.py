@@ -27,8 +27,10 @@ SIEVE_SLOTS = 2**21
 MAX_BROADCAST_BYTES = 64 * 2**20
 STREAM_SALTS = 64
 
-# The pairs of a hot key are cut into tiles of about TILE_SIDE rows from each side.
+# The pairs of a hot key are cut into tiles of about TILE_SIDE rows from each side. A key with only a few right
+# rows gives hardly more pairs than it has left rows, and is left to adaptive execution.
 TILE_SIDE = 1_000
+FEW_PARTNERS = 4
 PAIRS_PER_TASK = 4_000_000
 MAX_TILE_TASKS = 100_000
 
@@ -87,7 +89,7 @@ def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     on = list(on)
     sides = left.selectExpr(*on, "1 AS _left", "0 AS _right").union(right.selectExpr(*on, "0", "1")).dropna()
     sizes = sides.groupBy(*on).agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-    hot = sizes.where(f"1D * _left * _right > {TILE_SIDE**2}")
+    hot = sizes.where(f"_right > {FEW_PARTNERS} AND 1D * _left * _right > {TILE_SIDE**2}")
     pairs = measure(hot, pairs="sum(1D * _left * _right)").pairs
     if not pairs:
         return skew_join(left, right, on, how)

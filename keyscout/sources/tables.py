@@ -110,7 +110,10 @@ def replace_table(rows: DataFrame, table: str) -> DataFrame:
 
 
 def append_table(rows: DataFrame, table: str) -> DataFrame:
-    """Add `rows` to a table with the same columns, creating it if absent, and read the whole table back."""
+    """Add `rows` to a table with the same columns, creating it if absent, and read the whole table back.
+
+    Unlike a replacement, an append is only as atomic as Spark's output committer.
+    """
     spark = rows.sparkSession
     location = table_location(spark, table)
     if location is None:

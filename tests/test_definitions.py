@@ -73,7 +73,7 @@ def fallback_outcomes(spark, tmp_path_factory):
     """An odd estate and the outcomes on it when every key counts as hot, no lookup is small and sieves leak."""
     estate = write_odd_estate(tmp_path_factory.mktemp("fallbacks"), seed=1)
     with pytest.MonkeyPatch.context() as patch:
-        for limit, value in {"TILE_SIDE": 2, "MAX_BROADCAST_BYTES": 0, "SIEVE_SLOTS": 64}.items():
+        for limit, value in {"TILE_SIDE": 2, "FEW_PARTNERS": 0, "MAX_BROADCAST_BYTES": 0, "SIEVE_SLOTS": 64}.items():
             patch.setattr(joins, limit, value)
         return estate, run_side_by_side(spark, {name: reports()[name] for name in WITH_FALLBACKS}, estate)
 

@@ -10,10 +10,10 @@ from importlib.resources import files
 PACKAGES = ("keyscout.plans", "keyscout.streaming")
 
 
-def sql_definition(name: str) -> str:
-    """The self-contained SQL text that defines `name`."""
-    for package in PACKAGES:
+def sql_definition(name: str, packages: tuple[str, ...] = PACKAGES) -> str:
+    """The self-contained SQL text that defines `name`, from the `sql` folder of one of the packages."""
+    for package in packages:
         source = files(package) / "sql" / f"{name}.sql"
         if source.is_file():
-            return re.sub(r"\$\{(\w+)\}", lambda included: sql_definition(included[1]), source.read_text("utf-8"))
+            return re.sub(r"\$\{(\w+)\}", lambda part: sql_definition(part[1], packages), source.read_text("utf-8"))
     raise KeyError(f"no SQL definition named {name!r}")

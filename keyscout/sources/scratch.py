@@ -7,9 +7,15 @@ import re
 import tempfile
 import uuid
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from keyscout.sources.files import Folder
+
+# The folder behind each result of `spill`. Nothing else is ever removed by `discard`.
+_spilled: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -47,7 +53,17 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _spilled[stored] = folder
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the files of `spill` results that nothing will read again. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _spilled.pop(frame, None):
+            parent, name = folder.rsplit("/", 1)
+            Folder(frame.sparkSession, parent).remove(name)
 
 
 def measure(rows: DataFrame, /, **aggregates: str) -> Row:

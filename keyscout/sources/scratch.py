@@ -6,6 +6,9 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 from weakref import WeakKeyDictionary
 
@@ -13,8 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from keyscout.sources.files import Folder
 
-# The folder behind each result of `spill`. Nothing else is ever removed by `discard`.
-_spilled: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The folder that `materialize` or `spill` made for each of its results. Nothing else is ever removed by `discard`.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +47,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several later steps read."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    return _registered(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def spill(rows: DataFrame) -> DataFrame:
@@ -53,17 +58,46 @@ def spill(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    _spilled[stored] = folder
-    return stored
+    return _registered(rows.sparkSession.read.schema(rows.schema).parquet(folder), folder)
 
 
 def discard(*frames: DataFrame) -> None:
-    """Delete the files of `spill` results that nothing will read again. Any other frame is left alone."""
+    """Delete the files of materialized or spilled results that nothing will read again. Other frames are left alone."""
     for frame in frames:
-        if folder := _spilled.pop(frame, None):
-            parent, name = folder.rsplit("/", 1)
-            Folder(frame.sparkSession, parent).remove(name)
+        if folder := _folders.pop(frame, None):
+            remove_folder(frame.sparkSession, folder)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the running job made itself in the shared folder."""
+    parent, name = folder.rsplit("/", 1)
+    Folder(spark, parent).remove(name)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard all that a block materializes or spills once it ends, except what it passes to the function given."""
+    made, outer = [], _scope.get()
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(stored)
+        if outer is not None:
+            outer.append(stored)
+        return stored
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        discard(*made)
+
+
+def _registered(stored: DataFrame, folder: str) -> DataFrame:
+    _folders[stored] = folder
+    if (made := _scope.get()) is not None:
+        made.append(stored)
+    return stored
 
 
 def measure(rows: DataFrame, /, **aggregates: str) -> Row:

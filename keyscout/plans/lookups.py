@@ -10,7 +10,7 @@ from keyscout.operators import audit, matching, review, scoring
 from keyscout.operators.matching import MatchRule
 from keyscout.operators.merging import add_missing_columns
 from keyscout.schemas import CLASSES, COLUMN_KEY, PK_KEY
-from keyscout.sources.inputs import read_input
+from keyscout.sources.inputs import literal_rows, read_input
 from keyscout.sources.scratch import materialize, output_folder
 from keyscout.sources.tables import replace_table
 
@@ -107,9 +107,10 @@ def missing_mappings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_mapping_alert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Log and return the one line that monitoring watches for unmapped candidates."""
+    """Store the unmapped candidates as `unmapped_candidates`, and log and return the line that monitoring watches."""
     gaps = audit.loose_gaps(*_audit_inputs(spark, data_dir))
-    return audit.alert_message(audit.log_alert(gaps, f"{output_folder(spark, output_dir)}/unmapped_candidates"))
+    alert = audit.log_alert(gaps, f"{output_folder(spark, output_dir)}/unmapped_candidates")
+    return literal_rows(spark, [alert] if alert.entries else [], audit.ALERT)
 
 
 def missing_mapping_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from keyscout import Selection
 from keyscout.operators import catalog, registry
+from keyscout.operators.profiling import log_failed_counts
 from keyscout.plans import inventory
-from keyscout.schemas import COLUMNS, TARGETS
-from tests.support import bag, feed, record, rows_of, write_inputs
+from keyscout.schemas import COLUMNS, PROFILE, TARGETS
+from tests.support import bag, feed, profile_row, record, rows_of, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,13 @@ def test_the_profile_keeps_zero_and_failed_counts_apart(spark, estate, caplog):
         "IdleId": (0, None, 0),
         "BareId": (0, None, None),
     }
-    assert "failed for 2 columns" in caplog.text and "shop.sales.Ticket.LostId" in caplog.text
+    assert len(caplog.messages) == 2 and "The distinct count of shop.sales.Ticket.LostId failed." in caplog.messages
+
+
+def test_every_failed_count_is_named(frame, caplog):
+    rows = [profile_row("T", f"C{number}Id", distinct=None) for number in range(100)]
+    log_failed_counts(frame([*rows, profile_row("T", "SoundId")], PROFILE))
+    assert caplog.messages == [f"The distinct count of shop.sales.T.C{number}Id failed." for number in range(100)]
 
 
 def test_padded_names_are_one_target_but_other_cases_are_not(spark, estate):

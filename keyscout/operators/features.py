@@ -39,12 +39,12 @@ PAIR_FEATURES = [
     "lookup_name",
     "containment",
     "key_coverage",
+    "log_values",
+    "log_shared",
 ]
 
-# A key becomes a candidate by value alone if it holds this share of a column's values. A handful of values lie in
-# almost any key and are no evidence, so columns with fewer find their candidates by name only.
+# By default, a key becomes a candidate by value alone if it holds this share of a column's values.
 CANDIDATE_SHARE = Fraction(4, 5)
-TELLING_VALUES = 10
 
 
 def _last_word(name: str) -> Column:
@@ -103,7 +103,7 @@ def _name_candidates(referring: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(pairs.where(F.struct(*COLUMN_KEY[1:]) != F.struct(*KEY_NAMES)))
 
 
-def _with_link_labels(pairs: DataFrame, relationships: DataFrame) -> DataFrame:
+def with_link_labels(pairs: DataFrame, relationships: DataFrame) -> DataFrame:
     """Label each pair by whether it is a curated link, in any case; null if its column has no link to another."""
     column_names, key_names = folded(COLUMN_KEY), folded(KEY_NAMES)
     links = (
@@ -121,22 +121,33 @@ def _with_link_labels(pairs: DataFrame, relationships: DataFrame) -> DataFrame:
     return labelled.select(*pairs.columns, F.coalesce("is_link", "other_link").alias("label"))
 
 
+def referring_and_key_columns(columns: DataFrame, primary_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The catalog's key-like columns that may refer to a key, and the one-column primary keys that they may mean."""
+    keys = materialize(sole_primary_keys(primary_keys).join(columns, COLUMN_KEY))
+    return select_key_columns(columns).join(keys, COLUMN_KEY, "left_anti"), keys
+
+
 def pair_examples(
-    columns: DataFrame, primary_keys: DataFrame, records: DataFrame, relationships: DataFrame
+    referring: DataFrame,
+    keys: DataFrame,
+    records: DataFrame,
+    relationships: DataFrame,
+    candidate_share: Fraction = CANDIDATE_SHARE,
 ) -> DataFrame:
-    """Plausible (column, key) pairs, found by name or by value, with `PAIR_FEATURES` and link labels."""
-    keys = materialize(sole_primary_keys(primary_keys).join(columns, COLUMN_KEY))
-    referring = select_key_columns(columns).join(keys, COLUMN_KEY, "left_anti")
+    """Plausible (column, key) pairs, found by name or by value, with `PAIR_FEATURES` and link labels.
+
+    A handful of values lie in almost any key. The model learns what they are worth from the numbers of values.
+    """
     (blocks, key_blocks), by_name = concurrently(
-        columns.sparkSession, lambda: referring_and_key_blocks(records, keys), lambda: _name_candidates(referring, keys)
+        keys.sparkSession, lambda: referring_and_key_blocks(records, keys), lambda: _name_candidates(referring, keys)
     )
     blocks = skew_join(blocks, referring, COLUMN_KEY, "left_semi")
-    by_value = containment_candidates(blocks.where(F.col("values") >= TELLING_VALUES), key_blocks, CANDIDATE_SHARE)
+    by_value = containment_candidates(blocks, key_blocks, candidate_share)
     pairs = materialize(by_name.unionByName(by_value).distinct())
 
     key_types = keys.select("database_name", *renamed([*COLUMN_KEY[1:], "data_type"], [*KEY_NAMES, "key_type"]))
     described = pairs.join(shared_values(pairs, blocks, key_blocks), pairs.columns, "left")
-    described = skew_join(skew_join(described, columns, COLUMN_KEY), key_types, ["database_name", *KEY_NAMES])
+    described = skew_join(skew_join(described, referring, COLUMN_KEY), key_types, ["database_name", *KEY_NAMES])
     named = described.withColumns(
         {
             "name": normalized_name(F.col("table_name"), F.col("column_name")),
@@ -158,5 +169,7 @@ def pair_examples(
         "lookup_name",
         "round(coalesce(shared_values / fk_values, 0), 1) AS containment",
         "round(coalesce(shared_values / pk_values, 0), 1) AS key_coverage",
+        "round(log10(1 + coalesce(fk_values, 0)), 1) AS log_values",
+        "round(log10(1 + coalesce(shared_values, 0)), 1) AS log_shared",
     )
-    return _with_link_labels(examples, relationships)
+    return with_link_labels(examples, relationships)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,24 +75,29 @@ def suggest_payload_columns(spark: SparkSession, data_dir: str, output_dir: str
     return scored.select(*COLUMN_KEY, F.col("label").alias("chosen"), "probability")
 
 
-def learned_reference_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def learned_reference_matching(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidate_share: Fraction = features.CANDIDATE_SHARE,
+) -> DataFrame:
     """The key that each column most likely refers to, judged by name, type and values together.
 
-    Columns for which neither name nor values suggest a key have no row. `agrees_with_curators` is null unless the
-    column has a curated link. Stores the models as `matching_models`.
+    A key of the column's database is considered if their names agree, or if it holds `candidate_share` of the
+    column's values, however few. A column without any such key has a row with a null key and probability 0.
+    `agrees_with_curators` is null unless the column has a curated link. Stores the models as `matching_models`.
     """
-    examples = features.pair_examples(
-        read_input(spark, data_dir, "catalog_columns"),
-        declared_primary_keys(spark, data_dir),
-        read_input(spark, data_dir, "source_records"),
-        read_input(spark, data_dir, "relationships"),
+    columns, records, relationships = (
+        read_input(spark, data_dir, name) for name in ("catalog_columns", "source_records", "relationships")
     )
+    referring, keys = features.referring_and_key_columns(columns, declared_primary_keys(spark, data_dir))
+    examples = features.pair_examples(referring, keys, records, relationships, candidate_share)
     models = f"{output_folder(spark, output_dir)}/matching_models"
     scored = _cross_validated(examples, features.PAIR_FEATURES, "database_name", models)
-    best = top_per_group(scored, COLUMN_KEY, [F.desc("probability"), *KEY_NAMES], 1).select(
-        *COLUMN_KEY, *KEY_NAMES, "probability", F.col("label").alias("agrees_with_curators")
-    )
-    best = materialize(best)
+    best = top_per_group(scored, COLUMN_KEY, [F.desc("probability"), *KEY_NAMES], 1)
+    best = referring.join(best, COLUMN_KEY, "left").select(*COLUMN_KEY, *KEY_NAMES, "probability")
+    best = features.with_link_labels(best.fillna(0.0, ["probability"]), relationships)
+    best = materialize(best.withColumnRenamed("label", "agrees_with_curators"))
     quality = measure(best, agreeing="count_if(agrees_with_curators)", curated="count(agrees_with_curators)")
     log.info("Held-out suggestions agree with the curators for %d of %d columns.", *quality)
     return best

@@ -13,7 +13,7 @@ from keyscout.operators.features import SCORE_PARTS
 from keyscout.plans import models
 from keyscout.schemas import COLUMN_KEY, PK_KEY
 from keyscout.sources.tables import scan_table, table_location
-from tests.support import rows_of, run_sql
+from tests.support import entry, record, rows_of, run_sql, write_inputs
 
 EXAMPLES = "database STRING, x DOUBLE, label BOOLEAN"
 
@@ -91,3 +91,20 @@ def test_suggested_references_agree_with_held_out_links_more_often_than_equal_na
     curated = result.dropna(subset="agrees_with_curators").astype({"agrees_with_curators": bool})
     by_equal_name = curated.agrees_with_curators & (curated.column_name == curated.column_name_pk)
     assert curated.agrees_with_curators.mean() > max(0.85, by_equal_name.mean())
+
+
+def test_three_values_suggest_a_key_and_a_column_without_candidates_keeps_its_row(spark, tmp_path):
+    names = [("Colour", "Code"), ("Ticket", "ShadeId"), ("Ticket", "StrayId")]
+    tickets = [record(number, "Ticket", {"ShadeId": code, "StrayId": "x"}) for number, code in enumerate("rgb")]
+    estate = write_inputs(
+        tmp_path,
+        catalog_columns=[("shop", "sales", *name, 1, "varchar", True) for name in names],
+        key_constraints=[("shop", "sales", "Colour", "Code", "pk", "PK", 1)],
+        source_records=tickets + [record(number, "Colour", {"Code": code}) for number, code in enumerate("rgby", 10)],
+        relationships=[entry("Ticket", "StrayId", "Colour", "Code")],
+    )
+    suggested = models.learned_reference_matching(spark, estate)
+    assert sorted(rows_of(suggested.select("column_name", "table_name_pk", "agrees_with_curators"))) == [
+        ("ShadeId", "Colour", None),
+        ("StrayId", None, False),
+    ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -19,18 +20,24 @@ def json_scalars(text: Column, members: Sequence[str]) -> Column:
     complete JSON object. The result is a one-row generator, which keeps later filters from repeating the parse.
     """
     fields = ", ".join(f"{quoted(member)}: STRING" for member in members)
-    # Spark ignores whatever follows the first JSON value. Inside a list, trailing text is a syntax error.
-    enclosed = F.concat(F.lit('{"items": ['), text, F.lit(", null]}"))
+    # Spark ignores whatever follows the first JSON value. Inside a list, trailing text is a syntax error. The text
+    # stands between two seals made of its own hash, which it cannot forge to end that list or to start another.
+    seal = F.sha2(text, 256)
+    sealed = '{"items": [{%1$s: "%2$s"}, %3$s, {%1$s: "%2$s"}]}'
+    enclosed = F.format_string(sealed, F.lit(json.dumps(members[0])), seal, text)
     parsed = F.from_json(enclosed, f"items ARRAY<STRUCT<{fields}>>, broken STRING", STRICT_JSON)
 
-    def unpack(document: Column) -> Column:
+    def unseal(document: Column) -> Column:
         items = document["items"]
-        first, second = F.get(items, 0), F.get(items, 1)
-        is_object = first.isNotNull() & second.isNull() & (F.size(items) == 2) & document["broken"].isNull()
-        values = [F.when(is_object, _scalar(first[member], text, member)).alias(member) for member in members]
-        return F.struct(is_object.alias("is_object"), *values)
+        opening, closing = (F.get(items, place)[members[0]] for place in (0, 2))
+        is_sealed = (F.size(items) == 3) & (opening == closing) & (opening == seal)
+        return F.when(is_sealed & document["broken"].isNull(), F.get(items, 1))
 
-    return F.inline(F.transform(F.array(parsed), unpack))
+    def unpack(content: Column) -> Column:
+        values = (_scalar(content[member], text, member).alias(member) for member in members)
+        return F.struct(content.isNotNull().alias("is_object"), *values)
+
+    return F.inline(F.transform(F.transform(F.array(parsed), unseal), unpack))
 
 
 def _scalar(value: Column, text: Column, member: str) -> Column:

@@ -46,6 +46,7 @@ def test_json_members_are_scalars_of_one_complete_object(frame):
     damaged += [
         '{"a": "x", "b": NaN}', '{"a": "x\ty"}', '{"a": "x", "b": "\\q"}', '[{"a": "x"}]', "1", "null", "", None
     ]
+    damaged += ['{"a": "x"}' + tail for tail in (", null]}", ', null], "x": [1', ', {}]}', '], "items": [{}, {"a": 1}')]
     expected |= dict.fromkeys(damaged, (False, None))
     parsed = frame(zip(expected), "text STRING").select("text", json_scalars(F.col("text"), ["a"]))
     assert {text: tuple(rest) for text, *rest in rows_of(parsed)} == expected

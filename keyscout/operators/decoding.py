@@ -12,8 +12,8 @@ from keyscout.functions.names import quoted, renamed
 from keyscout.functions.parsing import payload_columns
 from keyscout.operators.curation import current_relationships, distinct_links
 from keyscout.operators.joins import lookup_join, sieve, skew_join
-from keyscout.operators.records import cell_of, cells, unique_records, value_counts
-from keyscout.schemas import COLUMN_KEY, CURATED_KEY, CURATED_TABLE, LINK_KEY, PAYLOAD, REFERRING_KEY, TABLE_KEY
+from keyscout.operators.records import cell_of, cells, cut_records, unique_records, value_counts
+from keyscout.schemas import COLUMN_KEY, CURATED_KEY, LINK_KEY, PAYLOAD, REFERRING_KEY, TABLE_KEY
 from keyscout.sources.scratch import materialize
 
 
@@ -63,7 +63,7 @@ def code_usage(records: DataFrame, relationships: DataFrame) -> DataFrame:
     """How often each code of a curated lookup is used, including unused codes and codes that don't exist."""
     links = distinct_links(relationships).where(F.struct(*REFERRING_KEY) != F.struct(*CURATED_KEY))
     roles = materialize(column_roles(links))
-    linked_cells = sieve(cells(unique_records(sieve(records, roles, TABLE_KEY), "cells")), roles, COLUMN_KEY)
+    linked_cells = cells(unique_records(cut_records(records, roles), "cells"))
     counts = value_counts(linked_cells.where("cell_value IS NOT NULL"))
     return (
         skew_join(counts, roles, COLUMN_KEY)
@@ -79,6 +79,28 @@ def code_usage(records: DataFrame, relationships: DataFrame) -> DataFrame:
     )
 
 
+def current_records(records: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each of some distinct key columns and each `code` in it, the `record_id` and `cells` of its newest record."""
+    return (
+        lookup_join(records.drop("created_at"), keys, TABLE_KEY)
+        .groupBy(*COLUMN_KEY, cell_of(F.col("column_name")).alias("code"))
+        .agg(F.max_by(F.struct("record_id", "cells"), F.struct("extracted_at", "record_id")).alias("newest"))
+        .where("code IS NOT NULL")
+        .select(*COLUMN_KEY, "code", "newest.*")
+    )
+
+
+def lookup_dictionary(records: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row per key column, code and other column of the code's newest record; a bare code gives one row of nulls."""
+    attributes = F.expr("array_except(cells.column_name, array(column_name, NULL))")
+    return (
+        current_records(sieve(records, keys, TABLE_KEY), keys)
+        .withColumn("attribute_name", F.explode_outer(attributes))
+        .withColumn("attribute_value", cell_of(F.col("attribute_name")))
+        .select(*COLUMN_KEY, "code", "attribute_name", "attribute_value", "record_id")
+    )
+
+
 def decode_values(records: DataFrame, relationships: DataFrame) -> DataFrame:
     """One row per referring record, current link and payload column, with the value from the newest lookup record."""
     links = materialize(
@@ -86,15 +108,15 @@ def decode_values(records: DataFrame, relationships: DataFrame) -> DataFrame:
         .select(*LINK_KEY, payload_columns(PAYLOAD).alias("payload"))
         .where("size(payload) > 0")
     )
-    keys = links.select(*renamed(CURATED_TABLE, TABLE_KEY), "pk_name_id").distinct()
-    entries = (
-        lookup_join(records, keys, TABLE_KEY)
-        .groupBy(*renamed(TABLE_KEY, CURATED_TABLE), "pk_name_id", cell_of(F.col("pk_name_id")).alias("code"))
-        .agg(F.max_by(F.struct("record_id", "cells"), F.struct("extracted_at", "record_id")).alias("newest"))
-        .selectExpr(*CURATED_KEY, "code", "newest.record_id AS lookup_record_id", "newest.cells")
+    keys = links.select(*renamed(CURATED_KEY, COLUMN_KEY), "payload")
+    needed = keys.withColumn("column_name", F.explode(F.array_append("payload", F.col("column_name"))))
+    entries = current_records(cut_records(records, needed), keys.drop("payload").distinct()).select(
+        *renamed(COLUMN_KEY, CURATED_KEY), "code", F.col("record_id").alias("lookup_record_id"), "cells"
     )
+    referring = links.withColumnsRenamed(dict(zip(REFERRING_KEY, TABLE_KEY)))
+    uses = cut_records(records, referring.withColumnRenamed("column_fk", "column_name"))
     codes = (
-        lookup_join(records, links.withColumnsRenamed(dict(zip(REFERRING_KEY, TABLE_KEY))), TABLE_KEY)
+        lookup_join(uses.select("record_id", *TABLE_KEY, "cells"), referring, TABLE_KEY)
         .select("record_id", "column_fk", *CURATED_KEY, "payload", cell_of(F.col("column_fk")).alias("code"))
         .where("code IS NOT NULL")
         .distinct()

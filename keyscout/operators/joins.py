@@ -2,7 +2,7 @@
 
 | Function | Use it when |
 | --- | --- |
-| `sieve` | big data should be thinned out before its first shuffle |
+| `sieve`, `sift` | big data should be thinned out, or split in two, before its first shuffle |
 | `skew_join` | the left side may have many rows per key, and the right side has few |
 | `lookup_join` | as above, and the left side is so big that avoiding its shuffle pays for a size check |
 | `pair_join` | both sides may have many rows per key, and the pairs are the wanted result |
@@ -12,20 +12,22 @@ Key columns must have the same names and types on both sides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.functions.names import folded
+from keyscout.functions.names import folded, quoted
 from keyscout.operators.rows import repeat_rows
 from keyscout.session import shuffle_partitions
-from keyscout.sources.inputs import literal_rows
 from keyscout.sources.scratch import materialize, measure
 
+# A sieve lets about one unwanted key in a hundred through at 10 million wanted keys, and one in six at 32 million.
 SIEVE_SLOTS = 2**21
+BITS_PER_KEY = 4
 MAX_BROADCAST_BYTES = 64 * 2**20
-STREAM_SALTS = 64
 
 # The pairs of a hot key are cut into tiles of about TILE_SIDE rows from each side. A key with only a few right
 # rows gives hardly more pairs than it has left rows, and is left to adaptive execution.
@@ -38,14 +40,37 @@ MAX_TILE_TASKS = 100_000
 def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[Column | str], unless: Column | None = None) -> DataFrame:
     """Drop rows whose key is certainly not in `wanted`, `unless` they meet a condition, without shuffling them.
 
-    Only hash slots are broadcast, at most `SIEVE_SLOTS` integers however large `wanted` is. An unwanted key that
-    shares a slot with a wanted one gets through, so the caller still has to match keys exactly later on.
+    What is broadcast is a blocked Bloom filter of at most `SIEVE_SLOTS` 64-bit words, however large `wanted` is.
+    A few unwanted keys get through, so the caller still has to match keys exactly later on.
     """
-    slot = F.pmod(F.hash(*on), F.lit(SIEVE_SLOTS))
-    slots = wanted.select(slot.alias("_slot")).distinct()
-    if unless is not None:
-        slot, slots = F.when(unless, -1).otherwise(slot), slots.union(literal_rows(rows.sparkSession, [(-1,)], "n INT"))
-    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    passes = is_marked(*on) if unless is None else is_marked(*on) | unless
+    return with_marks(rows, wanted, on, on).where(passes).drop("_marks")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, on: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `sieve` lets through, and all the others."""
+    marked = with_marks(rows, wanted, on, on)
+    return marked.where(is_marked(*on)).drop("_marks"), marked.where(~is_marked(*on)).drop("_marks")
+
+
+def with_marks(
+    rows: DataFrame, wanted: DataFrame, slot_by: Sequence[Column | str], mark: Sequence[Column | str]
+) -> DataFrame:
+    """Add `_marks`: the word of the row's slot, in which each wanted row of that slot has set the bits of `mark`."""
+    slot = F.pmod(F.hash(*slot_by), F.lit(SIEVE_SLOTS))
+    words = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(_bits(*mark)).alias("_marks"))
+    return rows.join(F.broadcast(words), slot == F.col("_slot"), "left").drop("_slot")
+
+
+def is_marked(*mark: Column | str) -> Column:
+    """Whether all bits of a value are set in a row's `_marks`."""
+    return F.isnotnull("_marks") & (_bits(*mark).bitwiseAND(F.bitwise_not("_marks")) == 0)
+
+
+def _bits(*mark: Column | str) -> Column:
+    # A shift uses only the lowest six bits of its distance.
+    places = (F.shiftright(F.hash(F.lit(1), *mark), 6 * number) for number in range(BITS_PER_KEY))
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,16 +92,26 @@ def join_ignoring_case(left: DataFrame, right: DataFrame, on: Sequence[str], how
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join big data to a lookup: by broadcast if the lookup is measured to be small, else by a skew-proof shuffle."""
+    """Join big data to a lookup: by broadcast if the lookup is measured to be small, else by a salted shuffle.
+
+    Only keys that are measured to hold more than one task's share of the rows are salted, the null key included.
+    There are fewer of them than tasks, and only their lookup rows are copied.
+    """
     lookup = materialize(lookup)
     if (measure(lookup, bytes="sum(octet_length(to_json(struct(*))))").bytes or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
-    if not rows.isStreaming:
-        return skew_join(rows, lookup, on, how)
-    # Stateful streams run without adaptive execution, so their keys are salted up front.
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(STREAM_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    key = F.xxhash64(*on)
+    sizes = materialize(rows.groupBy(key.alias("_key")).count())
+    share = (measure(sizes, rows="sum(`count`)").rows or 1) / shuffle_partitions(rows.sparkSession)
+    hot = F.broadcast(sizes.select("_key", F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1"))
+    content = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(salted(rows, F.pmod(content, salts)), copies, [*on, "_salt"], how).drop("_salt")
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from keyscout.config import KEY_SUFFIXES
 from keyscout.operators.joins import lookup_join, sieve, skew_join
 from keyscout.operators.profiling import count_exactly
-from keyscout.operators.records import cell_of, cells, key_like_cells, unique_records, value_counts
+from keyscout.operators.records import cell_of, cells, cut_records, key_like_cells, unique_records, value_counts
 from keyscout.operators.rows import top_per_group
 from keyscout.schemas import COLUMN_KEY, TABLE_KEY
 from keyscout.sources.scratch import materialize
 
 HAS_CELLS = "size(cells) > 0"
 
+# After a left join to the keys. An anti join would be pushed below the `distinct` and shuffle a row per record.
+NO_KEY = "column_name IS NULL"
+
 # A table's content is identified by this many pieces of its records' SHA-256 digests, 15 hex digits each.
 DIGEST_PIECES = 4
 
@@ -52,11 +55,11 @@ def primary_key_violations(records: DataFrame, primary_keys: DataFrame) -> DataF
     """Per landed table with a declared key, how many records leave the key null or repeat it."""
     # Source databases limit a key to a few dozen members, so these lists are short.
     keys = primary_keys.groupBy(*TABLE_KEY).agg(F.sort_array(F.collect_list("column_name")).alias("members"))
-    keyed = unique_records(lookup_join(records, keys, TABLE_KEY), F.transform("members", cell_of).alias("key"))
+    keyed = lookup_join(cut_records(records, primary_keys).select("record_id", *TABLE_KEY, "cells"), keys, TABLE_KEY)
     is_null = F.exists("key", F.isnull)
     return (
-        keyed.groupBy(*TABLE_KEY, "key")
-        .agg(F.count("*").alias("records"))
+        keyed.groupBy(*TABLE_KEY, F.transform("members", cell_of).alias("key"))
+        .agg(F.count_distinct("record_id").alias("records"))
         .groupBy(*TABLE_KEY)
         .agg(
             F.max(F.size("key")).alias("key_width"),
@@ -73,19 +76,20 @@ def infer_primary_keys(
     records: DataFrame, primary_keys: DataFrame, suffixes: Sequence[str] = KEY_SUFFIXES
 ) -> DataFrame:
     """For landed tables that declare no key, the key-like columns with a different value in every record."""
-    keyless = lookup_join(records.where(HAS_CELLS), primary_keys.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_anti")
+    keyless = materialize(records.select(*TABLE_KEY).distinct().join(primary_keys, TABLE_KEY, "left").where(NO_KEY))
     # The extra null name gives every record one row under no column, so that records are counted in the same pass.
     names = F.explode(F.array_union("cells.column_name", F.array(F.lit(None))))
     value = F.when(F.isnull("column_name"), F.col("record_id").cast("string")).otherwise(cell_of(F.col("column_name")))
     counts = materialize(
         count_exactly(
-            keyless.select("record_id", *TABLE_KEY, key_like_cells(suffixes))
+            sieve(records.where(HAS_CELLS), keyless, TABLE_KEY)
+            .select("record_id", *TABLE_KEY, key_like_cells(suffixes))
             .withColumn("column_name", names)
             .withColumn("cell_value", value)
         )
     ).withColumnRenamed("distinct_values", "records")
-    tables = counts.where("column_name IS NULL AND records >= 2").drop("column_name")
-    unique = skew_join(counts.where("column_name IS NOT NULL"), tables, [*TABLE_KEY, "records"])
+    tables = counts.where("column_name IS NULL AND records >= 2").join(keyless, TABLE_KEY, "left_semi")
+    unique = skew_join(counts.where("column_name IS NOT NULL"), tables, [*TABLE_KEY, "records"], "left_semi")
     return unique.select(*COLUMN_KEY, "records")
 
 

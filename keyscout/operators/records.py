@@ -10,16 +10,46 @@ from pyspark.sql import functions as F
 from keyscout.config import KEY_SUFFIXES
 from keyscout.functions.names import is_key_like
 from keyscout.functions.values import block_key, block_members, number_and_text
+from keyscout.operators.joins import is_marked, sift, with_marks
 from keyscout.schemas import COLUMN_KEY, TABLE_KEY
+from keyscout.sources.scratch import materialize
 
 
 def unique_records(records: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per record, with its table and the given columns.
 
-    Deliveries of one record are identical, so a hash aggregate over just these columns removes them, and most
-    copies of a much-repeated record never reach the shuffle.
+    Deliveries of one record are identical. Those that repeat are found from the ids alone, and only they, with the
+    few that a sieve mistakes for them, are shuffled. All other records stay where they are read.
     """
-    return records.select("record_id", *TABLE_KEY, *columns).distinct()
+    rows = records.select("record_id", *TABLE_KEY, *columns)
+    suspects, others = sift(rows, materialize(_repeated_ids(records)), ["record_id"])
+    return others.union(suspects.distinct())
+
+
+def _repeated_ids(records: DataFrame) -> DataFrame:
+    """Every `record_id` that occurs more than once, and a few beside them, from one shuffled row per 64 ids.
+
+    If the ids that occur an even number of times explain a block's surplus, they are the repeated ones.
+    """
+    bit = "shiftleft(1L, CAST(record_id & 63 AS INT))"
+    blocks = records.groupBy(F.shiftright("record_id", 6).alias("block")).agg(
+        F.expr(f"bit_or({bit}) AS present"),
+        F.expr(f"bit_or({bit}) & ~bit_xor({bit}) AS even"),
+        F.expr(f"count(*) - bit_count(bit_or({bit})) AS surplus"),
+    )
+    suspects = blocks.where("surplus > 0").selectExpr(
+        "block", "IF(surplus = bit_count(even), even, present) AS members", "explode(sequence(0, 63)) AS place"
+    )
+    return suspects.where("getbit(members, place) = 1").selectExpr("shiftleft(block, 6) + place AS record_id")
+
+
+def cut_records(records: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The records of the tables in `wanted`, with only the cells of its columns, and without any shuffle.
+
+    As with `sieve`, a few other tables and cells get through.
+    """
+    marked = with_marks(records, wanted, TABLE_KEY, ["column_name"]).where("_marks IS NOT NULL")
+    return marked.withColumn("cells", F.filter("cells", lambda cell: is_marked(cell["column_name"]))).drop("_marks")
 
 
 def key_like_cells(suffixes: Sequence[str] = KEY_SUFFIXES) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyscout.operators import joins
 from keyscout.operators.rows import repeat_rows, top_per_group, with_offsets
 from keyscout.session import session_settings
-from tests.support import bag, executed_plan, rows_of, write_rows
+from tests.support import bag, executed_plan, rows_of
 
 # Lets a few thousand rows behave like data that is too large to broadcast or to keep in one partition.
 AS_IF_LARGE = {
@@ -53,20 +53,15 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, facts, as_if_large, mo
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     lookup = spark.range(50).selectExpr("id AS key", "repeat('x', 9) AS name")
     joined = joins.lookup_join(facts, lookup, ["key"], "left")
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+    assert ("Exchange hashpartitioning" not in executed_plan(joined)) == is_broadcast
     assert bag(joined) == bag(facts.join(lookup, "key", "left"))
 
 
-def test_a_stream_joins_a_large_lookup_through_salted_keys(spark, frame, tmp_path, monkeypatch):
+def test_a_large_lookup_is_joined_evenly_even_without_adaptive_execution(spark, facts, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    schema, rows = "key INT, id INT", [(number % 3, number) for number in range(90)]
-    write_rows(tmp_path / "in" / "rows.parquet", rows, schema)
-    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-    joined = joins.lookup_join(stream, frame([(0, "a"), (1, "b")], "key INT, name STRING"), ["key"])
-    writer = joined.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
-    writer.start(str(tmp_path / "out")).awaitTermination()
-    expected = sorted((key, number, "ab"[key]) for key, number in rows if key < 2)
-    assert sorted(rows_of(spark.read.parquet(str(tmp_path / "out")))) == expected
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = joins.lookup_join(facts.withColumn("notes", F.expr("map(1, 2)")), spark.range(50).toDF("key"), ["key"])
+        assert largest_task_share(joined) < 0.25 and joined.count() == facts.where("key < 50").count()
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -87,6 +82,12 @@ def test_a_sieve_never_loses_a_wanted_row(spark, facts, monkeypatch, slots):
     assert passed >= bag(facts.join(wanted, "key", "left_semi")) and passed.total() < facts.count()
 
 
+def test_a_sieve_with_five_keys_per_slot_still_stops_nearly_all_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_SLOTS", 1_024)
+    passed, stopped = joins.sift(spark.range(105_000), spark.range(5_000), ["id"])
+    assert 5_000 <= passed.count() < 6_500 and passed.count() + stopped.count() == 105_000
+
+
 def test_a_sieve_lets_exempt_rows_through(spark, facts):
     passed = joins.sieve(facts, spark.range(1, 2).toDF("key"), ["key"], unless=F.col("id") < 10)
     assert bag(passed) == bag(facts.where("key = 1 OR id < 10"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +19,8 @@ from keyscout.sources.scratch import materialize
 # HyperLogLog sketches have 2^14 registers: at most 16 KB each, with a standard error of 0.8%.
 SKETCH_BITS = 14
 TRACKED_VALUES = 2_000
+REPORTED_VALUES = 400
+MERGE_BUCKETS = 1_024
 
 # By default a task that meets more than 128 groups sorts all its rows instead of keeping their sketches in memory.
 # A sketch grows only with the values it has seen, so this many of them need at most 256 MB and mostly far less.
@@ -75,40 +76,47 @@ def running_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], figures: Sequence[str]) -> DataFrame:
-    """Take each column's aggregates in a single pass over a typed table, and give them one row per column."""
-    totals = rows.agg(F.expr(f"array({', '.join(f'struct({sql})' for sql in figures)}) AS figures"))
-    listed = totals.select(F.posexplode("figures").alias("position", "figures"))
-    return listed.select(F.get(F.lit(list(columns)), "position").alias("column_name"), "figures.*")
+def _per_bucket(rows: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Take each column's aggregates in one pass over a typed table: a row per `slot` and bucket of input partitions.
+
+    Merging by bucket first and by column second keeps any one task from receiving a sketch from every partition.
+    """
+    bucketed = rows.withColumn("_bucket", F.spark_partition_id() % MERGE_BUCKETS).groupBy("_bucket")
+    totals = bucketed.agg(F.expr(f"array({', '.join(f'struct({sql})' for sql in figures)}) AS figures"))
+    return totals.select(F.posexplode("figures").alias("slot", "figures")).select("slot", "figures.*")
 
 
 def approximate_table_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact row and null counts and an estimated distinct count for each column of a typed table."""
     values = [number_sql(rows.schema[name]) or _hashed(text_sql(rows.schema[name])) for name in columns]
-    figures = [f"count(*) AS total_rows, count({value}) AS filled, {_sketch(value)}" for value in values]
-    return _per_column(rows, columns, figures).select(
-        "column_name",
-        "total_rows",
-        F.expr("total_rows - filled AS null_rows"),
-        F.least(_estimate("sketch"), "filled").alias("approx_distinct"),
+    buckets = _per_bucket(rows, [f"count(*) AS seen, count({value}) AS filled, {_sketch(value)}" for value in values])
+    totals = buckets.groupBy("slot").agg(
+        F.expr("sum(seen) AS total_rows"),
+        F.expr("sum(seen - filled) AS null_rows"),
+        F.least(_estimate(F.hll_union_agg("sketch")), F.sum("filled")).alias("approx_distinct"),
     )
+    names = literal_rows(rows.sparkSession, enumerate(columns), "slot INT, column_name STRING")
+    return names.join(totals, "slot", "left").drop("slot").fillna(0)
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.045) -> DataFrame:
-    """The values that hold about `share` or more of a column's non-null rows, from a frequent-items sketch.
+    """The values that hold about `share` or more of a column's non-null rows, from frequent-items sketches.
 
-    The sketch has a fixed size, and its counts are off by less than 0.2% of the column's non-null rows.
+    The sketches have a fixed size, and the counts are off by less than 0.5% of the column's non-null rows.
     """
-    most = math.ceil(1 / share) + 1
+    top = f"approx_top_k({{}}, {REPORTED_VALUES}, {TRACKED_VALUES})".format
     figures = [
-        f"count({name}) AS filled_rows, "
-        f"CAST(approx_top_k({name}, {most}, {TRACKED_VALUES}) AS ARRAY<STRUCT<item: STRING, count: BIGINT>>) AS top"
+        f"count({name}) AS filled, CAST({top(name)} AS ARRAY<STRUCT<item: STRING, count: BIGINT>>) AS top"
         for name in map(quoted, columns)
     ]
-    frequent = _per_column(rows, columns, figures).select("column_name", "filled_rows", F.inline("top"))
-    return frequent.where(f"item IS NOT NULL AND `count` >= {share}D * filled_rows").selectExpr(
-        "column_name", "item AS value_text", "filled_rows", "`count` AS approx_rows"
+    buckets = _per_bucket(rows, figures).withColumn("filled_rows", F.sum("filled").over(Window.partitionBy("slot")))
+    frequent = (
+        buckets.select("slot", "filled_rows", F.inline("top"))
+        .groupBy("slot", F.col("item").alias("value_text"), "filled_rows")
+        .agg(F.sum("count").alias("approx_rows"))
+        .where(f"value_text IS NOT NULL AND approx_rows >= {share}D * filled_rows")
     )
+    return frequent.select(F.get(F.lit(list(columns)), "slot").alias("column_name"), *frequent.columns[1:])
 
 
 def estimate_from_sample(sample: DataFrame, columns: Sequence[str], total_rows: int) -> DataFrame:

@@ -41,12 +41,15 @@ def similar_columns(cell_rows: DataFrame, min_similarity: float = 0.7, min_value
     def side(name: str, *carried: str) -> DataFrame:
         return columns.selectExpr("database_name", f"`column` AS {name}", *carried)
 
-    buckets_a, buckets_b = (side(name, f"size AS size_{name}", "explode(bands) AS band") for name in "ab")
+    def buckets(name: str) -> DataFrame:
+        return side(name, f"size AS size_{name}", f"bands AS bands_{name}", "posexplode(bands) AS (place, band)")
+
+    # A pair is taken only from the first band in which it agrees, so no pair is ever shuffled twice.
     candidates = (
-        pair_join(buckets_a, buckets_b, ["database_name", "band"])
+        pair_join(buckets("a"), buckets("b"), ["database_name", "place", "band"])
         .where(f"a < b AND least(size_a, size_b) >= {min_similarity} * greatest(size_a, size_b)")
+        .where(" AND ".join(f"(place <= {band} OR bands_a[{band}] <> bands_b[{band}])" for band in range(BANDS)))
         .select("database_name", "a", "b")
-        .distinct()
     )
     for name in "ab":
         candidates = skew_join(candidates, side(name, f"sketch AS sketch_{name}"), ["database_name", name])

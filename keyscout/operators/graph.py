@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations, for edge tables with the columns `src` and `dst`.
 
-Nodes may be of any type that can be ordered. Each pass is materialized in the shared folder, and only a few
-totals per pass are collected. All loops run until they are done; none has a limit on depth.
+Nodes may be of any type that can be ordered. Each pass is materialized in the shared folder until nothing needs it
+any more, and only a few totals per pass are collected. All loops run until they are done; none has a limit on depth.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from keyscout.operators.joins import skew_join
 from keyscout.operators.rows import union_all
 from keyscout.session import concurrently
-from keyscout.sources.scratch import materialize, measure, spill
+from keyscout.sources.scratch import discard, materialize, measure, scratch_scope, spill
 
 # Edges are joined to longer ones only while that yields at most this many rows per original edge, plus a floor.
 MAX_GROWTH = 4
 GROWTH_FLOOR = 200_000
+STEPS_BETWEEN_DOUBLINGS = 8
 
 # A flow that adds less than this share to a node's total is not passed on.
 FLOW_TOLERANCE = 1e-12
@@ -56,32 +57,68 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
     """Carry seeds (`node`, `label`, `value`) along all walks over weighted edges, and combine them per node and label.
 
-    Each pass also joins the edges to edges of twice the length, so a chain of n links takes log n passes. Where
-    that would multiply the edges, as around a hub, their length stays and only new arrivals are passed on.
+    The answer is always what has settled, plus all that the frontier reaches over the current edges. Where it is
+    affordable, a pass widens the frontier by one edge and joins the edges to edges of twice the length, so a chain of
+    n links takes log n passes. Where that would multiply the edges, as around a hub, the frontier moves on and only
+    the new one is written. The edges that it has left behind are then dropped, and doubling is tried again.
     LONGEST needs a graph without cycles, and FLOW one in which every cycle loses weight.
     """
-    edges, size = _counted(edges)
-    budget = MAX_GROWTH * size + GROWTH_FLOOR
-    values = news = seeds
-    while True:
-        (state, has_news), longer = concurrently(
-            edges.sparkSession, partial(_advance, values, news, edges, rule), partial(_doubled, edges, rule, budget)
-        )
-        values = state.select("node", "label", "value")
-        if not has_news:
-            return values
-        if longer is None:
-            budget, news = 0, state.where(rule.is_news).selectExpr("node", "label", "arrived AS value")
-        else:
-            edges, news = longer, values
-
-
-def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRule) -> tuple[DataFrame, bool]:
-    """Send the news over one edge and combine what arrives with what is known."""
-    sent = skew_join(news.withColumnRenamed("node", "src"), edges, ["src"])
-    state = (
+    with scratch_scope() as keep:
+        edges, size = _counted(edges)
+        budget = MAX_GROWTH * size + GROWTH_FLOOR
+        frontier, settled, retired = _values([seeds]), [], []
+        while frontier is not None:
+            done_with = edges, frontier
+            if (measure(_degrees(edges), pairs="sum(1D * inward * outward)").pairs or 0) <= budget:
+                frontier, edges = concurrently(
+                    edges.sparkSession,
+                    partial(spill, _arrivals(frontier, edges, [], rule)),
+                    partial(_doubled, edges, rule),
+                )
+                if frontier.where(rule.is_news).isEmpty():
+                    frontier, settled = None, [*settled, frontier]
+            else:
+                frontier, edges, settled = _walk(frontier, edges, settled, retired, rule)
+            discard(*(frame for frame in done_with if frame not in settled))
+        return keep(spill(_combined([*settled, *retired], rule)))
+
+
+def _walk(
+    frontier: DataFrame, edges: DataFrame, settled: list[DataFrame], retired: list[DataFrame], rule: PathRule
+) -> tuple[DataFrame | None, DataFrame, list[DataFrame]]:
+    """Move the frontier some steps. Returns it, or None if it died out, with the edges and values that still matter.
+
+    The values of nodes that no remaining edge leads to are added to `retired`, which no pass reads again.
+    """
+    for _ in range(STEPS_BETWEEN_DOUBLINGS):
+        news = _arrivals(frontier, edges, settled, rule).where(rule.is_news)
+        settled, frontier = [*settled, frontier], spill(news.selectExpr("node", "label", "arrived AS value"))
+        if frontier.isEmpty():
+            return None, edges, settled
+    ahead = frontier.selectExpr("node AS src").union(edges.select("dst")).distinct()
+    edges = spill(skew_join(edges, ahead, ["src"], "left_semi"))
+    targets = edges.selectExpr("dst AS node", "true AS is_open").distinct()
+    values = spill(skew_join(_combined(settled, rule), targets, ["node"], "left"))
+    retired.append(spill(values.where("is_open IS NULL")))
+    still_open = spill(values.where("is_open"))
+    discard(values, *settled)
+    return frontier, edges, [still_open]
+
+
+def _values(frames: list[DataFrame]) -> DataFrame:
+    return union_all([frame.select("node", "label", "value") for frame in frames])
+
+
+def _combined(frames: list[DataFrame], rule: PathRule) -> DataFrame:
+    return _values(frames).groupBy("node", "label").agg(F.expr(f"{rule.combine}(value) AS value"))
+
+
+def _arrivals(frontier: DataFrame, edges: DataFrame, settled: list[DataFrame], rule: PathRule) -> DataFrame:
+    """Send the frontier over one edge, and combine what has `arrived` with what was `known` into `value`."""
+    sent = skew_join(frontier.selectExpr("node AS src", "label", "value"), edges, ["src"])
+    return (
         sent.selectExpr("dst AS node", "label", f"{rule.extend} AS value", "true AS is_sent")
-        .unionByName(values.selectExpr("*", "false AS is_sent"))
+        .unionByName(_values([*settled, frontier]).selectExpr("*", "false AS is_sent"))
         .groupBy("node", "label")
         .agg(
             F.expr(f"{rule.combine}(value) AS value"),
@@ -89,15 +126,10 @@ def _advance(values: DataFrame, news: DataFrame, edges: DataFrame, rule: PathRul
             F.expr(f"{rule.combine}(IF(is_sent, value, NULL)) AS arrived"),
         )
     )
-    state = spill(state)
-    return state, not state.where(rule.is_news).isEmpty()
 
 
-def _doubled(edges: DataFrame, rule: PathRule, budget: int) -> DataFrame | None:
-    """The edges that stand for two edges in a row, or None if there would be more such pairs than `budget`."""
-    pairs = budget and measure(_degrees(edges), pairs="sum(1D * inward * outward)").pairs
-    if not pairs or pairs > budget:
-        return None
+def _doubled(edges: DataFrame, rule: PathRule) -> DataFrame:
+    """The edges that stand for two edges in a row."""
     first = edges.selectExpr("src", "dst AS middle", "weight AS value")
     joined = skew_join(first, edges.withColumnRenamed("src", "middle"), ["middle"])
     return spill(joined.groupBy("src", "dst").agg(F.expr(f"{rule.combine}({rule.extend}) AS weight")))
@@ -114,6 +146,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the node with the least hash within a few steps of it. That shrinks any graph
     by a constant factor in expectation (Bögeholz, Brand and Todor, 2020), so the passes are logarithmic in its size.
     """
+    with scratch_scope() as keep:
+        return keep(spill(_components(edges)))
+
+
+def _components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
@@ -144,6 +181,11 @@ def cycles(edges: DataFrame) -> DataFrame:
     for every node, the least rank that reaches it and the least that it reaches. Where both are the same node's,
     the two share a component. An edge between nodes that disagree in either lies on no cycle, and is dropped.
     """
+    with scratch_scope() as keep:
+        return keep(spill(_cycles(edges)))
+
+
+def _cycles(edges: DataFrame) -> DataFrame:
     found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
     for seed in count():
         edges, size = _trimmed(edges)

@@ -133,7 +133,7 @@ def _large_dependents(profile: DataFrame) -> DataFrame:
 
 def _large_load_order(profile: DataFrame) -> DataFrame:
     edges = _links(profile).selectExpr("IF(is_key, owner, name) AS src", "IF(is_key, name, owner) AS dst")
-    on_cycles = materialize(cycles(edges))
+    on_cycles = cycles(edges)
 
     def condensed(rows: DataFrame, column: str) -> DataFrame:
         found = skew_join(rows, on_cycles.withColumnRenamed("node", column), [column], "left")

@@ -1,6 +1,7 @@
 """Graph reports against matrix arithmetic, both inside tasks and through joins."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -92,6 +93,21 @@ def test_propagation_is_the_same_when_edges_may_not_grow(frame, monkeypatch, rul
     assert [value for _, _, value in sorted(rows_of(result))] == values
 
 
+def test_doubling_resumes_behind_a_hub_and_old_passes_are_deleted(spark, frame, monkeypatch):
+    for limit, value in {"MAX_GROWTH": 1, "GROWTH_FLOOR": 0, "STEPS_BETWEEN_DOUBLINGS": 2}.items():
+        monkeypatch.setattr(graph, limit, value)
+    passes, arrivals = [], graph._arrivals
+    monkeypatch.setattr(graph, "_arrivals", lambda *arguments: passes.append(1) or arrivals(*arguments))
+    hub = [(-spoke, 0) for spoke in range(1, 31)] + [(0, spoke) for spoke in range(1, 31)]
+    chain = [(link, link + 1) for link in range(30, 90)]
+    edges = frame([(*edge, 1) for edge in hub + chain], "src INT, dst INT, weight INT")
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("keyscout-*"))
+    result = graph.propagate(edges, frame([(-1, 0, 0)], "node INT, label INT, value INT"), graph.SHORTEST)
+    assert sorted(rows_of(result)) == [(-1, 0, 0), (0, 0, 1), *((n, 0, max(2, n - 28)) for n in range(1, 91))]
+    assert len(passes) < 12 and len(set(scratch.glob("keyscout-*")) - before) == 1
+
+
 def test_chains_are_followed_to_any_depth(frame):
     dice = random.Random(5)
     parents = {n: n - 1 if n else None for n in range(70)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +34,24 @@ class Folder:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._child(name))
 
+    def address(self) -> str:
+        """The folder's absolute path with its file system's scheme."""
+        return self._files.makeQualified(self._folder).toString()
+
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, name: str, text: str) -> None:
+        """Create a small text file, which must not exist yet."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(text.encode())
+
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only entries that the running application wrote itself."""
         self._files.delete(self._child(name), True)

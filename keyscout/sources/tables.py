@@ -9,6 +9,8 @@ storage's retention rules to expire; dropping such a table adds a version that m
 
 from __future__ import annotations
 
+import json
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,9 +24,35 @@ from keyscout.sources.inputs import empty_rows
 
 COMPLETE = "_SUCCESS"
 DROPPED = "_DROPPED"
+MANIFEST = "_BUCKETS"
 VERSION_NAME = re.compile(r"(?P<table>.+)\.v(?P<number>\d+)\.(?P<writer>[\w-]+)")
 
 
+class Manifest(NamedTuple):
+    """A version of a table in buckets: each one's folder, if it has rows, and size, and the folders just replaced."""
+
+    schema: str
+    folders: list[str | None]
+    sizes: list[int]
+    replaced: list[str]
+
+    def read(self, spark: SparkSession, parent: str) -> DataFrame:
+        """The rows of the folders, which are named relative to the one that holds the table."""
+        paths = [f"{parent}/{folder}" for folder in self.folders if folder]
+        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_rows(spark, self.schema)
+
+
+def read_manifest(spark: SparkSession, location: str) -> Manifest | None:
+    """The manifest in a version's folder, or None if that folder holds the rows themselves."""
+    folder = Folder(spark, location)
+    return Manifest(**json.loads(folder.read(MANIFEST))) if folder.has(MANIFEST) else None
+
+
+def writer_name(spark: SparkSession) -> str:
+    """The running application's id, as the folders that it writes carry it."""
+    return re.sub(r"[^\w-]", "-", spark.sparkContext.applicationId)
+
+
 class _Version(NamedTuple):
     number: int
     writer: str
@@ -37,7 +65,7 @@ class _Versions:
     def __init__(self, spark: SparkSession, table: str):
         parent, _, self.table = str(table).rstrip("/").rpartition("/")
         self.folder = Folder(spark, parent or ".")
-        self.writer = re.sub(r"[^\w-]", "-", spark.sparkContext.applicationId)
+        self.writer = writer_name(spark)
         found = (VERSION_NAME.fullmatch(name) for name in self.folder.names())
         versions = (_Version(int(m["number"]), m["writer"], m[0]) for m in found if m and m["table"] == self.table)
         self.all = sorted(versions, reverse=True)
@@ -82,11 +110,23 @@ def list_tables(spark: SparkSession, folder: str) -> list[str]:
 def scan_table(
     spark: SparkSession, table: str, columns: Sequence[str] = ("*",), schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read a table as it is now. Giving its schema saves reading a file's footer."""
+    """Read a result table as it is now, else a plain Parquet file or folder, else a table of the session's catalog.
+
+    Giving the schema saves reading a file's footer.
+    """
+    table = str(table).rstrip("/")
+    parent, name = posixpath.dirname(table) or ".", posixpath.basename(table)
     location = table_location(spark, table)
-    if location is None:
+    if manifest := location and read_manifest(spark, location):
+        rows = manifest.read(spark, parent)
+    elif location or Folder(spark, parent).has(name):
+        rows = (spark.read.schema(schema) if schema else spark.read).parquet(location or table)
+    elif "/" not in table and spark.catalog.tableExists(table):
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        rows = spark.table(table).to(declared) if declared else spark.table(table)
+    else:
         raise FileNotFoundError(f"there is no table {table}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(location).select(*columns)
+    return rows.select(*columns)
 
 
 @contextmanager

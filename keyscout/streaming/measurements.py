@@ -1,7 +1,8 @@
 """Jobs on a stream of raw staged measurements.
 
-A late row can contradict, and so withdraw, a measurement that was accepted long before. Every batch is therefore
-added to a journal, and the columns that it touches are worked out again from their whole history.
+A late row can contradict, and so withdraw, a measurement that was accepted long before. A journal therefore keeps
+one reconciled row per column and run, and the columns that a batch touches are worked out again from it. Journal and
+results are bucketed by schema, so a batch reads and writes only the buckets of the schemas that it measures.
 """
 
 from __future__ import annotations
@@ -10,40 +11,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyscout.config import ScoringRules
-from keyscout.operators.joins import sieve, skew_join
+from keyscout.operators.joins import skew_join
 from keyscout.operators.merging import latest_versions
 from keyscout.operators.scoring import classified_keys
 from keyscout.operators.staging import accepted_rows, judge_staged, reconcile
-from keyscout.schemas import CLASS_COLUMNS, COLUMN_KEY, NAME_KEY, PK_KEY, PROFILE
-from keyscout.sources.tables import ensure_table
-from keyscout.streaming.sinks import append_to_journal, for_each_batch, read_journal, replace_rows
+from keyscout.schemas import CLASS_COLUMNS, COLUMN_KEY, NAME_KEY, PK_KEY, PROFILE, SCHEMA_KEY
+from keyscout.sources.buckets import BucketedTable
+from keyscout.sources.inputs import empty_rows
+from keyscout.sources.scratch import materialize
+from keyscout.streaming.sinks import for_each_batch, replace_rows
 
+JOURNAL_TABLE = "measurements"
 PROFILE_TABLE = "profile"
 KEYS_TABLE = "lookup_keys"
 KEY_COLUMNS = [*PK_KEY, "pk_num_fk_columns", "pk_size_class", "pk_lookup_score", *CLASS_COLUMNS]
 
 
+def _profile(output_dir: str) -> BucketedTable:
+    return BucketedTable(f"{output_dir}/{PROFILE_TABLE}", PROFILE, SCHEMA_KEY)
+
+
 def _merge_measurements(batch: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the profile table. Returns the table and the batch's reconciled measurements."""
-    journal = f"{output_dir}/measurements"
-    arrived = append_to_journal(judge_staged(batch), journal)
-    history = sieve(read_journal(batch.sparkSession, journal, arrived.schema), arrived, COLUMN_KEY)
+    """Merge a batch into the profile table. Returns its touched buckets and the batch's reconciled measurements."""
+    journal = BucketedTable(f"{output_dir}/{JOURNAL_TABLE}", f"{PROFILE}, contradicted BOOLEAN", SCHEMA_KEY)
+    arrived = materialize(judge_staged(batch))
+    history = journal.update(arrived, lambda stored: reconcile(stored.unionByName(arrived)))
     touched = arrived.select(*COLUMN_KEY)
-    latest = latest_versions(accepted_rows(reconcile(history))).drop("version").join(touched, COLUMN_KEY, "left_semi")
-    return replace_rows(f"{output_dir}/{PROFILE_TABLE}", touched, latest, COLUMN_KEY), arrived
+    latest = latest_versions(accepted_rows(history).join(touched, COLUMN_KEY, "left_semi")).drop("version")
+    return replace_rows(_profile(output_dir), touched, latest, COLUMN_KEY), arrived
 
 
 def keep_profile_current(staged: DataFrame, output_dir: str) -> DataStreamWriter:
     """Maintain the table `profile`: each column's latest accepted measures and the time of their last change."""
-    ensure_table(staged.sparkSession, f"{output_dir}/{PROFILE_TABLE}", PROFILE)
+    _profile(output_dir).create(staged.sparkSession)
     return for_each_batch(staged, output_dir, lambda batch, _: _merge_measurements(batch, output_dir))
 
 
 def keep_classes_current(staged: DataFrame, output_dir: str, rules: ScoringRules = ScoringRules()) -> DataStreamWriter:
     """Maintain the tables `profile` and `lookup_keys`. A batch rescores only the keys whose name it measures."""
-    spark, keys_table = staged.sparkSession, f"{output_dir}/{KEYS_TABLE}"
-    stored = ensure_table(spark, f"{output_dir}/{PROFILE_TABLE}", PROFILE)
-    ensure_table(spark, keys_table, classified_keys(stored, rules).select(*KEY_COLUMNS).schema.toDDL())
+    spark = staged.sparkSession
+    schema = classified_keys(empty_rows(spark, PROFILE), rules).select(*KEY_COLUMNS).schema.toNullable().toDDL()
+    keys_table = BucketedTable(f"{output_dir}/{KEYS_TABLE}", schema, PK_KEY[:2])
+    for table in (_profile(output_dir), keys_table):
+        table.create(spark)
 
     def reclassify(batch: DataFrame, _: int) -> None:
         profile, arrived = _merge_measurements(batch, output_dir)

@@ -1,7 +1,7 @@
 """Jobs on a stream of extracted source records.
 
-What grows with the records (record ids, distinct values, codes) stays in Spark's state store, partitioned by
-that id or value. Only the far smaller result tables are rewritten after a batch.
+What grows with the records (record ids and distinct values) stays in Spark's state store, partitioned by that id or
+value. The far smaller result tables are bucketed, and a batch rewrites only the buckets that it touches.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from pyspark.sql.types import StructType
 from keyscout.functions.times import MICROS_PER_DAY, micros_between, utc_date
 from keyscout.operators.curation import distinct_links
 from keyscout.operators.decoding import column_roles
-from keyscout.operators.joins import lookup_join, sieve
+from keyscout.operators.joins import sieve, skew_join
 from keyscout.operators.records import cells, key_cells
 from keyscout.schemas import COLUMN_KEY, COLUMNS, CURATED_KEY, RECORDS, TABLE_KEY, TARGETS
+from keyscout.sources.buckets import BucketedTable
 from keyscout.sources.scratch import materialize, measure
-from keyscout.sources.tables import ensure_table, replace_table, scan_table
-from keyscout.streaming.sinks import append_to_journal, for_each_batch, read_journal, replace_rows
+from keyscout.streaming.sinks import append_to_journal, current_batch_id, for_each_batch, read_journal, replace_rows
 
 COUNTS_TABLE = "key_profile"
 COUNTS = f"{COLUMNS}, distinct_values BIGINT, last_new_value_at TIMESTAMP, newest_value_hash BIGINT, batch_id BIGINT"
 ACTIVITY_TABLE = "table_activity"
 ACTIVITY = f"{TARGETS}, created_on DATE, records BIGINT, late_records BIGINT, last_extracted_at TIMESTAMP"
 ALERTS_TABLE = "unresolved_codes"
+CODES_TABLE = "seen_codes"
 ALERTS = (
     "database_pk STRING, schema_pk STRING, table_pk STRING, pk_name_id STRING, "
     "code STRING, first_used_at TIMESTAMP, resolved_at TIMESTAMP"
@@ -66,8 +67,8 @@ def landing_summary(landed: DataFrame) -> DataFrame:
 
 def count_table_activity(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Maintain `table_activity`: each table's records per day of creation, and those extracted over a day later."""
-    table, day_key = f"{output_dir}/{ACTIVITY_TABLE}", [*TABLE_KEY, "created_on"]
-    ensure_table(records.sparkSession, table, ACTIVITY)
+    table = BucketedTable(f"{output_dir}/{ACTIVITY_TABLE}", ACTIVITY, ["created_on"])
+    table.create(records.sparkSession)
     days = (
         records.where("created_at IS NOT NULL")
         .drop("cells")
@@ -82,70 +83,85 @@ def count_table_activity(records: DataFrame, output_dir: str) -> DataStreamWrite
 
     def store(batch: DataFrame, _: int) -> None:
         updated = materialize(batch)
-        replace_rows(table, updated, updated, day_key)
+        replace_rows(table, updated, updated, [*TABLE_KEY, "created_on"])
 
     return for_each_batch(days, output_dir, store)
 
 
 def watch_unresolved_codes(records: DataFrame, relationships: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Maintain `unresolved_codes`: codes used before their lookup row was extracted, closed by `resolved_at`."""
-    table, code_key = f"{output_dir}/{ALERTS_TABLE}", [*CURATED_KEY, "code"]
-    ensure_table(records.sparkSession, table, ALERTS)
-    values = cells(records, "extracted_at").where("cell_value IS NOT NULL")
-    codes = (
-        lookup_join(values, column_roles(distinct_links(relationships)), COLUMN_KEY)
-        .groupBy(*CURATED_KEY, F.col("cell_value").alias("code"))
-        .agg(
-            F.expr("min(IF(is_key, NULL, extracted_at)) AS first_used_at"),
-            F.expr("min(IF(is_key, extracted_at, NULL)) AS resolved_at"),
-        )
-    )
+    """Maintain `unresolved_codes`: codes used before their lookup row was extracted, closed by `resolved_at`.
+
+    `seen_codes` has the same two times for every code. A batch is reduced to its distinct codes before it meets the
+    links, and writes nothing unless it brings a new code or an earlier time.
+    """
+    code_key = [*CURATED_KEY, "code"]
+    alerts, codes = (BucketedTable(f"{output_dir}/{name}", ALERTS, code_key) for name in (ALERTS_TABLE, CODES_TABLE))
+    alerts.create(records.sparkSession)
+    roles = materialize(column_roles(distinct_links(relationships)))
 
     def store(batch: DataFrame, _: int) -> None:
-        updated = materialize(batch.where("first_used_at IS NOT NULL"))
-        replace_rows(table, updated, updated.where("resolved_at IS NULL OR resolved_at > first_used_at"), code_key)
+        values = sieve(cells(batch, "extracted_at").where("cell_value IS NOT NULL"), roles, COLUMN_KEY)
+        firsts = values.groupBy(*COLUMN_KEY, F.col("cell_value").alias("code")).agg(F.min("extracted_at").alias("at"))
+        times = "IF(is_key, NULL, at) AS first_used_at", "IF(is_key, at, NULL) AS resolved_at"
+        seen = materialize(skew_join(firsts, roles, COLUMN_KEY).selectExpr(*code_key, *times))
+        known = sieve(codes.read(seen), seen, code_key).withColumn("before", F.struct("first_used_at", "resolved_at"))
+        changed = materialize(
+            known.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*code_key)
+            .agg(*(F.min(name).alias(name) for name in ("first_used_at", "resolved_at", "before")))
+            .where("NOT before <=> struct(first_used_at, resolved_at)")
+            .drop("before")
+        )
+        if not changed.isEmpty():
+            # The alerts go first: should the job stop in between, the repeated batch still finds the same changes.
+            raised = changed.where("first_used_at IS NOT NULL AND (resolved_at IS NULL OR resolved_at > first_used_at)")
+            replace_rows(alerts, changed, raised, code_key)
+            replace_rows(codes, changed, changed, code_key)
 
-    return for_each_batch(codes, output_dir, store)
+    return for_each_batch(records, output_dir, store)
 
 
 def count_key_values(records: DataFrame, output_dir: str) -> DataStreamWriter:
     """Maintain `key_profile`: each key-like column's exact distinct count, and when its newest value first appeared."""
-    ensure_table(records.sparkSession, f"{output_dir}/{COUNTS_TABLE}", COUNTS)
-    # The current time is fixed per batch and kept for replays, so it tells the state which batch a cell came in.
-    times = F.unix_micros("extracted_at").alias("micros"), F.current_timestamp().alias("batch_time")
+    table = BucketedTable(f"{output_dir}/{COUNTS_TABLE}", COUNTS, TABLE_KEY)
+    table.create(records.sparkSession)
     sightings = (
-        key_cells(records, *times)
+        key_cells(records, F.unix_micros("extracted_at").alias("micros"))
+        .withColumn("batch_id", current_batch_id(records.sparkSession))
         .groupBy(*COLUMN_KEY, "cell_value")
         .agg(
             F.expr("min(micros) AS first_seen"),
-            F.expr("min(batch_time) = max(batch_time) AS is_new"),
-            F.expr("min_by(batch_time, micros) AS first_seen_in"),
+            F.expr("min(batch_id) = max(batch_id) AS is_new"),
+            F.expr("min_by(batch_id, micros) = max(batch_id) AS is_earliest"),
         )
-        .where(F.col("first_seen_in") == F.current_timestamp())
-        .drop("first_seen_in")
+        .where("is_earliest")
+        .drop("is_earliest")
     )
-    return for_each_batch(sightings, output_dir, partial(_merge_sightings, output_dir))
+    return for_each_batch(sightings, output_dir, partial(_merge_sightings, table, f"{output_dir}/sightings"))
 
 
-def _merge_sightings(output_dir: str, batch: DataFrame, batch_id: int) -> None:
+def _merge_sightings(table: BucketedTable, journal: str, batch: DataFrame, batch_id: int) -> None:
+    sightings = append_to_journal(batch, journal, split_by="is_new")
+    table.update(sightings, partial(_with_sightings, sightings=sightings, journal=journal, batch_id=batch_id))
+
+
+def _with_sightings(counts: DataFrame, sightings: DataFrame, journal: str, batch_id: int) -> DataFrame:
     """Fold the values that are new in a batch, or that it shows to be older than was thought, into the counts.
 
     Each column remembers its newest value by hash. A false match would only cause a needless search.
     """
-    spark, table, journal = batch.sparkSession, f"{output_dir}/{COUNTS_TABLE}", f"{output_dir}/sightings"
-    sightings = append_to_journal(batch, journal, split_by="is_new")
     value_hash = "xxhash64(cell_value) AS newest_value_hash"
     backdated = sightings.where("NOT is_new AND cell_value IS NOT NULL").selectExpr(
         *COLUMN_KEY, value_hash, "first_seen AS backdated_to"
     )
-    stored = scan_table(spark, table, schema=COUNTS).join(backdated, [*COLUMN_KEY, "newest_value_hash"], "left")
+    stored = counts.join(backdated, [*COLUMN_KEY, "newest_value_hash"], "left")
     before = stored.withColumn("first_seen", F.expr("IF(backdated_to IS NULL, unix_micros(last_new_value_at), NULL)"))
     news = sightings.unionByName(_runners_up(stored, journal, sightings.schema), allowMissingColumns=True).selectExpr(
         *COLUMN_KEY, "is_new", value_hash, "IF(cell_value IS NULL, NULL, first_seen) AS first_seen"
     )
     # A row that already carries this batch's id has counted its values in an earlier attempt.
     added = f"IF(max(batch_id) >= {batch_id}, 0, count_if(is_new AND first_seen IS NOT NULL))"
-    merged = (
+    return (
         before.unionByName(news, allowMissingColumns=True)
         .groupBy(*COLUMN_KEY)
         .agg(
@@ -155,7 +171,6 @@ def _merge_sightings(output_dir: str, batch: DataFrame, batch_id: int) -> None:
             F.expr(f"{batch_id}L AS batch_id"),
         )
     )
-    replace_table(merged, table)
 
 
 def _runners_up(stored: DataFrame, journal: str, schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keyscout.session import session_settings, shuffle_partitions
-from keyscout.sources.scratch import new_folder
+from keyscout.sources.scratch import new_folder, remove_folder
 
 # Exact results without a watermark mean that state is never dropped, so it lives on disk rather than on the heap.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 ROWS_PER_STATE_PARTITION = 1_000_000
+MAX_BATCH_ROWS = 500_000_000
 
 
 def read_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -59,15 +60,19 @@ def replay(
 ) -> None:
     """Stream all rows of a Parquet table through a job, as a backfill or as a rehearsal for live data.
 
-    The table is read where it lies, unless it has fewer files than `batches` and must be cut up first. The job is
-    stopped after its first batch and resumed from stored progress, so a job that cannot restart fails early.
+    There are `batches` batches, or more if one would exceed about `MAX_BATCH_ROWS`. The table is read where it lies,
+    unless it has fewer files than `batches`; then a copy is cut up and removed afterwards. The job is stopped after
+    its first batch and resumed from stored progress, so a job that cannot restart fails early.
     """
     table = spark.read.schema(schema).parquet(path)
     rows, cores = table.count(), spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < max(batches, 2):
-        path = new_folder(spark)
-        table.write.option("maxRecordsPerFile", math.ceil(rows / (batches * cores))).parquet(path)
-    files_per_batch = math.ceil(len(spark.read.schema(schema).parquet(path).inputFiles()) / batches)
+    copy = new_folder(spark) if len(table.inputFiles()) < max(batches, 2) else None
+    if copy:
+        table.write.option("maxRecordsPerFile", math.ceil(rows / (batches * cores))).parquet(copy)
+    files = len(spark.read.schema(schema).parquet(copy or path).inputFiles())
+    files_per_batch = math.ceil(files / max(batches, rows / MAX_BATCH_ROWS))
     state_partitions = min(shuffle_partitions(spark), max(cores, rows // ROWS_PER_STATE_PARTITION))
     for run in (run_one_batch, run_available):
-        run(spark, job(read_folder(spark, path, schema, files_per_batch)), state_partitions)
+        run(spark, job(read_folder(spark, copy or path, schema, files_per_batch)), state_partitions)
+    if copy:
+        remove_folder(spark, copy)

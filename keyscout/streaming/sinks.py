@@ -5,14 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from keyscout.operators.joins import skew_join
 from keyscout.session import session_settings
-from keyscout.sources.tables import replace_table, scan_table
+from keyscout.sources.buckets import BucketedTable
+from keyscout.sources.scratch import scratch_scope
 
 
 def for_each_batch(stream: DataFrame, output_dir: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -20,27 +23,34 @@ def for_each_batch(stream: DataFrame, output_dir: str, apply: Callable[[DataFram
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams switch adaptive execution off, but the merges of a batch are plain queries that need it.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope():
             apply(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(adaptively)
     return writer.option("checkpointLocation", f"{output_dir}/progress")
 
 
-def replace_rows(table: str, touched: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Replace a table's rows of the `touched` keys with `rows`, in one atomic step, and read the table back."""
-    stored = scan_table(rows.sparkSession, table, schema=rows.schema)
-    return replace_table(rows.unionByName(skew_join(stored, touched, on, "left_anti")), table)
+def current_batch_id(spark: SparkSession) -> Column:
+    """The id of the running micro-batch. Spark tells it to tasks only, so a one-task subquery asks once per batch."""
 
+    def ask(rows):
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
 
-def append_to_journal(rows: DataFrame, journal: str, split_by: str | None = None) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.arrow_udf(ask, "bigint")("id")).scalar()
+
+
+def replace_rows(table: BucketedTable, touched: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Replace a table's rows of the `touched` keys with `rows`, in one atomic step, and read their buckets back."""
+    return table.update(touched, lambda stored: rows.unionByName(skew_join(stored, touched, on, "left_anti")))
+
+
+def append_to_journal(rows: DataFrame, journal: str, split_by: str) -> DataFrame:
     """Add a batch's rows to an append-only folder and read just them back. Readers must tolerate repeated rows.
 
     Each value of the column `split_by` gets files of its own, which filters on that column can then skip.
     """
     part = f"{journal}/{uuid.uuid4().hex}"
-    writer = rows.withColumn("split", F.col(split_by)).write.partitionBy("split") if split_by else rows.write
-    writer.parquet(part)
+    rows.withColumn("split", F.col(split_by)).write.partitionBy("split").parquet(part)
     return read_journal(rows.sparkSession, part, rows.schema)
 
 

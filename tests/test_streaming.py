@@ -2,10 +2,12 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from keyscout.schemas import INPUTS, RECORDS, RELATIONSHIPS
+from keyscout.sources import buckets
 from keyscout.sources.tables import scan_table
 from keyscout.streaming import measurements, records
 from keyscout.streaming.runner import read_folder, replay, run_available
@@ -59,6 +61,24 @@ def test_late_measurements_rewrite_the_time_of_the_last_change(spark, tmp_path):
     assert profile() == [("A", 5, day(3)), ("B", 5, day(1))]
 
 
+def test_a_batch_of_one_column_leaves_the_other_buckets_alone(spark, tmp_path, monkeypatch):
+    feed = Feed(spark, tmp_path, INPUTS["staged_profiles"], measurements.keep_profile_current)
+    rows = [profile_row("T", "Id", "1", "5", "5", database=f"db{number}") for number in range(60)]
+    tables = [f"{feed.output}/{name}" for name in (measurements.PROFILE_TABLE, measurements.JOURNAL_TABLE)]
+    feed.deliver(*rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(buckets, "MAX_MEAN_BUCKET_BYTES", 600)
+        feed.deliver(*rows)
+    before = [set(scan_table(spark, table).inputFiles()) for table in tables]
+
+    feed.deliver(profile_row("T", "Id", "1", "6", "6", at=1, database="db7"))
+    for table, files, size in zip(tables, before, (60, 61)):
+        after = scan_table(spark, table)
+        assert len(files) >= 4 and len(files ^ set(after.inputFiles())) == 2 and after.count() == size
+        assert len(list(Path(f"{table}.buckets").rglob("*.parquet"))) == len(files) + 1
+    assert ("db7", 6) in feed.table(measurements.PROFILE_TABLE, "database_name", "total_rows")
+
+
 def test_keys_follow_their_referring_columns_and_vanish_when_demoted(spark, tmp_path):
     feed = Feed(spark, tmp_path, INPUTS["staged_profiles"], measurements.keep_classes_current)
     keys = partial(feed.table, measurements.KEYS_TABLE, "table_name_pk", "pk_num_fk_columns", "is_lookup_flag")

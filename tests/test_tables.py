@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from keyscout.session import concurrently
 from keyscout.sources import scratch, tables
 from tests.support import bag, rows_of, write_rows
 
@@ -87,6 +88,24 @@ def test_dropping_what_another_application_dropped_writes_nothing(spark, table,
     assert sorted(tmp_path.iterdir()) == [earlier_version, marker.parent]
 
 
+def test_plain_parquet_and_catalog_tables_can_be_scanned_too(spark, table):
+    spark.range(2).write.parquet(table)
+    spark.range(3).selectExpr("'x' AS extra", "int(id) AS id").createOrReplaceTempView("scanned_numbers")
+    assert tables.scan_table(spark, table).count() == 2
+    assert tables.scan_table(spark, "scanned_numbers", schema="id BIGINT").dtypes == [("id", "bigint")]
+
+
+def test_a_scope_removes_only_what_was_made_inside_it_and_not_kept(spark, table):
+    outside, plain = scratch.spill(spark.range(1)), tables.replace_table(spark.range(1), table)
+    with scratch.scratch_scope() as keep:
+        (dead,) = concurrently(spark, lambda: scratch.spill(outside))
+        files = dead.inputFiles()
+        kept = keep(scratch.materialize(dead))
+    scratch.discard(plain)
+    assert outside.count() == kept.count() == plain.count() == 1
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in path for path in scratch.spill(spark.range(3)).inputFiles())

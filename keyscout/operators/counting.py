@@ -7,19 +7,18 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from keyscout.config import KEY_SUFFIXES
-from keyscout.functions.names import key_like_names
+from keyscout.functions.names import key_like_names, quoted
 from keyscout.functions.values import block_key, block_members, number_sql, text_sql, value_count
 from keyscout.operators.catalog import flag_primary_keys, union_catalogs
 from keyscout.operators.rows import union_all
 from keyscout.operators.staging import conform_profile
 from keyscout.schemas import COLUMN_KEY, COLUMNS
+from keyscout.sources.faults import describe_fault, is_source_fault
 from keyscout.sources.inputs import literal_rows
 from keyscout.sources.scratch import materialize
 from keyscout.sources.stored import SourceTable, list_primary_keys, open_all
@@ -27,7 +26,6 @@ from keyscout.sources.stored import SourceTable, list_primary_keys, open_all
 log = logging.getLogger(__name__)
 
 COUNTS = f"{COLUMNS}, total_rows BIGINT, distinct_values BIGINT, error_text STRING"
-READ_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 # Tables are counted in groups of this many, which keeps each plan small however many there are.
 TABLES_PER_PLAN = 64
@@ -92,6 +90,27 @@ def _count(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
     )
 
 
+def _count_in_source(request: _Request) -> DataFrame:
+    """What `_count` gives, from the one row of counts that the table's own source works out."""
+    table, columns, error = request
+    totals = table.count_in_source(columns if error is None else ())
+    total_rows, *distinct = (F.col(quoted(name)).cast("bigint") for name in totals.columns)
+    counted = (
+        F.struct(F.lit(name).alias("name"), count.alias("count"))
+        for name, count in zip(columns, distinct or [F.lit(None).cast("bigint")] * len(columns))
+    )
+    rows = totals.select(total_rows.alias("rows"), F.inline(F.array(*counted)))
+    return rows.select(*map(F.lit, table.address), "name", "rows", "count", F.lit(error).cast("string")).toDF(
+        *COLUMN_KEY, "total_rows", "distinct_values", "error_text"
+    )
+
+
+def _count_anywhere(spark: SparkSession, requests: Sequence[_Request]) -> DataFrame:
+    in_source = [_count_in_source(request) for request in requests if request.table.count_in_source]
+    in_spark = [request for request in requests if not request.table.count_in_source]
+    return union_all([*in_source, _count(spark, in_spark)] if in_spark else in_source)
+
+
 def _in_groups(requests: Sequence[_Request], size: int) -> list[Sequence[_Request]]:
     return [requests[start : start + size] for start in range(0, len(requests), size)]
 
@@ -115,7 +134,8 @@ def column_distinct_counts(
 ) -> DataFrame:
     """Count the wanted columns so that a missing or unreadable table or column costs only its own figures.
 
-    Each failure is logged, and leaves null counts and an `error_text`.
+    Each such fault is logged, and leaves null counts and an `error_text`. Any other failure is raised, so that an
+    outage can never overwrite good counts with nulls.
     """
     by_table: dict[SourceTable, list[str]] = {}
     for table, column in dict.fromkeys(wanted):
@@ -125,8 +145,10 @@ def column_distinct_counts(
     for table, columns in by_table.items():
         try:
             present = [column for column in columns if column in table.rows.columns]
-        except READ_ERRORS as error:
-            results.append(_uncounted(spark, _failed(table, columns, error)))
+        except Exception as error:
+            if not is_source_fault(spark, error):
+                raise
+            results.append(_uncounted(spark, _failed(table, columns, describe_fault(error))))
             continue
         if present:
             requests.append(_Request(table, present))
@@ -140,8 +162,10 @@ def column_distinct_counts(
 def _count_or_isolate(spark: SparkSession, requests: Sequence[_Request]) -> list[DataFrame]:
     """Count the requests together. If reading fails, halve them until the column or table at fault is alone."""
     try:
-        return [materialize(_count(spark, requests))]
-    except READ_ERRORS as error:
+        return [materialize(_count_anywhere(spark, requests))]
+    except Exception as error:
+        if not is_source_fault(spark, error):
+            raise
         table, columns, known_error = requests[0]
         if len(requests) > 1:
             retries = _halves(requests)
@@ -150,7 +174,7 @@ def _count_or_isolate(spark: SparkSession, requests: Sequence[_Request]) -> list
         elif len(columns) > 1:
             retries = [[_Request(table, half)] for half in _halves(columns)]
         else:
-            retries = [[_failed(table, columns, error)]]
+            retries = [[_failed(table, columns, describe_fault(error))]]
     return [result for retry in retries for result in _count_or_isolate(spark, retry)]
 
 
@@ -158,9 +182,7 @@ def _halves(items: Sequence) -> list[Sequence]:
     return [items[: len(items) // 2], items[len(items) // 2 :]]
 
 
-def _failed(table: SourceTable, columns: Sequence[str], error: Exception | str) -> _Request:
-    cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    reason = cause.strip().partition("\n")[0] or type(error).__name__
+def _failed(table: SourceTable, columns: Sequence[str], reason: str) -> _Request:
     for column in columns:
         log.error("Cannot count %s.%s: %s", table.name, column, reason)
     return _Request(table, columns, reason)

@@ -18,13 +18,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, eq=False)
 class SourceTable:
-    """A table to profile: its address, a way to open it and its declared primary key."""
+    """A table to profile: its address, a way to open it and its declared primary key.
+
+    A source that is to do its own counting gives `count_in_source`. For some columns, this returns one row with the
+    number of rows and then each column's distinct count.
+    """
 
     name: str
     open: Callable[[], DataFrame]
     primary_key: Sequence[str] = ()
     database: str = "stored"
     schema: str = "main"
+    count_in_source: Callable[[Sequence[str]], DataFrame] | None = None
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Counting, dependency search and enrichment on typed tables."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from decimal import Decimal
 from itertools import combinations, permutations
@@ -10,6 +11,8 @@ import pytest
 from keyscout import SourceTable, discover_lookups
 from keyscout.operators import counting, dependencies
 from keyscout.operators.decoding import Mapping, enrich
+from keyscout.session import session_settings
+from keyscout.sources.scratch import shared_folder
 from keyscout.sources.stored import catalog_tables, folder_tables, list_primary_keys
 from tests.support import day, rows_of, write_rows
 
@@ -73,6 +76,32 @@ def test_a_failure_while_reading_costs_only_its_own_figures(spark, tmp_path, cap
     assert sum(record.name == counting.__name__ for record in caplog.records) == 4
 
 
+def test_an_unwritable_scratch_folder_fails_the_job_instead_of_its_counts(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            shared_folder(spark)
+            (folder,) = tmp_path.iterdir()
+            folder.rmdir()
+            folder.touch()
+            with pytest.raises(Exception, match="not a directory|checkpoint"):
+                counting.column_distinct_counts(spark, [(SourceTable("t", lambda: spark.range(3)), "id")])
+
+
+def test_a_cancelled_job_fails_instead_of_its_counts(spark):
+    slow = SourceTable("t", lambda: spark.range(10**6).selectExpr("reflect('java.lang.Thread', 'sleep', 5L) AS id"))
+
+    def count():
+        spark.sparkContext.setJobGroup("doomed", "a count that is cancelled", interruptOnCancel=True)
+        return counting.column_distinct_counts(spark, [(slow, "id")])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(count)
+        while wait([running], 0.5).not_done:
+            spark.sparkContext.cancelJobGroup("doomed")
+    with pytest.raises(Exception, match="cancelled"):
+        running.result()
+
+
 def test_a_declared_key_that_the_table_lacks_is_reported(spark, caplog):
     keys = list_primary_keys(spark, [SourceTable("t", lambda: spark.range(1), ["id", "line"])])
     assert [row.column_name for row in keys.collect()] == ["id"]

@@ -60,11 +60,11 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _databases(path: str) -> list[Database]:
-    """Read a JSON file that maps each database's name to its JDBC options and, optionally, its `dialect`."""
+    """Read a JSON file that maps each database's name to its JDBC options, `dialect` and `count_in_source`."""
     databases = []
     for name, options in json.loads(Path(path).read_text("utf-8")).items():
-        dialect = DIALECTS[options.pop("dialect", "standard")]
-        databases.append(Database(name, options, dialect))
+        dialect, in_source = DIALECTS[options.pop("dialect", "standard")], options.pop("count_in_source", False)
+        databases.append(Database(name, options, dialect, count_in_source=in_source))
     return databases
 
 
@@ -80,6 +80,8 @@ def _discover(options: argparse.Namespace) -> None:
         databases=options.databases,
         notify=None if options.notify == "none" else options.notify,
         reset=options.reset,
+        publish_as=options.publish_as,
+        keep_log=options.keep_log,
     )
     print(table_location(spark, f"{options.output}/{LOOKUPS_TABLE}"))
 
@@ -120,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     discover.add_argument("--scope", choices=["schema", "database"], default="schema", help="where to look for keys")
     discover.add_argument("--notify", choices=["alert", "report", "none"], default="alert", help="how to audit")
     discover.add_argument("--reset", action="store_true", help="drop the previous result first")
+    discover.add_argument("--publish-as", metavar="NAME", help="catalog name under which anyone can read the result")
+    discover.add_argument("--keep-log", action="store_true", help="store the run's events as the table run_log")
 
     report = commands.add_parser("report", help="run one report")
     report.set_defaults(command=_report)

@@ -16,7 +16,8 @@ DEFAULT_RUN_TIME = datetime(2025, 4, 1, tzinfo=timezone.utc)
 class Selection:
     """Which feeds, databases, columns and records take part in a run.
 
-    Without `allowed_databases`, the input table of that name is the allow-list.
+    `enabled_only` takes the feeds known to be enabled, and `skip_disabled` all but those known to be disabled.
+    Without `allowed_databases`, the input table of that name is the allow-list. `registry` names the table of feeds.
     """
 
     source_type: str = "sqlserver"
@@ -25,6 +26,8 @@ class Selection:
     allowed_databases: tuple[str, ...] | None = None
     key_suffixes: tuple[str, ...] = KEY_SUFFIXES
     extracted_before: datetime | None = None
+    skip_disabled: bool = False
+    registry: str = "registry"
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +11,17 @@ from keyscout.config import Selection
 from keyscout.functions.names import folded, is_key_like, strip_white_space
 from keyscout.functions.parsing import json_scalars
 from keyscout.operators.joins import join_ignoring_case, skew_join
-from keyscout.operators.rows import union_all
 from keyscout.schemas import TABLE_KEY
+from keyscout.sources.scratch import measure
 
 
 def filter_registry(registry: DataFrame, selection: Selection = Selection()) -> DataFrame:
-    """The feeds of the selected source and table type; if asked, only those known to be enabled."""
+    """The feeds of the selected source and table type, in the selected states."""
     feeds = registry.where(
         (F.col("source_type") == selection.source_type) & (F.col("table_type") == selection.table_type)
     )
+    if selection.skip_disabled:
+        feeds = feeds.where("enabled IS NOT FALSE")
     return feeds.where("enabled") if selection.enabled_only else feeds
 
 
@@ -91,7 +93,35 @@ def rejected_feeds(
     return checked.select("source_config", "enabled", reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows in each named stage, 0 for an empty one."""
-    counts = [rows.agg(F.lit(name).alias("stage"), F.count("*").alias("row_count")) for name, rows in stages.items()]
-    return union_all(counts)
+def tally_addresses(registry: DataFrame, allowed: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """Every cleaned address of the selected feeds, incomplete ones too, with its `feeds` and whether it `is_target`."""
+    addresses = dedupe_targets(normalize_names(extract_targets(filter_registry(registry, selection))))
+    databases = distinct_databases(allowed).withColumn("is_allowed", F.lit(True))
+    return (
+        skew_join(addresses, databases, ["database_name"], "left")
+        .withColumn("is_complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in TABLE_KEY)))
+        .selectExpr(*TABLE_KEY, "feeds", "is_complete", "is_complete AND is_allowed IS TRUE AS is_target")
+    )
+
+
+def stage_counts(registry: DataFrame, addresses: DataFrame, key_columns: DataFrame) -> dict[str, int]:
+    """The rows left after each stage, from what a run stores anyway: its tallied addresses and its key columns.
+
+    Of the registry only the number of rows is needed, which Parquet has in its footers.
+    """
+    stages = (
+        registry.selectExpr("1 AS feed_row")
+        .unionByName(addresses.drop(*TABLE_KEY), allowMissingColumns=True)
+        .unionByName(key_columns.select(*TABLE_KEY, "total_rows"), allowMissingColumns=True)
+    )
+    totals = measure(
+        stages,
+        registry="count(feed_row)",
+        extracted="coalesce(sum(feeds), 0)",
+        complete="coalesce(sum(IF(is_complete, feeds, 0)), 0)",
+        unique_targets="count_if(is_complete)",
+        allowed_targets="count_if(is_target)",
+        key_columns="count(table_name)",
+        counted_tables="count(DISTINCT database_name, schema_name, IF(total_rows IS NULL, NULL, table_name))",
+    )
+    return totals.asDict()

@@ -27,13 +27,28 @@ TELEMETRY_TABLES = (
 )
 
 
-def _allow_list(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+def read_registry(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """All feeds of the selected registry."""
+    return read_input(spark, data_dir, selection.registry, like="registry")
+
+
+def allow_list(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The databases that may be profiled."""
     if selection.allowed_databases is None:
         return read_input(spark, data_dir, "allowed_databases")
     return literal_rows(spark, zip(selection.allowed_databases), "database_name STRING")
 
 
-def _key_columns(spark: SparkSession, data_dir: str, targets: DataFrame, selection: Selection) -> DataFrame:
+def registered_addresses(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    """The registry's tallied addresses, materialized."""
+    feeds, allowed = read_registry(spark, data_dir, selection), allow_list(spark, data_dir, selection)
+    return materialize(registry.tally_addresses(feeds, allowed, selection))
+
+
+def target_key_columns(
+    spark: SparkSession, data_dir: str, targets: DataFrame, selection: Selection = Selection()
+) -> DataFrame:
+    """The key-like columns of the targets, with primary key flag and the source's row count."""
     columns = read_input(spark, data_dir, "catalog_columns")
     keys = catalog.key_catalog(columns, declared_primary_keys(spark, data_dir), targets, selection.key_suffixes)
     return catalog.attach_row_counts(keys, catalog.stated_row_counts(read_input(spark, data_dir, "partition_stats")))
@@ -46,14 +61,14 @@ def declared_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_extract(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Each database feed's table address, as its JSON configuration spells it."""
-    feeds = registry.filter_registry(read_input(spark, data_dir, "registry"), selection)
+    feeds = registry.filter_registry(read_registry(spark, data_dir, selection), selection)
     return registry.extract_targets(feeds).select("source_type", "table_type", *TABLE_KEY)
 
 
 def registry_targets(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The clean list of registered tables in allowed databases."""
-    tables = registry.registered_tables(read_input(spark, data_dir, "registry"), selection)
-    return registry.filter_databases(tables, _allow_list(spark, data_dir, selection))
+    tables = registry.registered_tables(read_registry(spark, data_dir, selection), selection)
+    return registry.filter_databases(tables, allow_list(spark, data_dir, selection))
 
 
 def target_databases(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -66,8 +81,8 @@ def registry_rejects(
 ) -> DataFrame:
     """The database feeds that discovery passes over and why, stored as the table `registry_quarantine`."""
     rejects = registry.rejected_feeds(
-        read_input(spark, data_dir, "registry"),
-        _allow_list(spark, data_dir, selection),
+        read_registry(spark, data_dir, selection),
+        allow_list(spark, data_dir, selection),
         read_input(spark, data_dir, "catalog_columns"),
         selection,
     )
@@ -76,29 +91,15 @@ def registry_rejects(
 
 def stage_counts(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """How many rows are left after each stage between the registry and the key catalog."""
-    feeds = read_input(spark, data_dir, "registry")
-    extracted = registry.extract_targets(registry.filter_registry(feeds, selection))
-    extracted = materialize(extracted.select(*TABLE_KEY, "enabled"))
-    complete = registry.drop_incomplete(extracted)
-    unique = registry.dedupe_targets(registry.normalize_names(complete))
-    allowed = registry.filter_databases(unique, _allow_list(spark, data_dir, selection))
-    key_columns = materialize(_key_columns(spark, data_dir, allowed, selection).select(*TABLE_KEY, "total_rows"))
-    return registry.stage_counts(
-        {
-            "registry": feeds,
-            "extracted": extracted,
-            "complete": complete,
-            "unique_targets": unique,
-            "allowed_targets": allowed,
-            "key_columns": key_columns,
-            "counted_tables": key_columns.where("total_rows IS NOT NULL").select(*TABLE_KEY).distinct(),
-        }
-    )
+    addresses = registered_addresses(spark, data_dir, selection)
+    key_columns = target_key_columns(spark, data_dir, addresses.where("is_target"), selection)
+    counts = registry.stage_counts(read_registry(spark, data_dir, selection), addresses, key_columns)
+    return literal_rows(spark, counts.items(), "stage STRING, row_count BIGINT")
 
 
 def key_catalog_row_counts(spark: SparkSession, data_dir: str, selection: Selection = Selection()) -> DataFrame:
     """The key-like columns of the registered tables, with primary key flag and the source's row count."""
-    return _key_columns(spark, data_dir, registry_targets(spark, data_dir, selection), selection)
+    return target_key_columns(spark, data_dir, registry_targets(spark, data_dir, selection), selection)
 
 
 def listed_key_catalog(
@@ -128,16 +129,21 @@ def profile_keys(
     run_time: datetime,
     selection: Selection = Selection(),
     counter: profiling.DistinctCounter = profiling.count_exactly,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
-    """Measure the key-like columns of the registered tables. Catalog and records are read side by side."""
-    targets = materialize(registry_targets(spark, data_dir, selection).select(*TABLE_KEY))
+    """Measure the key-like columns of the registered tables, or of stored `targets`.
+
+    Catalog and records are read side by side.
+    """
+    if targets is None:
+        targets = materialize(registry_targets(spark, data_dir, selection).select(*TABLE_KEY))
     records = read_input(spark, data_dir, "source_records")
     if selection.extracted_before:
         records = records.where(records["extracted_at"] < instant(selection.extracted_before))
     counts, columns = concurrently(
         spark,
         lambda: materialize(profiling.landed_distinct_counts(records, targets, selection.key_suffixes, counter)),
-        lambda: materialize(_key_columns(spark, data_dir, targets, selection)),
+        lambda: materialize(target_key_columns(spark, data_dir, targets, selection)),
     )
     return conform_profile(profiling.attach_distinct_counts(columns, counts), run_time)
 

@@ -16,7 +16,7 @@ from keyscout.schemas import LINK_KEY, RELATIONSHIPS
 from keyscout.session import concurrently
 from keyscout.sources.inputs import read_input
 from keyscout.sources.scratch import materialize, output_folder
-from keyscout.sources.tables import append_table, new_version, replace_table, seed_table
+from keyscout.sources.tables import new_version, replace_table, seed_table
 from keyscout.sources.tsv import read_tsv, write_tsv
 
 
@@ -64,6 +64,7 @@ def merge_proposed_relationships(
     """Add the discovered references that nobody has entered to the table `relationships`, and return them.
 
     The table starts as a copy of the curated input. Only absent links are added, so running again adds nothing.
+    Readers see either none of a run's additions or all of them.
     """
     table = f"{output_folder(spark, output_dir)}/relationships"
     profile, columns, constraints = (
@@ -75,7 +76,7 @@ def merge_proposed_relationships(
         lambda: curation.propose_relationships(profile, classified_keys(profile), columns, constraints, run_time),
     )
     added = materialize(curation.new_links(proposals, entered))
-    append_table(added, table)
+    replace_table(entered.unionByName(added), table)
     return added.select(*LINK_KEY, "pk_name", "row_count", "column_count", "columns_name", "created_at")
 
 

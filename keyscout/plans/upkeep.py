@@ -8,12 +8,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from keyscout.operators import merging, monitoring, review, staging
-from keyscout.operators.scoring import classified_keys
+from keyscout.operators.scoring import classified_keys, classified_matches
 from keyscout.plans.inventory import declared_primary_keys
+from keyscout.schemas import INPUTS
 from keyscout.session import concurrently
-from keyscout.sources.inputs import read_input
-from keyscout.sources.scratch import materialize, output_folder
-from keyscout.sources.tables import append_table, drop_table, replace_table, seed_table
+from keyscout.sources.inputs import input_path, read_input
+from keyscout.sources.publishing import publish_name
+from keyscout.sources.scratch import materialize, output_folder, scratch_scope
+from keyscout.sources.tables import append_table, drop_table, replace_table, scan_table, seed_table, table_location
 
 FORECAST_HORIZON = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
@@ -33,9 +35,19 @@ def _stage(staged: DataFrame, output_dir: str, load: Callable[[DataFrame, str],
     return accepted
 
 
+def _append_new(accepted: DataFrame, table: str) -> DataFrame:
+    if table_location(accepted.sparkSession, table):
+        held = scan_table(accepted.sparkSession, table, staging.MEASUREMENT_KEY)
+        accepted = accepted.join(held, staging.MEASUREMENT_KEY, "left_anti").select(*accepted.columns)
+    return append_table(accepted, table)
+
+
 def conform_staged_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the usable staged measurements, typed, to the table `profile_staging`, and quarantine the others."""
-    return _stage(read_input(spark, data_dir, "staged_profiles"), output_folder(spark, output_dir), append_table)
+    """Append the usable staged measurements, typed, to the table `profile_staging`, and quarantine the others.
+
+    A column's measurement of a run that the table already holds is not added again.
+    """
+    return _stage(read_input(spark, data_dir, "staged_profiles"), output_folder(spark, output_dir), _append_new)
 
 
 def upsert_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +64,37 @@ def upsert_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged
 
 
+def publish_named_result(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "lookup_results",
+    stored_profile: str | None = None,
+    staged_profiles: str | None = None,
+) -> DataFrame:
+    """Publish the classified stored profile under a catalog name, then again with the staged runs merged into it.
+
+    Returns what a reader of that name then gets. Either input may be a catalog table or a Parquet location, and
+    defaults to the table of its name in `data_dir`.
+    """
+    stored, staged = (
+        scan_table(spark, given or input_path(data_dir, default), schema=INPUTS[default])
+        for given, default in ((stored_profile, "stored_profile"), (staged_profiles, "staged_profiles"))
+    )
+    table = f"{output_folder(spark, output_dir)}/lookups"
+
+    def publish(profile: DataFrame) -> DataFrame:
+        replace_table(classified_matches(profile), table)
+        return publish_name(spark, table, name)
+
+    with scratch_scope():
+        accepted = staging.accepted_rows(staging.judge_staged(staged))
+        _, merged = concurrently(
+            spark, lambda: publish(stored), lambda: materialize(merging.upsert_changed(stored, accepted))
+        )
+        return publish(merged)
+
+
 def profile_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each column's successive measures with their periods of validity, stored as the table `profile_history`."""
     history = merging.versions(_accepted(spark, data_dir))

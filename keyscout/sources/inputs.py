@@ -17,9 +17,9 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUTS[name]).parquet(input_path(data_dir, name))
+def read_input(spark: SparkSession, data_dir: str, name: str, like: str | None = None) -> DataFrame:
+    """Read an input table with its declared schema, or with that of the table that it is `like`."""
+    return spark.read.schema(INPUTS[like or name]).parquet(input_path(data_dir, name))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

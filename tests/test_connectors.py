@@ -9,7 +9,8 @@ from dataclasses import replace
 import duckdb
 import pytest
 
-from keyscout import Database, run_discovery
+from keyscout import Database, SourceTable, run_discovery
+from keyscout.operators.counting import column_distinct_counts
 from keyscout.plans.databases import profile_database
 from keyscout.plans.mappings import relationships_tsv_exchange
 from keyscout.sources import jdbc
@@ -72,6 +73,7 @@ TABLES = [
     "CREATE VIEW seen AS SELECT * FROM heap",
     """INSERT INTO "Tag Link" VALUES ('', 1, 'a', 1), ('', 1, 'a ', 2), ('', 50, 'A', 1), ('', 99, NULL, 1)""",
     "INSERT INTO heap VALUES (1), (1)",
+    "INSERT INTO notes VALUES ('a'), ('b'), ('it''s'), ('m'), ('x'), ('z'), (NULL)",
 ]
 
 
@@ -86,7 +88,9 @@ def database(spark):
     return Database("Depot", {"url": url}, jdbc.DERBY)
 
 
-def test_a_database_is_profiled_from_its_own_catalog(spark, database):
+@pytest.mark.parametrize("count_in_source", [False, True])
+def test_a_database_is_profiled_from_its_own_catalog(spark, database, count_in_source):
+    database = replace(database, count_in_source=count_in_source)
     assert sorted(row[2:7] for row in rows_of(profile_database(spark, database))) == [
         ("HEAP", "HEAP_ID", 0, 2, 1),
         ("IDLE", "IDLE_ID", 1, 0, 0),
@@ -97,11 +101,27 @@ def test_a_database_is_profiled_from_its_own_catalog(spark, database):
     ]
 
 
-def test_a_table_with_an_integer_key_is_read_in_ranges(spark, database):
+def test_a_table_is_read_in_ranges_of_an_integer_or_text_column(spark, database):
     database = replace(database, options={**database.options, "numPartitions": 3})
     wanted = jdbc.wanted_columns(database, jdbc.database_catalog(spark, database))
     ranges = {table.name: table.rows.rdd.getNumPartitions() for table, _ in wanted}
-    assert ranges == {"Tag Link": 3, "IDLE": 1, "HEAP": 1, "NOTES": 1}
+    assert ranges == {"Tag Link": 3, "IDLE": 1, "HEAP": 1, "NOTES": 3}
+    (notes,) = (table for table, _ in wanted if table.name == "NOTES")
+    assert bag(notes.rows) == Counter(zip(["a", "b", "it's", "m", "x", "z", None]))
+
+
+def test_a_count_that_the_database_refuses_costs_only_its_own_column(spark, database):
+    failing = replace(database, dialect=replace(jdbc.DERBY, exact_text="NO_SUCH_FUNCTION({})"), count_in_source=True)
+    counts = profile_database(spark, failing).where("table_name = 'Tag Link'")
+    assert sorted(row[3:7] for row in rows_of(counts)) == [
+        ("CODE_ID", 0, 4, None), ("LINE_ID", 1, 4, 2), ("TagId", 1, 4, 3)
+    ]
+
+
+def test_a_database_that_cannot_be_reached_fails_the_job(spark):
+    gone = SourceTable("heap", lambda: jdbc.scan_jdbc(spark, {"url": "jdbc:derby:memory:no_such_database"}, "heap"))
+    with pytest.raises(Exception, match="no_such_database"):
+        column_distinct_counts(spark, [(gone, "HEAP_ID")])
 
 
 def test_discovery_reads_only_the_registered_tables_of_allowed_live_databases(spark, database, tmp_path):

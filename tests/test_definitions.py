@@ -9,6 +9,7 @@ from keyscout.cli import reports
 from keyscout.definitions import PACKAGES, sql_definition
 from keyscout.operators import joins
 from keyscout.plans.typed_tables import SHARED_KEYS
+from keyscout.sources import buckets
 from tests.odd_estate import write_freight, write_odd_estate
 from tests.support import assert_same_table, run_side_by_side, run_sql, write_inputs
 
@@ -25,13 +26,18 @@ WITH_FALLBACKS = [
     "infer_primary_keys",
     "key_profile",
     "lookup_code_usage",
+    "lookup_dictionary_run",
     "match_join_sizes",
     "match_keys_normalized",
     "merge_proposed_relationships",
     "primary_key_violations",
     "stream_key_profile",
+    "stream_lookup_classes",
     "stream_profile_upsert",
+    "stream_table_activity",
     "stream_unresolved_codes",
+    "top_key_values",
+    "verified_lookup_scores",
 ]
 
 
@@ -70,11 +76,12 @@ def test_report_without_a_definition_copes_with_the_estate(name, outcomes):
 
 @pytest.fixture(scope="module")
 def fallback_outcomes(spark, tmp_path_factory):
-    """An odd estate and the outcomes on it when every key counts as hot, no lookup is small and sieves leak."""
+    """An odd estate and the outcomes on it when keys are hot, lookups large, sieves leaky and buckets many."""
     estate = write_odd_estate(tmp_path_factory.mktemp("fallbacks"), seed=1)
     with pytest.MonkeyPatch.context() as patch:
         for limit, value in {"TILE_SIDE": 2, "FEW_PARTNERS": 0, "MAX_BROADCAST_BYTES": 0, "SIEVE_SLOTS": 64}.items():
             patch.setattr(joins, limit, value)
+        patch.setattr(buckets, "MAX_MEAN_BUCKET_BYTES", 3_000)
         return estate, run_side_by_side(spark, {name: reports()[name] for name in WITH_FALLBACKS}, estate)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from keyscout import Discovery, Selection, run_discovery, scan_table
 from keyscout.operators.audit import ALERT_PREFIX, ALL_CLEAR
+from keyscout.sources.scratch import shared_folder
 from keyscout.sources.tables import list_tables, table_location
 from tests.support import bag, day, feed, record, rows_of, write_inputs
 
@@ -25,13 +26,41 @@ def estate(tmp_path_factory):
 
 
 def test_a_run_publishes_alerts_and_cleans_up(spark, estate, tmp_path, caplog):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.rglob("*"))
     published = run_discovery(spark, estate, str(tmp_path), day(0))
     assert sorted(rows_of(published.select("table_name", "table_name_pk", "pk_avg_fk_ratio", "lookup_class"))) == [
         ("Tag", "Tag", 0.75, "CANDIDATE"),
         ("Ticket", "Tag", 0.75, "CANDIDATE"),
     ]
-    assert caplog.messages == [f"{ALERT_PREFIX}shop.sales.Tag.TagId, shop.sales.Tag.TagId"]
-    assert list_tables(spark, str(tmp_path)) == ["lookups", "profile"]
+    assert caplog.messages == [f"{ALERT_PREFIX}shop.sales.Tag.TagId, shop.sales.Tag.TagId", "missing_mappings: 2 rows"]
+    assert list_tables(spark, str(tmp_path)) == ["lookups", "profile", "unmapped_candidates"]
+    assert set(scratch.rglob("*")) <= before
+
+
+def test_a_mistyped_allow_list_cannot_pass_for_a_quiet_run(spark, estate, tmp_path, caplog):
+    mistyped = Selection(allowed_databases=("shpo",))
+    published = run_discovery(spark, estate, str(tmp_path), day(0), selection=mistyped, keep_log=True)
+    assert published.isEmpty() and len(published.columns) == 23
+    empty = ["allowed_targets", "key_columns", "counted_tables", "published"]
+    assert caplog.messages[1:] == [f"{stage}: 0 rows" for stage in empty] and "database shpo" in caplog.messages[0]
+    assert bag(scan_table(spark, f"{tmp_path}/run_log", ["event_name", "database_name", "severity", "row_count"])) == {
+        **{(stage, None, "info", 2): 1 for stage in ("registry", "extracted", "complete", "unique_targets")},
+        **{(stage, None, "warning", 0): 1 for stage in empty},
+        ("empty_database", "shpo", "warning", None): 1,
+        ("missing_mappings", None, "info", 0): 1,
+    }
+
+
+def test_the_result_can_be_read_by_name_without_the_library(spark, estate, tmp_path):
+    reader = spark.newSession()
+    spark.range(7).write.saveAsTable("named_lookups")
+    for enabled_only, rows in ((False, 2), (True, 1)):
+        selection = Selection(enabled_only=enabled_only)
+        run_discovery(spark, estate, str(tmp_path), day(0), selection=selection, publish_as="default.named_lookups")
+        assert reader.sql("SELECT lookup_class FROM named_lookups").count() == rows
+    (aside,) = spark.catalog.listTables(pattern="named_lookups_replaced_*")
+    assert scan_table(spark, aside.name).count() == 7
 
 
 def test_a_table_that_drops_out_stays_in_the_profile_but_not_in_the_result(spark, estate, tmp_path, caplog):
@@ -41,7 +70,8 @@ def test_a_table_that_drops_out_stays_in_the_profile_but_not_in_the_result(spark
         published = run_discovery(spark, estate, output, day(1), selection=Selection(enabled_only=True))
     assert rows_of(published.select("table_name", "table_name_pk", "load_ts")) == [("Ticket", None, day(0))]
     assert scan_table(spark, f"{output}/profile").count() == 2
-    assert caplog.messages == [ALL_CLEAR]
+    assert caplog.messages[-3:] == ["published: 1 rows", ALL_CLEAR, "missing_mappings: 0 rows"]
+    assert [record.message for record in caplog.records if record.levelno > logging.INFO] == ["counted_tables: 0 rows"]
 
 
 def test_a_restart_by_another_application_hides_the_leftover_staging_table(spark, estate, tmp_path):

@@ -83,6 +83,14 @@ def test_an_upsert_quarantines_what_it_cannot_merge(spark, tmp_path):
     assert bag(scan_table(spark, f"{output}/profile_quarantine")) == Counter(expected)
 
 
+def test_conforming_again_adds_only_new_measurements(spark, tmp_path):
+    for runs in (1, 2, 2):
+        staged = [profile_row("A", "Id", "1", "5", "5", at) for at in range(runs)]
+        estate = write_inputs(tmp_path / f"in{runs}", staged_profiles=staged)
+        conformed = upkeep.conform_staged_profiles(spark, estate, str(tmp_path / "out"))
+        assert sorted(rows_of(conformed)) == [profile_row("A", "Id", 1, 5, 5, at) for at in range(runs)]
+
+
 def test_proposals_are_added_once_and_leave_existing_entries_alone(spark, data_root, tmp_path):
     estate, output = str(data_root / "sf0.001"), str(tmp_path)
     added = mappings.merge_proposed_relationships(spark, estate, output).count()

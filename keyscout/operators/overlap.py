@@ -74,6 +74,53 @@ def compare_name_matches(
     )
 
 
+def believed_references(profile: DataFrame, blocks: DataFrame, min_containment: float) -> DataFrame:
+    """The profile's primary keys, each with the number of same-named `columns` that the values do not refute.
+
+    Also gives the `mean_values` of these columns. A key refutes a column if both have values and it holds less than
+    `min_containment` of the column's. `blocks` are materialized value sets, and the profile has one row per column.
+
+    Name matches are never listed. Columns without values are totalled per name, and so are those with the same set
+    of values, by a 128-bit digest. Of these kinds of columns, only those that share a block of values are compared.
+    """
+    blocks = blocks.where("members <> 0")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *BLOCK_KEY, "members")) for seed in range(2)))
+    sets = blocks.groupBy(*COLUMN_KEY).agg(value_count().alias("size"), digest.alias("digest"))
+    columns = materialize(profile.join(sets, COLUMN_KEY, "left").withColumn("kind", F.struct("size", "digest")))
+    kinds = materialize(
+        columns.groupBy(*NAME_KEY, "kind").agg(
+            F.min("table_name").alias("table_name"),
+            F.expr("bool_or(is_pk = 1) AS has_key"),
+            F.expr("struct(count(*) AS n, sum(1D * distinct_values) AS sum, count(distinct_values) AS known) AS tally"),
+        )
+    )
+    samples = materialize(skew_join(blocks, kinds, COLUMN_KEY))
+    key_samples = samples.where("has_key").selectExpr(*NAME_KEY, *BLOCK_KEY, "kind AS key_kind", "members AS held")
+    contained = (
+        pair_join(samples, key_samples, [*NAME_KEY, *BLOCK_KEY])
+        .where(f"members & held <> 0 AND key_kind.size >= {min_containment}D * kind.size")
+        .groupBy(*NAME_KEY, "key_kind", "kind", "tally")
+        .agg(value_count(F.expr("members & held")).alias("shared"))
+        .where(f"shared / kind.size >= {min_containment}D")
+    )
+
+    def tally(condition: str = "true") -> str:
+        sums = (f"coalesce(sum(IF({condition}, tally.{part}, 0)), 0) AS {part}" for part in ("n", "sum", "known"))
+        return f"struct({', '.join(sums)})"
+
+    by_kind = contained.groupBy(*NAME_KEY, F.col("key_kind").alias("kind")).agg(F.expr(f"{tally()} AS contained"))
+    by_name = kinds.groupBy(*NAME_KEY).agg(
+        F.expr(f"{tally()} AS named"), F.expr(f"{tally('kind.size IS NULL')} AS valueless")
+    )
+    keys = skew_join(skew_join(columns.where("is_pk = 1"), by_name, NAME_KEY), by_kind, [*NAME_KEY, "kind"], "left")
+    believed = "IF(kind.size IS NULL, named.{0}, contained.{0} + valueless.{0})".format
+    return keys.selectExpr(
+        *profile.columns,
+        f"{believed('n')} AS columns",
+        f"try_divide({believed('sum')}, {believed('known')}) AS mean_values",
+    )
+
+
 def sole_primary_keys(primary_keys: DataFrame) -> DataFrame:
     """The primary keys that consist of one column."""
     tables = primary_keys.groupBy(*TABLE_KEY).agg(

@@ -11,7 +11,8 @@ from keyscout.functions.scoring import lookup_class, lookup_flag, name_score, si
 from keyscout.operators.joins import skew_join
 from keyscout.operators.matching import MATCH_KEY, MatchRule, key_rows, match_keys
 from keyscout.operators.merging import add_missing_columns
-from keyscout.schemas import COLUMN_KEY, PK_KEY, SCORE_COLUMNS, SCORES
+from keyscout.operators.overlap import believed_references
+from keyscout.schemas import COLUMN_KEY, MEASURES, PK_KEY, SCORE_COLUMNS, SCORES
 
 KEY_MEASURES = ["is_pk_pk", "total_rows_pk", "distinct_values_pk"]
 
@@ -92,7 +93,9 @@ def attach_scores(matches: DataFrame, scores: DataFrame) -> DataFrame:
     incoming = scores.select(*PK_KEY, F.struct(*SCORE_COLUMNS).alias("_scores"))
     new = F.col("_scores")
     updates = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in SCORE_COLUMNS}
-    return skew_join(widened, incoming, PK_KEY, "left").withColumns(updates).select(*widened.columns)
+    # Unmatched rows all have the null key, so they go around the join.
+    matched = skew_join(widened.where("database_name_pk IS NOT NULL"), incoming, PK_KEY, "left")
+    return matched.withColumns(updates).select(*widened.columns).union(widened.where("database_name_pk IS NULL"))
 
 
 def score_lookups(matches: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
@@ -113,17 +116,22 @@ def classified_keys(
 
 
 def verified_keys(
-    profile: DataFrame, compared: DataFrame, min_containment: float = 0.5, rules: ScoringRules = ScoringRules()
+    profile: DataFrame, blocks: DataFrame, min_containment: float = 0.5, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Each primary key's score by name, and its score without the matches that the landed values refute.
 
-    `compared` has the figures of `overlap.compare_name_matches`. A match is refuted if the key has values but holds
-    less than `min_containment` of the column's. Without values on both sides, the name is believed.
+    `blocks` are the columns' materialized value sets. A match is refuted if the key has values but holds less than
+    `min_containment` of the column's. Without values on both sides, the name is believed.
     """
-    refuted = compared.where(f"pk_values > 0 AND containment < {min_containment}")
-    upheld = match_keys(profile).join(refuted, [*COLUMN_KEY, "table_name_pk"], "left_anti")
+    if not 0 < min_containment <= 1:
+        raise ValueError("min_containment must be above 0 and at most 1")
+    metrics = believed_references(profile, blocks, min_containment).select(
+        *renamed([*COLUMN_KEY, *MEASURES], [*PK_KEY, *KEY_MEASURES]),
+        F.col("columns").alias("pk_num_fk_columns"),
+        F.try_divide("mean_values", "distinct_values").alias("pk_avg_fk_ratio"),
+    )
     verdict = ["pk_num_fk_columns", "pk_lookup_score", "lookup_class"]
-    verified = classify(lookup_score(score_components(pk_metrics(upheld), rules), rules), rules).select(
+    verified = classify(lookup_score(score_components(metrics, rules), rules), rules).select(
         *PK_KEY, *renamed(verdict, ["verified_fk_columns", "verified_score", "verified_class"])
     )
     return classified_keys(profile, rules).select(*PK_KEY, *verdict).join(verified, PK_KEY)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyscout.operators import landed, overlap
+from keyscout.operators import landed, overlap, profiling
+from keyscout.operators.records import value_sets
 from keyscout.operators.scoring import verified_keys
-from keyscout.plans.inventory import declared_primary_keys, key_profile
+from keyscout.plans.inventory import declared_primary_keys, registry_targets, target_key_columns
 from keyscout.schemas import COLUMN_KEY
 from keyscout.session import concurrently
 from keyscout.sources.inputs import read_input
+from keyscout.sources.scratch import materialize
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +55,13 @@ def match_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verified_lookup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered key's score and class before and after dropping the name matches that its values refute."""
-    profile, compared = concurrently(
+    targets = materialize(registry_targets(spark, data_dir))
+    blocks, columns = concurrently(
         spark,
-        lambda: key_profile(spark, data_dir),
-        lambda: _name_matches(spark, data_dir, "pk_values", "containment"),
+        lambda: materialize(value_sets(profiling.target_key_cells(_records(spark, data_dir), targets))),
+        lambda: materialize(target_key_columns(spark, data_dir, targets)),
     )
-    return verified_keys(profile, compared)
+    return verified_keys(materialize(profiling.attach_distinct_counts(columns, profiling.count_blocks(blocks))), blocks)
 
 
 def inclusion_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

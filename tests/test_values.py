@@ -5,6 +5,7 @@ import random
 import pytest
 
 from keyscout.operators import decoding, landed, overlap, scoring
+from keyscout.operators.records import cells, unique_records, value_sets
 from keyscout.schemas import COLUMNS, PROFILE, RECORDS, RELATIONSHIPS
 from tests.support import entry, profile_row, record, rows_of
 
@@ -39,15 +40,34 @@ def test_a_name_match_is_measured_without_running_the_join(records, keys):
     ]
 
 
-def test_refuted_matches_stop_counting_towards_the_score(frame, records, keys):
+def test_refuted_matches_stop_counting_towards_the_score(frame, records):
     data = records(Tag=column("Id", "12"), Related=column("Id", "1"), Namesake=column("Id", "789"))
     profile = frame(
         [profile_row(name, "Id", int(name == "Tag")) for name in ("Tag", "Related", "Namesake", "Remote")], PROFILE
     )
-    (key,) = scoring.verified_keys(profile, overlap.compare_name_matches(data, keys("Tag.Id"))).collect()
+    (key,) = scoring.verified_keys(profile, value_sets(cells(data))).collect()
     assert (key.pk_num_fk_columns, key.verified_fk_columns) == (4, 3) and key.verified_score < key.pk_lookup_score
 
 
+def test_verified_references_equal_a_comparison_of_all_pairs(frame, records):
+    dice = random.Random(3)
+    held = {f"T{n}": set(dice.sample(["1", "2", "3", "70", "71", "x"], dice.randrange(5))) for n in range(40)}
+    rows = [profile_row(table, "Id", number % 2, distinct=len(held[table])) for number, table in enumerate(held)]
+    blocks = value_sets(cells(records(**{table: column("Id", [*values, None]) for table, values in held.items()})))
+    found = overlap.believed_references(frame(rows, PROFILE), blocks, 0.5).collect()
+    assert len(found) == 20
+    for row in found:
+        key = held[row.table_name]
+        believed = [len(values) for values in held.values() if not key or 2 * len(values & key) >= len(values)]
+        assert (row.columns, row.mean_values) == (len(believed), pytest.approx(sum(believed) / len(believed)))
+
+
+def test_records_count_once_however_often_they_are_delivered(frame):
+    deliveries = {-70: 2, -1: 1, 0: 3, 1: 1, 63: 2, 64: 4, 65: 1, 200: 2, 201: 1, 2**63 - 1: 2}
+    delivered = [record(number, "T", {"Id": "1"}) for number, times in deliveries.items() for _ in range(times)]
+    assert sorted(row[0] for row in rows_of(unique_records(frame(delivered, RECORDS), "cells"))) == list(deliveries)
+
+
 def test_inclusions_near_the_limit_equal_a_comparison_of_all_pairs(records, keys):
     dice = random.Random(2)
     universe = [*map(str, range(0, 3000, 13)), *(f"c{number}" for number in range(60))]

@@ -60,7 +60,8 @@ def test_the_threshold_takes_in_a_second_part_of_the_article():
 
 
 def test_blocks_are_cleaned_and_nothing_else_is_dropped():
-    page = """<article><p> Fish &amp;amp;\n\t<i>ch</i>ips&nbsp;&#233;&#x20AC; <a href="/">here</a><!-- no --></p><p>&nbsp;
+    page = """<article><p> Fish &amp;amp;\n\t<i>ch</i>ips&nbsp;&#233;&#x20AC; <a href="/">here</a><!-- no --></p>
+        <p>&nbsp;
         <p hidden>no<p style="display: none">no</p><p>x</p><p>x</p><p><a href="/">One link</a></p><ul><li>a<li>b</ul>
         <pre>1 &lt; 2 <span class="comment"># yes</span></pre><svg><title>no</title><text>no</text></svg></article>"""
     assert article_of(page).split("\n") == ["Fish &amp; chips é€ here", "x", "x", "One link", "a", "b", "1 < 2 # yes"]

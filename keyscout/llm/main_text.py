@@ -21,8 +21,11 @@ from keyscout.llm.dom import FURNITURE_TAGS, HEADINGS, TEXT, Node, parse_blocks
 # The parts that an article is made of, as opposed to the containers that lay out a page.
 PROSE_TAGS = frozenset([TEXT, *HEADINGS, *"blockquote dd dl dt figcaption figure li ol p pre ul".split()])
 
-# How much more a density sum counts inside what the page itself marks as its article.
+# How much more a density sum counts inside what the page itself marks as its article, and inside the smallest
+# element that holds the headline together with so many characters of other text.
 ARTICLE_BONUS = 10
+HEADLINE_BONUS = 4
+MIN_STORY_CHARS = 100
 
 # A subtree apart from the article is taken in only if its density sum reaches this share of the greatest.
 MIN_SHARE = 0.4
@@ -56,8 +59,7 @@ def article_of(html: str) -> str:
     _settle_furniture(nodes)
     _measure(nodes)
     content = [node for node in nodes if not node.is_furniture]
-    best = max(content, key=lambda node: node.density_sum * (ARTICLE_BONUS if node.in_article else 1))
-    return "\n".join(node.text for node in _select(content, best) if node.text)
+    return "\n".join(node.text for node in _select(content, _weighted_sums(content)) if node.text)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -103,14 +105,27 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
-def _select(content: list[Node], best: Node) -> list[Node]:
+def _weighted_sums(content: list[Node]) -> dict[Node, float]:
+    headline = next((node for node in content if node.tag == "h1" and node.link_chars < node.chars / 2), None)
+    stories = (node for node in _path(headline) if node.chars - node.link_chars >= headline.chars + MIN_STORY_CHARS)
+    under_headline, sums = {next(stories, content[0])}, {}
+    for node in content:
+        if node.parent in under_headline:
+            under_headline.add(node)
+        bonus = ARTICLE_BONUS if node.in_article else 1
+        sums[node] = node.density_sum * bonus * (HEADLINE_BONUS if node in under_headline else 1)
+    return sums
+
+
+def _select(content: list[Node], sums: dict[Node, float]) -> list[Node]:
     """The nodes of the best subtree and of those that pass the threshold, without the menus among them."""
+    best = max(sums, key=sums.get)
     path = list(_path(best))
     threshold = min(node.density for node in path)
     # The best node may be a part of the article, such as one long paragraph or the body under its headline.
     marked = next((node for node in path if node.is_article and node.tag != "main"), None)
     root = marked or next(node for node in path if node.tag not in PROSE_TAGS)
-    roots = {root} if marked else {root, *_further_subtrees(content, root, threshold, MIN_SHARE * best.density_sum)}
+    roots = {root} if marked else {root, *_further_subtrees(sums, root, threshold, MIN_SHARE * sums[best])}
 
     selected = {}
     for node in content:
@@ -121,24 +136,25 @@ def _select(content: list[Node], best: Node) -> list[Node]:
     return list(selected)
 
 
-def _further_subtrees(content: list[Node], root: Node, threshold: float, min_sum: float) -> Iterator[Node]:
+def _further_subtrees(sums: dict[Node, float], root: Node, threshold: float, min_sum: float) -> Iterator[Node]:
     """Walk down from the body through nodes that pass the threshold, to the other parts of an unmarked article."""
     on_path = set(_path(root))
     passable = set(on_path)
-    for node in content:
+    headed = {node.parent for node in sums if node.tag == "h1"}
+    for node in sums:
         if node in on_path or node.parent not in passable or node.in_article != root.in_article:
             continue
-        if node.parent is root.parent and _continues(node, root):
+        if node.parent is root.parent and _continues(node, root, node in headed):
             yield node
         elif node.density >= threshold:
             passable.add(node)
-            if node.density_sum >= min_sum and node.tags > 2:
+            if sums[node] >= min_sum and node.tags > 2:
                 yield node
 
 
-def _continues(sibling: Node, root: Node) -> bool:
+def _continues(sibling: Node, root: Node, holds_headline: bool) -> bool:
     """Whether a sibling of the article is its headline, a paragraph in the same container, or a section like it."""
     is_alike = (sibling.tag, sibling.style_class) == (root.tag, root.style_class)
-    is_prose = sibling.tag in PROSE_TAGS and root.parent.tag != "body"
+    is_prose = (holds_headline or sibling.tag in PROSE_TAGS) and root.parent.tag != "body"
     belongs = sibling.tag == "h1" or is_prose or (is_alike and (root.tag == "section" or root.style_class))
     return bool(belongs) and sibling.link_chars < sibling.chars / 2

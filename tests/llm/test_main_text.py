@@ -44,6 +44,7 @@ LAYOUTS = {
         <section><p>{LINES[2]}<p>{LINES[3]}</section></div>""",
     "line breaks": f"<ul>{LINKS}</ul><div>{HEADLINE}{'<br><br>'.join(LINES)}</div>",
     "an unclosed menu": f"<nav><ul>{LINKS}</ul><article>{HEADLINE}{STORY.replace('</p>', '<b>')}",
+    "a separate heading": f"<ul>{LINKS}</ul><div><div>{HEADLINE}</div><div>{STORY}</div></div><div>© Daily</div>",
     "no containers": HEADLINE + STORY,
 }
 
@@ -59,6 +60,11 @@ def test_the_threshold_takes_in_a_second_part_of_the_article():
     assert article_of(page).split("\n") == LINES * 2
 
 
+def test_a_short_story_is_told_from_unmarked_clutter_by_its_headline():
+    clutter = f"<div>{NOTICE}</div><ul>{LINKS}</ul>"
+    assert article_of(f"{clutter}<div>{HEADLINE}<p>{LINES[0]}</p></div>{clutter * 2}") == f"Flood\n{LINES[0]}"
+
+
 def test_blocks_are_cleaned_and_nothing_else_is_dropped():
     page = """<article><p> Fish &amp;amp;\n\t<i>ch</i>ips&nbsp;&#233;&#x20AC; <a href="/">here</a><!-- no --></p>
         <p>&nbsp;

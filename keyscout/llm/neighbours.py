@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from keyscout.llm.batches import offsets_of
 from keyscout.llm.centroids import CentroidGraph, fit_centroid_graph
 from keyscout.llm.inner_products import MATCHES, matrix_of, rank_matches, top_matches
+from keyscout.llm.sampling import bounded_sample
 from keyscout.session import shuffle_partitions
 from keyscout.sources.inputs import empty_rows
 from keyscout.sources.scratch import spill
@@ -107,7 +108,8 @@ def build_index(
         return np.column_stack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1)))])
 
     lists = min(max_lists, 2 * math.isqrt(rows))
-    sample = _sample(vectors, rows, min(SAMPLE_PER_LIST * lists, max(1, max_sample_values // dimensions)))
+    sample_size = min(SAMPLE_PER_LIST * lists, max(1, max_sample_values // dimensions))
+    sample = bounded_sample(vectors, sample_size, *vectors.columns).toArrow()
     graph = fit_centroid_graph(lifted(sample), max(1, min(lists, len(sample) // 8)))
 
     def post(embeddings):
@@ -165,19 +167,12 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
     return usable if dimensions is None else usable.where(F.size("embedding") == dimensions)
 
 
-def _sample(vectors: DataFrame, rows: int, size: int) -> pa.Table:
-    """At most `size` of the rows, those with the least hashes. A filter spares the sort nearly all of the others."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id", "embedding"), 11) / 2**53
-    sample = vectors.where(draw * rows < 2 * size + 100).orderBy(draw).limit(size).toArrow()
-    return sample if len(sample) else vectors.orderBy(draw).limit(size).toArrow()
-
-
 def _calibrated_router(index: VectorIndex, queries: DataFrame, count: int, target_recall: float) -> _Router:
     """The router with the least ratio at which sampled queries reach the lists of enough of their true neighbours."""
     sizes = index.list_sizes.toArrow()
     homes = np.bincount(sizes["list"].to_numpy(), sizes["homes"].to_numpy(), len(index.graph.centroids))
     router = _Router(index.graph, homes, count + 1)
-    sample = _sample(queries, queries.count(), RECALL_QUERIES)
+    sample = bounded_sample(queries, RECALL_QUERIES, *queries.columns).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyscout.llm.batches import PIECE_BYTES, or_empty, over_texts, pieces
+from keyscout.llm.sampling import bounded_sample
 from keyscout.llm.simhash import shingle_hashes
 from keyscout.llm.toxicity import PRIOR_BIAS, PRIOR_INSULT, PRIOR_WEIGHTS, STEM_MARK, ToxicityModel
 from keyscout.llm.words import tokenize
-from keyscout.sources.scratch import discard, measure, spill
+from keyscout.sources.scratch import measure, scratch_scope, spill
 
 MAX_DOCS_PER_LABEL = 10_000
 MAX_TERMS = 1_000
@@ -48,25 +49,22 @@ def train_toxicity_model(
     toxic, and of the texts under one id the least counts. Unless both labels occur, the untrained model is returned.
     Only the sample's matches are collected: at most one number per document and term.
     """
-    sample = _sample(docs, labels, max_docs_per_label)
-    copies = _near_copies(sample)
-    training = sample.join(F.broadcast(copies), "doc_id", "left_anti")
     model = ToxicityModel()
-    if measure(training, labels="count(DISTINCT toxic)").labels == 2:
+    with scratch_scope():
+        sample = _sample(docs, labels, max_docs_per_label)
+        training = sample.join(F.broadcast(_near_copies(sample)), "doc_id", "left_anti")
+        if measure(training, labels="count(DISTINCT toxic)").labels < 2:
+            return model
         terms = tuple(dict.fromkeys([*model.terms, *_telling_terms(training, max_terms)]))
         model = replace(model, terms=terms, weights=(1.0,) * len(terms))
         # Which passage of a text is the worst depends on the weights, so it is chosen again once they are known.
-        model = _refit(_refit(model, training), training)
-    discard(sample, copies)
-    return model
+        return _refit(_refit(model, training), training)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    labels = labels.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
-    toxic, clean = (
-        labels.where(label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in ("toxic", "NOT toxic")
-    )
+    labels = spill(labels.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
+    toxic, clean = (bounded_sample(labels.where(label), per_label, "doc_id") for label in ("toxic", "NOT toxic"))
     chosen = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     return spill(chosen.groupBy("doc_id", "toxic").agg(F.make_valid_utf8(or_empty(F.min("text"))).alias("text")))
 
@@ -117,7 +115,6 @@ def _telling_terms(training: DataFrame, max_terms: int) -> list[str]:
         & (~F.col("term").endswith(STEM_MARK) | (F.col("forms") >= MIN_STEM_FORMS))
     )
     ranked = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(max_terms).select("term").collect()
-    discard(words)
 
     chosen, chosen_stems = [], []
     for (term,) in ranked:

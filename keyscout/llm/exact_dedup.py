@@ -44,10 +44,10 @@ def misra_gries(batches: Iterable[Iterable[bytes]], counters: int) -> Counter:
 
 
 def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """(`digest`, `winner`, `group_size`) for each repeated digest that holds over 1 / (counters + 1) of the rows.
+    """(`digest`, `winner`, `group_size`), counted exactly, for at most `counters` frequent digests.
 
-    Summaries stay valid when they are added up and cut back to their largest counters (Agarwal et al., 2012), so
-    the candidates include every such digest. Neither they nor the result can have more than `counters` rows.
+    The partitions' summaries are added up, and a digest is a candidate if even that undercount is over a share of
+    1 / (counters + 1) of the rows. Every digest with twice that share is therefore among them.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,13 +56,9 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     summaries = digests.select("digest").mapInArrow(summarize, "digest BINARY, seen BIGINT")
     merged = summaries.groupBy("digest").agg(F.sum("seen").alias("seen"))
-    candidates = merged.orderBy(F.desc("seen"), "digest").limit(counters)
-    verified = (
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.max("entry").alias("winner"), F.count("*").alias("group_size"))
-    )
-    return spill(verified.where(F.col("group_size") > max(1, digests.count() / (counters + 1))))
+    candidates = merged.where(F.col("seen") > max(1, digests.count() / (counters + 1)))
+    groups = digests.join(F.broadcast(candidates), "digest", "left_semi").groupBy("digest")
+    return spill(groups.agg(F.max("entry").alias("winner"), F.count("*").alias("group_size")))
 
 
 def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:

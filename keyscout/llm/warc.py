@@ -15,7 +15,7 @@ from itertools import chain
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from keyscout.llm.warc_records import Record, encode_record, labelled_digest, re
 from keyscout.sources.scratch import discard, spill
 
 ARCHIVE_BYTES = 2**28
+ARCHIVE_COLUMNS = "path STRING, records BIGINT, bytes BIGINT"
 RECORD_COLUMNS = (
     "path STRING, offset BIGINT, record_type STRING, record_id STRING, refers_to_record STRING, page_id BIGINT, "
     "url STRING, payload_digest STRING, fields MAP<STRING, STRING>, http_fields MAP<STRING, STRING>, payload BINARY"
@@ -53,8 +54,9 @@ def write_warc(
     others revisit it. Null ids come last and ties go by URL. A row that is repeated in full is the same capture,
     written again under the same record id. A null html is an empty payload, and a null URL is written `about:blank`.
 
-    A task starts a new file after `archive_bytes`. Files get their names only when complete, and a retried task
-    replaces its own, so a lost executor leaves neither torn nor doubled records. Files of other runs are untouched.
+    A task starts a new file after `archive_bytes`. Files are hidden until all tasks have succeeded, and then only
+    those of the attempts that Spark accepted get their names. So a lost executor leaves neither torn nor doubled
+    records. Files of other runs are untouched.
     """
     run = uuid.uuid4()
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -77,8 +79,9 @@ def write_warc(
             yield pa.RecordBatch.from_pylist([_write_archive(path, chain([first], members), archive_bytes)])
 
     planned = attach_groups(rows, repeats, "content").select("capture", "original", "payload")
-    archives = spill(planned.mapInArrow(write, "path STRING, records BIGINT, bytes BIGINT"))
-    discard(repeats)
+    accepted = spill(planned.mapInArrow(write, f"{ARCHIVE_COLUMNS}, hidden STRING"))
+    archives = spill(accepted.mapInArrow(_reveal, ARCHIVE_COLUMNS))
+    discard(repeats, accepted)
     return archives
 
 
@@ -188,19 +191,28 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 
 
 def _write_archive(path: str, members: Iterator[bytes], limit: int) -> dict:
-    """Write members to one file until it reaches `limit` bytes, leaving the rest in the iterator."""
+    """Write members to one hidden file until it reaches `limit` bytes, leaving the rest in the iterator."""
     files, final = _locate(path)
     folder = posixpath.dirname(final)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.open"
+    hidden = f"{folder}/.{uuid.uuid4().hex}.open"
     files.create_dir(folder)
     records = size = 0
-    with files.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
+    with files.open_output_stream(hidden, compression=None, buffer_size=2**20) as stream:
         for member in members:
             records, size = records + 1, size + stream.write(member)
             if size >= limit:
                 break
-    files.move(unfinished, final)
-    return {"path": path, "records": records, "bytes": size}
+    return {"path": path, "records": records, "bytes": size, "hidden": hidden}
+
+
+def _reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give hidden archives their names, unless an earlier attempt has done so."""
+    for batch in batches:
+        for archive in batch.to_pylist():
+            files, final = _locate(archive["path"])
+            if files.get_file_info(final).type == FileType.NotFound:
+                files.move(archive["hidden"], final)
+        yield batch.drop_columns("hidden")
 
 
 def _read_archive(path: str) -> Iterator[Record]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,21 +79,22 @@ def expand_examples(
     is empty, and the rows without a `conv_id` form one conversation.
     """
     turns = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.floor(F.col("turn") / turns_per_part).alias("stretch"),
-        "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    ).withColumn("slot", F.struct("conversation", "stretch"))
-    long_slots = _long_conversations(turns, turns_per_part)
-    placed = attach_groups(turns, long_slots, "slot")
-
-    replies = _parts(placed, template, keep_unanswered, turns_per_part).selectExpr("*", "inline(targets)")
-    replies = replies.selectExpr("conv_id", "example", "part", "left(text, text_end) AS text", "loss", "is_last")
-    if long_slots.isEmpty():
-        return replies
-    long_parts = spill(_parts(placed.where("parts IS NOT NULL"), template, keep_unanswered, turns_per_part))
-    return replies.unionByName(_context_rows(long_parts), allowMissingColumns=True)
+        F.struct("conv_id").alias("conversation"), "turn", *(or_empty(name).alias(name) for name in ("role", "text"))
+    )
+    lengths = turns.groupBy("conversation").agg(F.count("*").alias("group_size"), F.min("turn"), F.max("turn"))
+    long = spill(lengths.toDF("conversation", "group_size", "first", "last").where(f"group_size > {turns_per_part}"))
+
+    # A slot is a whole conversation, or of a long one a stretch of turn numbers that holds about one part's turns.
+    stretch = F.expr(f"floor((1D * turn - first) * group_size / (1D * last - first + 1) / {turns_per_part}) AS stretch")
+    slotted = attach_groups(turns, long, "conversation").withColumn("slot", F.struct("conversation", stretch))
+    gather = partial(_parts, template=template, keep_unanswered=keep_unanswered, turns_per_part=turns_per_part)
+
+    alone = {"turns_before": F.lit(0), "parts_before": F.lit(0), "turns": F.lit(None), "parts": F.lit(1)}
+    examples = _reply_rows(gather(slotted.where("group_size IS NULL").withColumns(alone)))
+    if long.isEmpty():
+        return examples
+    parts = spill(gather(_with_positions(slotted.where("group_size IS NOT NULL").drop("group_size"), turns_per_part)))
+    return examples.union(_reply_rows(parts)).unionByName(_context_rows(parts), allowMissingColumns=True)
 
 
 def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -100,8 +102,8 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.substring("text", F.col("loss.start") + 1, F.col("loss.length")))
 
 
-def _long_conversations(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """For each slot (a stretch of turn numbers) of the conversations that need several parts: what comes before it."""
+def _with_positions(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add how many turns and parts a row's conversation has, in all and before its slot, from one count per slot."""
     slots = turns.groupBy("slot").agg(F.count("*").alias("group_size"))
     own_parts = F.ceil(F.col("group_size") / turns_per_part)
     whole = Window.partitionBy("slot.conversation")
@@ -112,7 +114,7 @@ def _long_conversations(turns: DataFrame, turns_per_part: int) -> DataFrame:
         "turns": F.sum("group_size").over(whole),
         "parts": F.sum(own_parts).over(whole),
     }
-    return spill(slots.withColumns(totals).where("parts > 1"))
+    return attach_groups(turns, spill(slots.withColumns(totals)), "slot")
 
 
 def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
@@ -150,6 +152,12 @@ def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, tur
     )
 
 
+def _reply_rows(parts: DataFrame) -> DataFrame:
+    """For each example, the part that it ends in, up to and including its last turn."""
+    targets = parts.selectExpr("*", "inline(targets)")
+    return targets.selectExpr("conv_id", "example", "part", "left(text, text_end) AS text", "loss", "is_last")
+
+
 def _context_rows(parts: DataFrame) -> DataFrame:
     """Each part once for every example that ends in a later part. Every pair of parts is a key of its own."""
     key, tasks = ["conversation", "part", "later"], shuffle_partitions(parts.sparkSession)

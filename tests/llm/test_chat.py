@@ -78,6 +78,11 @@ def test_a_long_conversation_is_cut_into_parts_that_join_up_to_the_same_examples
     assert all(text.count("</s>") <= 4 for (text,) in rows_of(in_parts.select("text")))
 
 
+def test_a_short_conversation_is_one_part_however_its_turns_are_numbered(frame):
+    turns = frame([(1, turn, "assistant", "a") for turn in (-(2**63), 10**12, 2**63 - 1, None)], TURNS)
+    assert sorted(rows_of(expand_examples(turns).select("example", "part"))) == [(1, 0), (2, 0), (3, 0), (4, 0)]
+
+
 def test_the_sample_can_be_read_back(spark, sample):
     turns = read_table(spark, sample, "conversations")
     examples = expand_examples(turns, keep_unanswered=True)

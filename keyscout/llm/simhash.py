@@ -22,7 +22,7 @@ from keyscout.llm.bktree import build_tree, search_trees
 from keyscout.llm.groups import apply_verdicts, attach_groups, boxed
 from keyscout.operators.graph import connected_components
 from keyscout.operators.rows import union_all
-from keyscout.sources.scratch import discard, spill
+from keyscout.sources.scratch import scratch_scope, spill
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -91,18 +91,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_tree_size:
             probes, found = search_trees(batch["tree"].to_pylist(), batch["fingerprint"].to_numpy(), max_distance)
             yield _spanning_forest(probes[found < probes], found[found < probes])
 
-    members, scratch = _shard_members(fingerprints, max_distance, max_tree_size)
-    shards = members.groupBy("shard").agg(F.collect_set("fingerprint").alias("members")).where("size(members) > 1")
-    tree = F.arrow_udf(plant, "binary")("members")
-    trees = spill(shards.select("shard", F.size("members").alias("group_size"), tree.alias("tree")))
-    probes = attach_groups(members, trees, "shard").where("tree IS NOT NULL").select("fingerprint", "tree")
-    links = spill(probes.mapInArrow(search, "src BIGINT, dst BIGINT"))
-    discard(trees, *scratch)
-    return links
+    with scratch_scope() as keep:
+        members = _shard_members(fingerprints, max_distance, max_tree_size)
+        shards = members.groupBy("shard").agg(F.collect_set("fingerprint").alias("members")).where("size(members) > 1")
+        tree = F.arrow_udf(plant, "binary")("members")
+        trees = spill(shards.select("shard", F.size("members").alias("group_size"), tree.alias("tree")))
+        probes = attach_groups(members, trees, "shard").where("tree IS NOT NULL").select("fingerprint", "tree")
+        return keep(spill(probes.mapInArrow(search, "src BIGINT, dst BIGINT")))
 
 
-def _shard_members(fingerprints: DataFrame, max_distance: int, max_size: int) -> tuple[DataFrame, list[DataFrame]]:
-    """(`shard`, `fingerprint`) with at most `max_size` members per shard, and the spills that these rest on.
+def _shard_members(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
+    """(`shard`, `fingerprint`) with at most `max_size` members per shard.
 
     A shard holds the fingerprints that agree in the bits of a mask. Of max_distance + 2 blocks of bits, linked
     fingerprints agree in at least two. A crowded shard is split likewise: the bits in which its members vary are
@@ -115,15 +114,14 @@ def _shard_members(fingerprints: DataFrame, max_distance: int, max_size: int) ->
     finer_masks = f"""transform(sequence(0, {max_distance}), part -> aggregate(
         filter({varying_bits}, (bit, place) -> place % {max_distance + 1} = part), shard.mask, (mask, bit) -> mask | bit
     ))"""
-    settled, scratch = [], []
+    settled = []
     while True:
         sizes = members.groupBy("shard").agg(
             F.count("*").alias("group_size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
         )
         crowded = spill(sizes.where(F.col("group_size") > max_size).withColumn("masks", F.expr(finer_masks)))
-        scratch += [members, crowded]
         if crowded.isEmpty():
-            return union_all([*settled, members]), scratch
+            return union_all([*settled, members])
         marked = attach_groups(members, crowded, "shard")
         settled.append(marked.where("masks IS NULL").select("shard", "fingerprint"))
         members = spill(_dealt(marked, F.col("masks")).distinct())
@@ -151,21 +149,22 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def _group_members(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint's `group` with its winner and size. A row that is alone in its group is left out."""
+    classes = spill(rows.groupBy("fingerprint").agg(F.min("entry").alias("first"), F.count("*").alias("rows")))
+    components = connected_components(link_fingerprints(classes, max_distance)).toDF("fingerprint", "component")
+    shared = classes.join(components, "fingerprint", "left").where("component IS NOT NULL OR rows > 1")
+    shared = spill(shared.withColumn("component", F.coalesce("component", "fingerprint")))
+    group = F.struct(F.min("first").alias("winner"), F.sum("rows").alias("size"))
+    groups = spill(shared.groupBy("component").agg(group.alias("group"), F.count("*").alias("group_size")))
+    return attach_groups(shared, groups, "component").selectExpr("fingerprint", "group", "rows AS group_size")
+
+
 def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     rows = docs.select(_row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
     rows = spill(rows.selectExpr("fingerprint", "struct(key, monotonically_increasing_id() AS serial) AS entry"))
-    classes = spill(rows.groupBy("fingerprint").agg(F.min("entry").alias("first"), F.count("*").alias("group_size")))
-    links = link_fingerprints(classes, max_distance)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-
-    # A row that is alone in its group needs no entry in any of these tables.
-    shared = classes.join(components, "fingerprint", "left").where("component IS NOT NULL OR group_size > 1")
-    shared = spill(shared.withColumn("component", F.coalesce("component", "fingerprint")))
-    group = F.struct(F.min("first").alias("winner"), F.sum("group_size").alias("size"))
-    groups = spill(shared.groupBy("component").agg(group.alias("group"), F.count("*").alias("group_size")))
-    members = attach_groups(shared.withColumnRenamed("group_size", "rows"), groups, "component")
-    members = spill(members.selectExpr("fingerprint", "group", "rows AS group_size"))
-    discard(classes, links, shared, groups)
+    with scratch_scope() as keep:
+        members = keep(spill(_group_members(rows, max_distance)))
     return attach_groups(rows, members, "fingerprint").selectExpr(
         "entry.key.doc_id",
         "fingerprint",

@@ -31,7 +31,8 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: s
     def by_piece(texts):
         return pa.concat_arrays([compute(piece) for piece in pieces(texts, pc.binary_length(texts).to_numpy(), limit)])
 
-    return F.arrow_udf(by_piece, returns)(text)
+    # Spark would copy a deterministic function into every filter and function that uses its result.
+    return F.arrow_udf(by_piece, returns).asNondeterministic()(text)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

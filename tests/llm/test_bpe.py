@@ -14,10 +14,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyscout.llm import reports
-from keyscout.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_documents, pack_ids, read_ranks
+from keyscout.llm.bpe import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    decode_ids,
+    encode_documents,
+    pack_ids,
+    read_ranks,
+    with_checksums,
+)
 from keyscout.llm.merge_replay import replay_merges
 from keyscout.llm.tables import read_table
-from tests.support import bag, rows_of
+from tests.support import bag, executed_plan, rows_of
 
 DOCS = "doc_id BIGINT, text STRING"
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -86,6 +94,12 @@ def test_vocabularies_that_cannot_be_replayed_are_refused():
         Vocabulary(BYTES | {b"abc": 256, b"ab": 257}).encode(pa.array(["abcd"]))
 
 
+def test_a_text_is_encoded_once_however_often_its_ids_are_used(frame):
+    vocabulary = Vocabulary(BYTES)
+    checked = with_checksums(encode_documents(frame([(1, "ab")], DOCS), vocabulary), vocabulary)
+    assert executed_plan(checked.where("n_tokens > 0")).count("by_piece(") == 1
+
+
 def test_the_report_equals_tiktoken(spark, sample, expected_ids):
     expected = []
     for doc_id, text in rows_of(read_table(spark, sample, "documents").select("doc_id", "text")):

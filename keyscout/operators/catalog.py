@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyscout.config import KEY_SUFFIXES
 from keyscout.functions.names import is_key_like
-from keyscout.operators.joins import join_ignoring_case, skew_join
+from keyscout.operators.joins import join_ignoring_case
 from keyscout.operators.registry import distinct_databases, filter_databases
 from keyscout.operators.rows import union_all
 from keyscout.schemas import COLUMN_KEY, TABLE_KEY
@@ -67,7 +67,7 @@ def stated_row_counts(statistics: DataFrame) -> DataFrame:
 
 def attach_row_counts(columns: DataFrame, counts: DataFrame) -> DataFrame:
     """Add each column's `total_rows`; null if its table has no count."""
-    return skew_join(columns, counts.select(*TABLE_KEY, "total_rows"), TABLE_KEY, "left")
+    return columns.join(counts.select(*TABLE_KEY, "total_rows"), TABLE_KEY, "left")
 
 
 def union_catalogs(spark: SparkSession, frames: Sequence[DataFrame], schema: str) -> DataFrame:

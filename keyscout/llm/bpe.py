@@ -7,10 +7,7 @@ over all distinct words (see `merge_replay`), and spells the texts out from the
 from __future__ import annotations
 
 import base64
-from array import array
-from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.llm.batches import PIECE_BYTES, or_empty, over_texts, pieces, substitute
+from keyscout.llm.batches import PIECE_BYTES, offsets_of, or_empty, over_texts, pieces, substitute
 from keyscout.llm.merge_replay import merge_table, replay_merges
 
 # The pattern by which the public 50k byte-level vocabularies split a text into words.
@@ -39,20 +36,18 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A word that is a token as it stands is not merged up from its bytes."""
         split = regex.compile(self.pattern).findall
-        numbers, codes, offsets = defaultdict(count().__next__), array("i"), [0]
-        for text in texts.to_pylist():
-            codes.extend(map(numbers.__getitem__, split(text)))
-            offsets.append(len(codes))
-        words = pa.array(list(numbers), pa.string()).cast(pa.binary())
+        by_text = [pa.array(split(text, concurrent=False), pa.binary()) for text in texts.to_pylist()]
+        coded = pa.chunked_array(by_text, pa.binary()).combine_chunks().dictionary_encode()
+        words = coded.dictionary
 
         whole = pc.index_in(words, self.tokens)
-        ids, ends = replay_merges(words.filter(whole.is_null()).to_pylist(), self.merges)
+        ids, ends = replay_merges(words.filter(whole.is_null()).to_numpy(zero_copy_only=False), self.merges)
         merged = pa.ListArray.from_arrays(ends, ids)
         single = pa.ListArray.from_arrays(np.arange(len(words) - len(merged) + 1), whole.drop_null())
         word_order = np.argsort(whole.is_valid().to_numpy(zero_copy_only=False), kind="stable").argsort()
         spellings = pa.concat_arrays([merged, single]).take(word_order)
 
-        ids, ends = substitute(np.asarray(codes), np.array(offsets), spellings)
+        ids, ends = substitute(coded.indices.to_numpy(), offsets_of(list(map(len, by_text))), spellings)
         return pa.ListArray.from_arrays(ends, ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:

@@ -8,7 +8,7 @@ applied at all their positions together. Only the pairs to the left and right of
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,7 @@ def merge_table(ranks: Mapping[bytes, int]) -> MergeTable:
     return MergeTable(np.array(byte_ids, np.int32), np.array(pairs, np.int64), np.array(formed, np.int32))
 
 
-def replay_merges(words: list[bytes], table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
+def replay_merges(words: Sequence[bytes], table: MergeTable) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all words, one word after another, and the offsets at which the words start and end.
 
     Equal to merging the lowest-ranked, leftmost pair of each word until none is left. That holds for any vocabulary

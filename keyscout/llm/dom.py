@@ -46,6 +46,9 @@ FURNITURE_WORDS = frozenset(
 # A class that starts with one of these words, such as `has-sidebar`, describes an element instead of naming it.
 DESCRIBING_WORDS = frozenset("category has is no not tag with without".split())
 
+# With one of these words, as in `entry-header`, a header is the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 
 @dataclass(eq=False)
 class Node:
@@ -132,7 +135,9 @@ class _BlockParser(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str], is_block: bool) -> None:
         _, block, is_silent = self._stack[-1]
-        is_furniture = _is_furniture(tag, attributes, block.in_article)
+        # An article within an article is a comment on it or a teaser for another.
+        is_nested = tag == "article" and self._depth([tag]) > 0
+        is_furniture = is_nested or _is_furniture(tag, attributes, block.in_article)
         if is_block:
             is_article = tag in ("article", "main") or not {"main", "article", "articleBody"}.isdisjoint(
                 (attributes.get("role"), attributes.get("itemprop"))
@@ -174,4 +179,5 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", label)]
         if words and words[0] not in DESCRIBING_WORDS and "with" not in words:
             names |= FURNITURE_WORDS.intersection(words)
+            in_article |= not ARTICLE_WORDS.isdisjoint(words)
     return bool(names - {"header"} if in_article else names)

@@ -45,6 +45,8 @@ LAYOUTS = {
     "line breaks": f"<ul>{LINKS}</ul><div>{HEADLINE}{'<br><br>'.join(LINES)}</div>",
     "an unclosed menu": f"<nav><ul>{LINKS}</ul><article>{HEADLINE}{STORY.replace('</p>', '<b>')}",
     "a separate heading": f"<ul>{LINKS}</ul><div><div>{HEADLINE}</div><div>{STORY}</div></div><div>© Daily</div>",
+    "a named heading": f'<div><div class="entry-header">{HEADLINE}</div><div>{STORY}</div></div>',
+    "nested articles": f"<article>{HEADLINE}{STORY}<section><article>{RANT}</article></section></article>",
     "no containers": HEADLINE + STORY,
 }
 

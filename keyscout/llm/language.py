@@ -24,7 +24,9 @@ UNDETERMINED = "und"
 MAX_ORDER = 4
 MIN_FREQUENCY = 5e-6
 MAX_MODEL_CELLS = 50_000_000
-MIN_SCORE = 0.5
+
+# Below one half, so that a text that is split evenly between two known languages is not rejected.
+MIN_SCORE = 0.4
 
 # A feature that a language lacks counts as this much rarer than the rarest that a model may hold.
 UNSEEN_FACTOR = 0.1

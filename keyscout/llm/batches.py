@@ -18,8 +18,8 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def pieces(values: pa.Array, sizes: np.ndarray, limit: int) -> Iterator[pa.Array]:
-    """Cut an array into runs whose sizes add up to at most `limit` plus that of one value. No value is ever split."""
+def pieces(values: pa.Array | pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator:
+    """Cut values into runs whose sizes add up to at most `limit` plus that of one value. No value is ever split."""
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     cuts = [0, *(np.flatnonzero(np.diff(starts // limit)) + 1), len(values)]
     return (values[start:end] for start, end in zip(cuts, cuts[1:]))

@@ -7,7 +7,7 @@ over all distinct words (see `merge_replay`), and spells the texts out from the
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -80,27 +80,41 @@ def decode_ids(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
-def pack_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the layout of token files. Null gives no bytes."""
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(`doc_id`, `token_ids`) for each row of (`doc_id`, `text`), as `encode_text` gives them."""
+    return docs.select("doc_id", encode_text("text", vocabulary).alias("token_ids"))
 
-    def pack(lists):
-        flat, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_pylist()
-        return pa.array((flat[start:end].tobytes() for start, end in zip(ends, ends[1:])), pa.binary(), size=len(lists))
 
-    return F.arrow_udf(pack, "binary")(ids)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows of `encode_documents`, with the ids `packed` as in token files and the bytes that they `decoded` to.
 
+    All happens in one Python worker and a block at a time, which needs far less memory than a step for each.
+    """
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(`doc_id`, `token_ids`) for each row of (`doc_id`, `text`), as `encode_text` gives them."""
-    return docs.select("doc_id", encode_text("text", vocabulary).alias("token_ids"))
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in pieces(batch, pc.binary_length(batch["text"]).to_numpy(), PIECE_BYTES):
+                ids = vocabulary.encode(block["text"])
+                columns = {"token_ids": ids, "packed": _packed(ids), "decoded": vocabulary.decode(ids)}
+                yield pa.record_batch({"doc_id": block["doc_id"], **columns})
+
+    texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
+    schema = f"doc_id {texts.dtypes[0][1]}, token_ids ARRAY<INT>, packed BINARY, decoded BINARY"
+    return texts.mapInArrow(both_ways, schema)
 
 
-def with_checksums(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `n_tokens` and, in hex, `ids_sha256` of the packed `token_ids` and `decoded_sha256` of their bytes."""
-    return encoded.withColumns(
-        {
-            "n_tokens": F.array_size("token_ids").cast("bigint"),
-            "ids_sha256": F.sha2(pack_ids("token_ids"), 256),
-            "decoded_sha256": F.sha2(decode_ids("token_ids", vocabulary), 256),
-        }
+def with_checksums(round_trips: DataFrame) -> DataFrame:
+    """Replace the bytes of `encode_and_decode` by `n_tokens` and, in hex, `ids_sha256` and `decoded_sha256`."""
+    return round_trips.selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(packed, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian unsigned 32-bit integers."""
+    flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([flat[start:end].tobytes() for start, end in zip(ends, ends[1:])], pa.binary())

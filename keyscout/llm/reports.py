@@ -85,9 +85,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary(tokenizer_dir)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.with_checksums(encoded, vocabulary).drop("token_ids")
+    docs, vocabulary = read_table(spark, data_dir, "documents"), multilingual_vocabulary(tokenizer_dir)
+    return bpe.with_checksums(bpe.encode_and_decode(docs, vocabulary)).drop("token_ids")
 
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

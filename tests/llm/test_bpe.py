@@ -14,15 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyscout.llm import reports
-from keyscout.llm.bpe import (
-    SPLIT_PATTERN,
-    Vocabulary,
-    decode_ids,
-    encode_documents,
-    pack_ids,
-    read_ranks,
-    with_checksums,
-)
+from keyscout.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_and_decode, encode_documents, read_ranks
 from keyscout.llm.merge_replay import replay_merges
 from keyscout.llm.tables import read_table
 from tests.support import bag, executed_plan, rows_of
@@ -84,7 +76,13 @@ def test_odd_rows(cluttered, vocabulary, expected_ids):
 def test_ids_that_stand_for_nothing_decode_to_null(frame):
     ids = frame([([104, 200],), ([],), (None,), ([104, None],), ([256],), ([-1],)], "ids ARRAY<INT>").coalesce(1)
     assert rows_of(ids.select(decode_ids("ids", Vocabulary(BYTES)))) == [(b"h\xc8",), (b"",), *[(None,)] * 4]
-    assert rows_of(ids.limit(3).select(pack_ids("ids"))) == [(b"h\0\0\0\xc8\0\0\0",), (b"",), (b"",)]
+
+
+def test_ids_are_packed_and_decoded_in_the_same_pass(cluttered):
+    assert rows_of(encode_and_decode(cluttered([(None, "hé"), (2, None)], DOCS), Vocabulary(BYTES))) == [
+        (None, [104, 195, 169], b"h\0\0\0\xc3\0\0\0\xa9\0\0\0", "hé".encode()),
+        (2, [], b"", b""),
+    ]
 
 
 def test_vocabularies_that_cannot_be_replayed_are_refused():
@@ -96,8 +94,8 @@ def test_vocabularies_that_cannot_be_replayed_are_refused():
 
 def test_a_text_is_encoded_once_however_often_its_ids_are_used(frame):
     vocabulary = Vocabulary(BYTES)
-    checked = with_checksums(encode_documents(frame([(1, "ab")], DOCS), vocabulary), vocabulary)
-    assert executed_plan(checked.where("n_tokens > 0")).count("by_piece(") == 1
+    decoded = encode_documents(frame([(1, "ab")], DOCS), vocabulary).select("*", decode_ids("token_ids", vocabulary))
+    assert executed_plan(decoded.where("size(token_ids) > 0")).count("by_piece(") == 1
 
 
 def test_the_report_equals_tiktoken(spark, sample, expected_ids):

@@ -49,8 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
-    vocabulary = multilingual_vocabulary()
-    return bpe.with_checksums(bpe.encode_documents(docs, vocabulary), vocabulary)
+    return bpe.with_checksums(bpe.encode_and_decode(docs, multilingual_vocabulary()))
 
 
 STAGES = [

@@ -24,12 +24,12 @@ class CentroidGraph:
         nearest, distances = _nearest(points, self.centroids, max_replicas)
         return nearest, distances <= closure * distances[:, :1]
 
-    def search(self, point: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, point: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The centroids met on a walk towards a unit point and their distances, nearest first.
 
         It starts from centroids spread evenly over the cluster hierarchy, and goes on from every one that is among
-        the `beam` nearest so far, or within `ratio` times the distance of the nearest. The nearest go first, in
-        steps of doubling width, so that poor starts drop out before their turn.
+        the `beam` nearest so far. The nearest go first, in steps of doubling width, so that poor starts drop out
+        before their turn.
         """
         is_seen, is_expanded = np.zeros((2, len(self.centroids)), bool)
         reached = np.arange(0, len(self.centroids), max(1, math.isqrt(len(self.centroids)) // 2))
@@ -40,8 +40,7 @@ class CentroidGraph:
             distances = np.concatenate([distances, _distances(self.centroids[frontier] @ point)])
             order = distances.argsort(kind="stable")
             found, distances = np.concatenate([found, frontier])[order], distances[order]
-            promising = found[: max(beam, distances.searchsorted(ratio * distances[0], "right"))]
-            expanding = promising[~is_expanded[promising]][:width]
+            expanding = found[:beam][~is_expanded[found[:beam]]][:width]
             is_expanded[expanding] = True
             reached, width = self.edges[expanding], 2 * width
         return found, distances

@@ -2,9 +2,9 @@
 
 Vectors get one more coordinate that lifts them onto a sphere, where a larger inner product is a smaller distance.
 Balanced clustering of a bounded sample gives the centroids. Every vector is posted to its nearest centroid's list
-and, if it lies near a boundary, to a few more. A query walks an in-memory graph of the centroids and scans the lists
-within a ratio of the nearest one's distance. That ratio is not guessed: it is widened until a sample of the queries
-reaches the wanted recall against brute force.
+and, if it lies near a boundary, to a few more. A query walks an in-memory graph to its nearest centroids, and scans
+the lists of those within a ratio of the nearest one's distance. Neither the width of the walk nor the ratio is
+guessed: they are the least with which a sample of the queries reaches the wanted recall against brute force.
 """
 
 from __future__ import annotations
@@ -34,16 +34,16 @@ MAX_LISTS = 16_384
 SAMPLE_PER_LIST = 64
 MAX_SAMPLE_VALUES = 2**23
 MAX_REPLICAS = 4
-CLOSURE = 1.1
+CLOSURE = 1.15
 
-BEAM = 32
+MIN_BEAM = 32
 TARGET_RECALL = 0.97
 RECALL_QUERIES = 256
 RATIOS = (1.0, *(1 + 0.01 * 1.1**step for step in range(72)), math.inf)
 
 # A task scans about this many vectors of a list with about this many of its queries at a time.
 BLOCK_VECTORS = 4096
-BAND_QUERIES = 512
+BAND_QUERIES = 1024
 
 
 @dataclass(frozen=True)
@@ -58,19 +58,19 @@ class VectorIndex:
 
 @dataclass(frozen=True)
 class _Router:
-    """Picks a query's lists: those within the ratio, and in any case enough to be home to `wanted` vectors."""
+    """Picks a query's lists: those of the beam within the ratio, but always enough to hold `wanted` vectors."""
 
     graph: CentroidGraph
     homes: np.ndarray
     wanted: int
-    ratio: float = 1.0
+    beam: int
+    ratio: float = math.inf
 
     def route(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        beam = max(BEAM, np.sort(self.homes).cumsum().searchsorted(self.wanted) + 1)
         for query in queries:
-            lists, distances = self.graph.search(np.append(query / np.linalg.norm(query), 0), beam, self.ratio)
+            lists, distances = self.graph.search(np.append(query / np.linalg.norm(query), 0), self.beam)
             enough = self.homes[lists].cumsum().searchsorted(self.wanted) + 1
-            yield lists[: max(enough, distances.searchsorted(self.ratio * distances[0], "right"))]
+            yield lists[: max(enough, distances[: self.beam].searchsorted(self.ratio * distances[0], "right"))]
 
 
 def nearest_neighbours(
@@ -107,7 +107,7 @@ def build_index(
         points = matrix_of(block) / radius
         return np.column_stack([points, np.sqrt(np.maximum(0, 1 - (points**2).sum(axis=1)))])
 
-    lists = min(max_lists, 2 * math.isqrt(rows))
+    lists = min(max_lists, math.isqrt(rows))
     sample_size = min(SAMPLE_PER_LIST * lists, max(1, max_sample_values // dimensions))
     sample = bounded_sample(vectors, sample_size, *vectors.columns).toArrow()
     graph = fit_centroid_graph(lifted(sample), max(1, min(lists, len(sample) // 8)))
@@ -168,10 +168,13 @@ def _usable(vectors: DataFrame, dimensions: int | None = None) -> DataFrame:
 
 
 def _calibrated_router(index: VectorIndex, queries: DataFrame, count: int, target_recall: float) -> _Router:
-    """The router with the least ratio at which sampled queries reach the lists of enough of their true neighbours."""
+    """The narrowest router by which sampled queries reach the lists of enough of their true neighbours.
+
+    The beam may cost half of the recall that can be spared, and the ratio the rest. Neither has an upper limit.
+    """
     sizes = index.list_sizes.toArrow()
     homes = np.bincount(sizes["list"].to_numpy(), sizes["homes"].to_numpy(), len(index.graph.centroids))
-    router = _Router(index.graph, homes, count + 1)
+    router = _Router(index.graph, homes, count + 1, beam=len(homes))
     sample = bounded_sample(queries, RECALL_QUERIES, *queries.columns).toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,11 +187,16 @@ def _calibrated_router(index: VectorIndex, queries: DataFrame, count: int, targe
     if not truth:
         return router
 
-    def recall(ratio: float) -> float:
-        routes = (set(lists.tolist()) for lists in replace(router, ratio=ratio).route(matrix_of(sample)))
+    def recall(tried: _Router) -> float:
+        routes = (set(lists.tolist()) for lists in tried.route(matrix_of(sample)))
         scanned = dict(zip(sample["vec_id"].to_pylist(), routes))
         return sum(not scanned[query_id].isdisjoint(lists) for query_id, _, lists in truth) / len(truth)
 
-    ratio = RATIOS[bisect_left(RATIOS, target_recall, hi=len(RATIOS) - 1, key=recall)]
-    log.info("distance ratio %.3f gives a recall of %.3f on %d sampled queries", ratio, recall(ratio), len(sample))
-    return replace(router, ratio=ratio)
+    def first_to_reach(wanted: float, routers: list[_Router]) -> _Router:
+        return routers[bisect_left(routers, wanted, hi=len(routers) - 1, key=recall)]
+
+    beams = range(max(MIN_BEAM, np.sort(homes).cumsum().searchsorted(router.wanted) + 1), len(homes))
+    router = first_to_reach((1 + target_recall) / 2, [*(replace(router, beam=beam) for beam in beams), router])
+    router = first_to_reach(target_recall, [replace(router, ratio=ratio) for ratio in RATIOS])
+    log.info("Beam %d and ratio %.3f give a sampled recall of %.3f.", router.beam, router.ratio, recall(router))
+    return router

@@ -62,9 +62,9 @@ def test_clusters_are_balanced_and_the_graph_finds_the_nearest_without_meeting_a
     graph = fit_centroid_graph(points, 1_000)
     nearest = graph.assign(points, 1, 1.0)[0][:, 0]
     assert np.bincount(nearest).max() <= 3 * 20
-    walks = [graph.search(point, 32, 1.0)[0] for point in points[:200]]
+    walks = [graph.search(point, 32)[0] for point in points[:200]]
     assert np.mean([walk[0] for walk in walks] == nearest[:200]) >= 0.95 and np.mean(list(map(len, walks))) < 400
-    assert len(graph.search(points[0], 1, np.inf)[0]) == len(graph.centroids)
+    assert len(graph.search(points[0], 1_000)[0]) == len(graph.centroids)
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(cluttered):

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.llm.batches import or_empty
@@ -208,28 +208,25 @@ def _rounding_cutoffs(sizes: DataFrame, tilted: DataFrame, rules: MixRules) -> D
     queue = ["origin", "target", "size_class"]
     cells = _with_priorities(sizes, tilted, rules).groupBy(*queue, "priority")
     cells = cells.agg(*map(F.expr, ["sum(size) AS words", "sum(size * whole) AS sure", "sum(size * rate) AS due"]))
-    extra = F.sum("words").over(Window.partitionBy(*queue).orderBy(F.asc_nulls_last("priority")))
-    classes = (
-        cells.withColumn("extra", extra)
-        .groupBy(*queue)
-        .agg(
-            F.expr("sum(sure) AS sure"),
-            F.expr("bigint(round(sum(due))) AS due"),
-            F.expr("collect_list(IF(priority IS NULL, NULL, struct(priority, extra))) AS cuts"),
-        )
-        .withColumn("cuts", F.expr("array_append(cuts, struct(-1L AS priority, 0L AS extra))"))
+    classes = cells.groupBy(*queue).agg(
+        F.expr("sum(sure) AS sure"),
+        F.expr("bigint(round(sum(due))) AS due"),
+        F.expr("sort_array(collect_list(IF(priority IS NULL, NULL, struct(priority, words)))) AS cells"),
     )
     sources = classes.groupBy("origin", "target").agg(
-        F.expr("sort_array(collect_list(struct(size_class, due - sure AS due, cuts)), false) AS classes"),
+        F.expr("sort_array(collect_list(struct(size_class, due - sure AS due, cells)), false) AS classes"),
         F.expr("target - sum(due) AS shortfall"),
     )
-    walk = """aggregate(
-        classes,
-        struct(0D AS miss, shortfall AS owed, CAST(array() AS ARRAY<BIGINT>) AS chosen),
-        (so_far, queue) -> array_min(transform(queue.cuts, cut -> struct(
-            abs(so_far.owed + queue.due - cut.extra) AS miss,
-            so_far.owed + queue.due - cut.extra AS owed,
-            array_append(so_far.chosen, cut.priority) AS chosen
-        )))
+    cut_one_class = """aggregate(
+        queue.cells,
+        struct(so_far.owed + queue.due AS owed, -1L AS priority, true AS goes_on),
+        (cut, cell) -> IF(
+            cut.goes_on AND cut.owed > cell.words / 2,
+            struct(cut.owed - cell.words AS owed, cell.priority AS priority, true AS goes_on),
+            struct(cut.owed AS owed, cut.priority AS priority, false AS goes_on)
+        ),
+        cut -> struct(cut.owed AS owed, array_append(so_far.cuts, cut.priority) AS cuts)
     )"""
-    return sources.selectExpr("origin", f"map_from_arrays(classes.size_class, {walk}.chosen) AS cutoffs")
+    start = "struct(shortfall AS owed, CAST(array() AS ARRAY<BIGINT>) AS cuts)"
+    cuts = f"aggregate(classes, {start}, (so_far, queue) -> {cut_one_class}).cuts"
+    return sources.selectExpr("origin", f"map_from_arrays(classes.size_class, {cuts}) AS cutoffs")

@@ -34,8 +34,8 @@ def tokenize(texts: pa.Array, pattern: str = WORD) -> Tokens:
     """
     split = pc.ascii_split_whitespace(texts)
     chunks = split.flatten().dictionary_encode()
-    find = regex.compile(pattern).findall
-    found = pa.array([find(chunk.lower()) for chunk in chunks.dictionary.to_pylist()], pa.list_(pa.string()))
+    find, distinct = regex.compile(pattern).findall, chunks.dictionary.to_numpy(zero_copy_only=False)
+    found = pa.array([find(chunk.lower(), concurrent=False) for chunk in distinct], pa.list_(pa.string()))
     tokens = found.flatten().dictionary_encode()
     by_chunk = pa.ListArray.from_arrays(found.offsets, tokens.indices)
     return Tokens(tokens.dictionary, *substitute(chunks.indices.to_numpy(), split.offsets.to_numpy(), by_chunk))

@@ -22,6 +22,7 @@ from keyscout.sources.scratch import discard, materialize, measure, scratch_scop
 MAX_GROWTH = 4
 GROWTH_FLOOR = 200_000
 STEPS_BETWEEN_DOUBLINGS = 8
+WALKS_BEFORE_SHORTCUTS = 1
 
 # A flow that adds less than this share to a node's total is not passed on.
 FLOW_TOLERANCE = 1e-12
@@ -38,6 +39,11 @@ class PathRule:
     combine: str
     is_news: str
 
+    @property
+    def allows_shortcuts(self) -> bool:
+        """Whether a walk may be counted twice without changing the answer."""
+        return self.combine in ("min", "max")
+
 
 SHORTEST = PathRule("value + weight", "min", "known IS NULL OR arrived < known")
 LONGEST = PathRule("value + weight", "max", "known IS NULL OR arrived > known")
@@ -60,15 +66,16 @@ def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
     The answer is always what has settled, plus all that the frontier reaches over the current edges. Where it is
     affordable, a pass widens the frontier by one edge and joins the edges to edges of twice the length, so a chain of
     n links takes log n passes. Where that would multiply the edges, as around a hub, the frontier moves on and only
-    the new one is written. The edges that it has left behind are then dropped, and doubling is tried again.
+    the new one is written. The edges that it has left behind are then dropped, and doubling is tried again. If it is
+    still too dear, a few long shortcuts are added once, so that a long way past hubs is not gone edge by edge.
     LONGEST needs a graph without cycles, and FLOW one in which every cycle loses weight.
     """
     with scratch_scope() as keep:
         edges, size = _counted(edges)
         budget = MAX_GROWTH * size + GROWTH_FLOOR
-        frontier, settled, retired = _values([seeds]), [], []
+        frontier, settled, retired, walks = _values([seeds]), [], [], 0
         while frontier is not None:
-            done_with = edges, frontier
+            done_with = [edges, frontier]
             if (measure(_degrees(edges), pairs="sum(1D * inward * outward)").pairs or 0) <= budget:
                 frontier, edges = concurrently(
                     edges.sparkSession,
@@ -78,7 +85,11 @@ def propagate(edges: DataFrame, seeds: DataFrame, rule: PathRule) -> DataFrame:
                 if frontier.where(rule.is_news).isEmpty():
                     frontier, settled = None, [*settled, frontier]
             else:
+                if walks == WALKS_BEFORE_SHORTCUTS and rule.allows_shortcuts:
+                    edges = _with_shortcuts(edges, rule)
+                    done_with.append(edges)
                 frontier, edges, settled = _walk(frontier, edges, settled, retired, rule)
+                walks += 1
             discard(*(frame for frame in done_with if frame not in settled))
         return keep(spill(_combined([*settled, *retired], rule)))
 
@@ -105,6 +116,31 @@ def _walk(
     return frontier, edges, [still_open]
 
 
+def _with_shortcuts(edges: DataFrame, rule: PathRule) -> DataFrame:
+    """The edges, and for each node at most one more that starts there and one that ends there.
+
+    Each stands for a walk whose length is a power of two chosen by a hash, which brings the diameter of a chain down
+    to about its logarithm (Kleinberg, 2000). The walks follow one edge per node, so doubling them adds no rows.
+    """
+    levels = _degrees(edges).count().bit_length()
+
+    def shortcuts(end: str) -> DataFrame:
+        one_edge = F.expr("min_by(struct(src, dst, weight), xxhash64(src, dst)) AS edge")
+        walks, stored, chosen = edges.where("src <> dst").groupBy(end).agg(one_edge).select("edge.*"), [], []
+        for level in range(levels):
+            walks = _doubled(walks, rule)
+            stored.append(walks)
+            chosen.append(walks.where(f"pmod(xxhash64({end}), {levels}) = {level}"))
+        found = spill(union_all([walks.limit(0), *chosen]))
+        discard(*stored)
+        return found
+
+    added = concurrently(edges.sparkSession, partial(shortcuts, "src"), partial(shortcuts, "dst"))
+    extended = spill(union_all([edges.select("src", "dst", "weight"), *added]))
+    discard(*added)
+    return extended
+
+
 def _values(frames: list[DataFrame]) -> DataFrame:
     return union_all([frame.select("node", "label", "value") for frame in frames])
 

@@ -108,6 +108,23 @@ def test_doubling_resumes_behind_a_hub_and_old_passes_are_deleted(spark, frame,
     assert len(passes) < 12 and len(set(scratch.glob("keyscout-*")) - before) == 1
 
 
+@pytest.mark.parametrize("rule, best", [(graph.SHORTEST, min), (graph.LONGEST, max)])
+def test_shortcuts_cross_a_long_ladder_that_cannot_be_doubled(spark, frame, monkeypatch, rule, best):
+    for limit, value in {"MAX_GROWTH": 0, "GROWTH_FLOOR": 1, "WALKS_BEFORE_SHORTCUTS": 0}.items():
+        monkeypatch.setattr(graph, limit, value)
+    passes, arrivals = [], graph._arrivals
+    monkeypatch.setattr(graph, "_arrivals", lambda *arguments: passes.append(1) or arrivals(*arguments))
+    links = sorted([(n, n + 1, 1 + n % 3) for n in range(250)] + [(n, n + 2, 4) for n in (60, 190)])
+    reached = {0: 0}
+    for src, dst, weight in links:
+        reached[dst] = best(reached.get(dst, reached[src] + weight), reached[src] + weight)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("keyscout-*"))
+    edges, seeds = frame(links, "src INT, dst INT, weight INT"), frame([(0, 0, 0)], "node INT, label INT, value INT")
+    assert {node: value for node, _, value in rows_of(graph.propagate(edges, seeds, rule))} == reached
+    assert len(passes) < 40 and len(set(scratch.glob("keyscout-*")) - before) == 1
+
+
 def test_chains_are_followed_to_any_depth(frame):
     dice = random.Random(5)
     parents = {n: n - 1 if n else None for n in range(70)}

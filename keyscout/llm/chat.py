@@ -68,33 +68,36 @@ def expand_examples(
     keep_unanswered: bool = False,
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Format (`conv_id`, `turn`, `role`, `text`) as `conv_id`, `example`, `part`, `text`, `loss` and `is_last`.
+    """Format (`conv_id`, `turn`, `role`, `text`) as (`conv_id`, `example`, `part`, `text`, `loss`) and two flags.
 
     `example` is the position, from 1, of the turn that it ends with. `loss` holds the `start` (from 0) and `length`,
     in code points, of the escaped reply within `text`; it is null on rows of pure context. `is_last` marks the example
     that spans the whole conversation. With `keep_unanswered`, a conversation that does not end on a reply gets such
-    an example too, without a loss span, so that no turn is missing from the output.
+    an example too, without a loss span, so that no turn is missing from the output. `is_split` marks the rows of
+    conversations with more than `turns_per_part` turns; every other row is a whole example.
 
     Turns go by `turn`, null last, and ties by role and text. Repeated rows are separate turns, a null role or text
     is empty, and the rows without a `conv_id` form one conversation.
     """
-    turns = turns.select(
-        F.struct("conv_id").alias("conversation"), "turn", *(or_empty(name).alias(name) for name in ("role", "text"))
-    )
+    turns = turns.select("conv_id", "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
+    turns = turns.withColumn("conversation", F.struct("conv_id"))
     lengths = turns.groupBy("conversation").agg(F.count("*").alias("group_size"), F.min("turn"), F.max("turn"))
     long = spill(lengths.toDF("conversation", "group_size", "first", "last").where(f"group_size > {turns_per_part}"))
-
-    # A slot is a whole conversation, or of a long one a stretch of turn numbers that holds about one part's turns.
-    stretch = F.expr(f"floor((1D * turn - first) * group_size / (1D * last - first + 1) / {turns_per_part}) AS stretch")
-    slotted = attach_groups(turns, long, "conversation").withColumn("slot", F.struct("conversation", stretch))
+    turns = attach_groups(turns, long, "conversation")
     gather = partial(_parts, template=template, keep_unanswered=keep_unanswered, turns_per_part=turns_per_part)
 
     alone = {"turns_before": F.lit(0), "parts_before": F.lit(0), "turns": F.lit(None), "parts": F.lit(1)}
-    examples = _reply_rows(gather(slotted.where("group_size IS NULL").withColumns(alone)))
+    short = gather(turns.where("group_size IS NULL").withColumns(alone), ["conv_id"])
+    examples = _reply_rows(short).withColumn("is_split", F.lit(False))
     if long.isEmpty():
         return examples
-    parts = spill(gather(_with_positions(slotted.where("group_size IS NOT NULL").drop("group_size"), turns_per_part)))
-    return examples.union(_reply_rows(parts)).unionByName(_context_rows(parts), allowMissingColumns=True)
+
+    # A slot is a stretch of a long conversation's turn numbers that holds about one part's turns.
+    stretch = F.expr(f"floor((1D * turn - first) * group_size / (1D * last - first + 1) / {turns_per_part}) AS stretch")
+    slotted = turns.where("group_size IS NOT NULL").withColumn("slot", F.struct("conversation", stretch))
+    parts = spill(gather(_with_positions(slotted.drop("group_size"), turns_per_part), ["conv_id", "slot"]))
+    split = _reply_rows(parts).unionByName(_context_rows(parts), allowMissingColumns=True)
+    return examples.union(split.withColumn("is_split", F.lit(True)))
 
 
 def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -117,17 +120,23 @@ def _with_positions(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return attach_groups(turns, spill(slots.withColumns(totals)), "slot")
 
 
-def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
+def _parts(
+    placed: DataFrame, slot: list[str], template: ChatTemplate, keep_unanswered: bool, turns_per_part: int
+) -> DataFrame:
     """(`conv_id`, `part`, `parts`, `text`, `targets`), where the targets are the turns that examples end with."""
-    in_slot = Window.partitionBy("slot").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_slot = Window.partitionBy(*slot).orderBy(F.asc_nulls_last("turn"), "role", "text")
     whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = F.row_number().over(in_slot)
     numbered = placed.select(
-        "slot",
+        *slot,
         "parts",
         (F.zeroifnull("parts_before") + F.floor((place - 1) / turns_per_part)).alias("part"),
         (F.zeroifnull("turns_before") + place).alias("example"),
         F.coalesce("turns", F.count("*").over(whole_slot)).alias("turns"),
+        "role",
+        "text",
+    ).select(
+        "*",
         (F.col("role") == ASSISTANT).alias("is_reply"),
         F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.role_end + "\n")).alias("head"),
         template.escape("text").alias("body"),
@@ -135,7 +144,7 @@ def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, tur
     rendered = F.concat("head", "body", F.lit(template.turn_end + "\n")).alias("text")
     sizes = F.length("head").alias("head"), F.length("body").alias("body"), F.length(rendered).alias("size")
     turn = F.struct("example", F.expr("example = turns AS is_last"), "is_reply", rendered, *sizes)
-    gathered = numbered.groupBy("slot", "part", "parts").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = numbered.groupBy(*slot, "part", "parts").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     starts = "transform(turns, (turn, n) -> aggregate(slice(turns.size, 1, n), 0, (sum, size) -> sum + size))"
     targets = f"""zip_with(turns, {starts}, (turn, start) -> struct(
         turn.example AS example,
@@ -144,7 +153,7 @@ def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, tur
         IF(turn.is_reply, struct(start + turn.head AS start, turn.body AS length), NULL) AS loss
     ))"""
     return gathered.selectExpr(
-        "slot.conversation.conv_id",
+        "conv_id",
         "part",
         "parts",
         "array_join(turns.text, '') AS text",
@@ -152,9 +161,14 @@ def _parts(placed: DataFrame, template: ChatTemplate, keep_unanswered: bool, tur
     )
 
 
+def _per_target(parts: DataFrame) -> DataFrame:
+    """One row per target. Spark prunes a branch that a filter rules out through `explode`, but not through `inline`."""
+    return parts.withColumn("target", F.explode("targets")).select("*", "target.*")
+
+
 def _reply_rows(parts: DataFrame) -> DataFrame:
     """For each example, the part that it ends in, up to and including its last turn."""
-    targets = parts.selectExpr("*", "inline(targets)")
+    targets = _per_target(parts)
     return targets.selectExpr("conv_id", "example", "part", "left(text, text_end) AS text", "loss", "is_last")
 
 
@@ -166,4 +180,4 @@ def _context_rows(parts: DataFrame) -> DataFrame:
     targets = parts.where("part > 0").selectExpr("conv_id", "conversation", "part AS later", "targets")
     targets = targets.withColumn("part", F.expr("explode(sequence(0L, later - 1))"))
     paired = texts.select(*key, "text").repartition(tasks, *key).join(targets.repartition(tasks, *key), key)
-    return paired.selectExpr("*", "inline(targets)").select("conv_id", "example", "part", "text", "is_last")
+    return _per_target(paired).select("conv_id", "example", "part", "text", "is_last")

@@ -26,12 +26,30 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     """One row of `AUDIT_COLUMNS` per conversation of `expand_examples(..., keep_unanswered=True)`.
 
     `turns_sha256` covers role, new line, text, new line for each turn parsed from the last example. `loss_sha256`
-    covers the unescaped loss spans of all examples in order. Context is reduced to its length before the shuffle,
-    and as SHA-256 cannot be split, each conversation's rows then stream through one digest in constant memory.
+    covers the unescaped loss spans of all examples in order. Context is reduced to its length before any shuffle.
     """
     turns = F.when(F.col("is_last"), template.parse(F.col("text"))).otherwise(F.array())
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = examples.withColumns({"turns": lines, "reply": loss_text(template), "chars": F.length("text")})
+    return _audit_whole(read_back.where("NOT is_split")).unionByName(_audit_split(read_back.where("is_split")))
+
+
+def _audit_whole(read_back: DataFrame) -> DataFrame:
+    """Conversations of one part, whose rows are few and still lie together if they were just expanded."""
+    in_order = "sort_array(collect_list(struct(example, turns, reply)))"
+    figures = [
+        "sum(size(turns)) AS n_turns",
+        f"sha2(array_join(flatten({in_order}.turns), ''), 256) AS turns_sha256",
+        "zeroifnull(sum(length(reply))) AS loss_chars",
+        f"sha2(array_join({in_order}.reply, ''), 256) AS loss_sha256",
+        "sum(chars) AS formatted_chars",
+        "count(reply) AS n_replies",
+    ]
+    return read_back.groupBy("conv_id").agg(*map(F.expr, figures))
+
+
+def _audit_split(read_back: DataFrame) -> DataFrame:
+    """Long conversations. SHA-256 cannot be split, so the rows of each stream through one digest in constant memory."""
     order = ["conv_id", "example", "part"]
     schema = to_arrow_schema(StructType.fromDDL(AUDIT_COLUMNS))
 

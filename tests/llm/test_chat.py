@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyscout.llm.chat import ChatTemplate, expand_examples
 from keyscout.llm.chat_audit import audit_examples
 from keyscout.llm.tables import SCHEMAS, read_table
-from tests.support import bag, rows_of
+from tests.support import bag, executed_plan, rows_of
 
 TURNS = SCHEMAS["conversations"]
 ODD = [
@@ -50,8 +50,8 @@ def test_each_reply_is_an_example_with_all_earlier_turns_as_context(frame):
     first = "<|user|>\né?</s>\n<|assistant|>\na<\\/s></s>\n"
     second = first + "<|user|>\nb</s>\n<|assistant|>\nc</s>\n"
     assert rows_of(expand_examples(frame([(1, 4, "user", "d"), *turns], TURNS)).orderBy("example")) == [
-        (1, 2, 0, first, {"start": first.index("a<"), "length": 6}, False),
-        (1, 4, 0, second, {"start": second.index("c<"), "length": 1}, False),
+        (1, 2, 0, first, {"start": first.index("a<"), "length": 6}, False, False),
+        (1, 4, 0, second, {"start": second.index("c<"), "length": 1}, False, False),
     ]
 
 
@@ -91,5 +91,20 @@ def test_the_sample_can_be_read_back(spark, sample):
     assert sum(row[5] for row in audit) == sum(map(len, whole_examples(examples).values()))
 
 
+def test_whole_and_split_conversations_are_audited_alike_also_once_stored(spark, frame, tmp_path):
+    turns = frame(ODD, TURNS)
+    expand_examples(turns, keep_unanswered=True, turns_per_part=3).repartition(5).write.parquet(str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out"))
+    assert set(rows_of(stored.where("is_split").select("conv_id"))) == {(2,), (None,)}
+    assert bag(audit_examples(stored)) == bag(audit_examples(expand_examples(turns, keep_unanswered=True)))
+
+
+@pytest.mark.parametrize("turns_per_part", [4, 128])
+def test_short_conversations_are_expanded_and_audited_in_one_shuffle(spark, sample, turns_per_part):
+    turns = read_table(spark, sample, "conversations")
+    examples = expand_examples(turns, keep_unanswered=True, turns_per_part=turns_per_part)
+    assert executed_plan(audit_examples(examples.where("NOT is_split"))).count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_stays_empty(frame):
     assert audit_examples(expand_examples(frame([], TURNS))).isEmpty()

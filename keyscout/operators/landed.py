@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyscout.config import KEY_SUFFIXES
+from keyscout.functions.values import value_count
 from keyscout.operators.joins import lookup_join, sieve, skew_join
 from keyscout.operators.profiling import count_exactly
-from keyscout.operators.records import cell_of, cells, cut_records, key_like_cells, unique_records, value_counts
+from keyscout.operators.records import (
+    cell_of,
+    cells,
+    cut_records,
+    key_like_cells,
+    unique_records,
+    value_counts,
+    value_sets,
+)
 from keyscout.operators.rows import top_per_group
 from keyscout.schemas import COLUMN_KEY, TABLE_KEY
 from keyscout.sources.scratch import materialize
@@ -26,18 +35,22 @@ DIGEST_PIECES = 4
 
 def column_value_stats(records: DataFrame) -> DataFrame:
     """Per landed column: its cells, nulls, distinct values, value range, greatest length and integer cells."""
-    return (
-        value_counts(cells(unique_records(records, "cells")))
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.sum("cell_count").alias("cell_count"),
-            F.expr("sum(IF(cell_value IS NULL, cell_count, 0)) AS null_cells"),
-            F.count("cell_value").alias("distinct_values"),
-            F.min("cell_value").alias("min_value"),
-            F.max("cell_value").alias("max_value"),
-            F.max(F.length("cell_value")).alias("max_length"),
-            F.expr(r"sum(IF(cell_value RLIKE r'^-?[0-9]++\z', cell_count, 0)) AS integer_cells"),
-        )
+    # Numbers of one length have the same order as their texts, so a block only has to keep its two extremes.
+    blocks = value_sets(
+        cells(unique_records(records, "cells")).withColumn("length", F.length("cell_value")),
+        [*COLUMN_KEY, "length"],
+        F.count("*").alias("cell_count"),
+        F.min("number").cast("string").alias("least"),
+        F.max("number").cast("string").alias("greatest"),
+    )
+    return blocks.groupBy(*COLUMN_KEY).agg(
+        F.sum("cell_count").alias("cell_count"),
+        F.expr("sum(IF(text IS NULL, cell_count, 0)) AS null_cells"),
+        value_count().alias("distinct_values"),
+        F.min(F.coalesce("least", "text")).alias("min_value"),
+        F.max(F.coalesce("greatest", "text")).alias("max_value"),
+        F.max("length").alias("max_length"),
+        F.expr(r"sum(IF(least IS NOT NULL OR text RLIKE r'^-?[0-9]++\z', cell_count, 0)) AS integer_cells"),
     )
 
 

@@ -78,7 +78,10 @@ def value_counts(cell_rows: DataFrame) -> DataFrame:
     return cell_rows.groupBy(*COLUMN_KEY, "cell_value").agg(F.count("*").alias("cell_count"))
 
 
-def value_sets(cell_rows: DataFrame, group: Sequence[str] = COLUMN_KEY) -> DataFrame:
-    """Each group's set of values, packed into blocks as `keyscout.functions.values` describes."""
+def value_sets(cell_rows: DataFrame, group: Sequence[str] = COLUMN_KEY, *figures: Column) -> DataFrame:
+    """Each group's set of values, packed into blocks as `keyscout.functions.values` describes.
+
+    `figures` are further aggregates over the cells of a block, which may use their `number`.
+    """
     split = cell_rows.withColumns(number_and_text(F.col("cell_value")))
-    return split.groupBy(*group, *block_key()).agg(block_members())
+    return split.groupBy(*group, *block_key()).agg(block_members(), *figures)

@@ -13,7 +13,7 @@ from keyscout.operators.registry import registered_tables
 from keyscout.operators.scoring import classified_keys
 from keyscout.plans.inventory import declared_primary_keys
 from keyscout.schemas import LINK_KEY, RELATIONSHIPS
-from keyscout.session import concurrently
+from keyscout.session import concurrently, small_tasks
 from keyscout.sources.inputs import read_input
 from keyscout.sources.scratch import materialize, output_folder
 from keyscout.sources.tables import new_version, replace_table, seed_table
@@ -82,7 +82,9 @@ def merge_proposed_relationships(
 
 def lookup_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code of a curated lookup is used, with unused and unknown codes."""
-    return decoding.code_usage(read_input(spark, data_dir, "source_records"), _relationships(spark, data_dir))
+    records = read_input(spark, data_dir, "source_records")
+    with small_tasks(records):
+        return materialize(decoding.code_usage(records, _relationships(spark, data_dir)))
 
 
 def decode_lookup_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from keyscout.operators.records import value_sets
 from keyscout.operators.scoring import verified_keys
 from keyscout.plans.inventory import declared_primary_keys, registry_targets, target_key_columns
 from keyscout.schemas import COLUMN_KEY
-from keyscout.session import concurrently
+from keyscout.session import concurrently, small_tasks
 from keyscout.sources.inputs import read_input
 from keyscout.sources.scratch import materialize
 
@@ -19,13 +19,17 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _name_matches(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
-    compared = overlap.compare_name_matches(_records(spark, data_dir), declared_primary_keys(spark, data_dir))
+    records = _records(spark, data_dir)
+    with small_tasks(records):
+        compared = overlap.compare_name_matches(records, declared_primary_keys(spark, data_dir))
     return compared.select(*COLUMN_KEY, "table_name_pk", *figures)
 
 
 def column_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, value range, length and integer cells of every landed column."""
-    return landed.column_value_stats(_records(spark, data_dir))
+    records = _records(spark, data_dir)
+    with small_tasks(records):
+        return materialize(landed.column_value_stats(records))
 
 
 def top_key_values(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

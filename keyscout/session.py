@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results don't depend on these settings, but speed, disk use and the handling of skew do.
 RECOMMENDED_SETTINGS = {
@@ -26,6 +27,11 @@ RECOMMENDED_SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+# Spark sizes tasks by compressed bytes. Cells repeat their names, so they take 10 to 30 times as much in memory.
+SCAN_BYTES_PER_TASK = 16 * 2**20
+SHUFFLE_BYTES_PER_TASK = 8 * 2**20
+SHUFFLE_PARTITIONS_PER_SCAN_TASK = 4
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Under spark-submit, leave `master` out."""
@@ -54,6 +60,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """Within a block, let the number of tasks grow with a scanned table, and not the rows that each one holds.
+
+    This applies to what the session computes before the block ends. Settings for still smaller tasks are kept.
+    """
+    spark = scan.sparkSession
+    split, merged = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    limits = {split: SCAN_BYTES_PER_TASK, merged: SHUFFLE_BYTES_PER_TASK}
+    with session_settings(spark, {name: str(min(most, _bytes(spark.conf.get(name)))) for name, most in limits.items()}):
+        least = int(spark.conf.get(initial, None) or shuffle_partitions(spark))
+        partitions = max(least, SHUFFLE_PARTITIONS_PER_SCAN_TASK * scan.select("*").rdd.getNumPartitions())
+        with session_settings(spark, {initial: str(partitions)}):
+            yield
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)i?b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions at the same time, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -88,6 +88,14 @@ def test_inclusions_near_the_limit_equal_a_comparison_of_all_pairs(records, keys
     assert sorted(rows_of(found.select("table_name", "table_name_pk", *found.columns[-3:]))) == expected
 
 
+def test_packed_numbers_are_still_ordered_and_told_apart_as_text(records):
+    data = records(T=column("Plain", ["2", "9", "10", "63", "9"]) + column("Mixed", ["7", "07", "-7", "+7", "", None]))
+    assert sorted(row[3:] for row in rows_of(landed.column_value_stats(data))) == [
+        ("Mixed", 6, 1, 5, "", "7", 2, 3),
+        ("Plain", 5, 0, 4, "10", "9", 2, 5),
+    ]
+
+
 def test_composite_keys_are_compared_member_by_member_on_first_cells(records, keys):
     rows = [
         {"A": "1", "B": "23"}, {"A": "12", "B": "3"}, {"B": "3", "A": "12"}, [("A", None), ("A", "1"), ("B", "1")], None

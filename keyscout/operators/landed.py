@@ -68,17 +68,20 @@ def primary_key_violations(records: DataFrame, primary_keys: DataFrame) -> DataF
     """Per landed table with a declared key, how many records leave the key null or repeat it."""
     # Source databases limit a key to a few dozen members, so these lists are short.
     keys = primary_keys.groupBy(*TABLE_KEY).agg(F.sort_array(F.collect_list("column_name")).alias("members"))
-    keyed = lookup_join(cut_records(records, primary_keys).select("record_id", *TABLE_KEY, "cells"), keys, TABLE_KEY)
-    is_null = F.exists("key", F.isnull)
+    keyed = (
+        lookup_join(cut_records(unique_records(records, "cells"), primary_keys), keys, TABLE_KEY)
+        .select(*TABLE_KEY, F.size("members").alias("key_width"), F.transform("members", cell_of).alias("key"))
+        .withColumn("key", F.when(~F.exists("key", F.isnull), F.col("key")))
+        .selectExpr(*TABLE_KEY, "key_width", "key[0] AS cell_value", "slice(key, 2, key_width) AS others")
+    )
+    # Keys that differ only in their first member share blocks. All keys with a null fall into one empty block.
     return (
-        keyed.groupBy(*TABLE_KEY, F.transform("members", cell_of).alias("key"))
-        .agg(F.count_distinct("record_id").alias("records"))
-        .groupBy(*TABLE_KEY)
+        value_sets(keyed, [*TABLE_KEY, "key_width", "others"], F.count("*").alias("records"))
+        .groupBy(*TABLE_KEY, "key_width")
         .agg(
-            F.max(F.size("key")).alias("key_width"),
             F.sum("records").alias("records"),
-            F.sum(F.when(is_null, F.col("records")).otherwise(0)).alias("null_keys"),
-            F.count_if(~is_null).alias("distinct_keys"),
+            F.expr("sum(IF(members = 0, records, 0)) AS null_keys"),
+            value_count().alias("distinct_keys"),
         )
         .selectExpr("*", "records - null_keys - distinct_keys AS surplus_records")
         .selectExpr("*", "null_keys = 0 AND surplus_records = 0 AS key_holds")

@@ -39,7 +39,9 @@ def top_key_values(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared primary key checked against the landed records."""
-    return landed.primary_key_violations(_records(spark, data_dir), declared_primary_keys(spark, data_dir))
+    records = _records(spark, data_dir)
+    with small_tasks(records):
+        return materialize(landed.primary_key_violations(records, declared_primary_keys(spark, data_dir)))
 
 
 def infer_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

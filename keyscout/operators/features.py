@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +10,16 @@ from pyspark.sql import functions as F
 
 from keyscout.functions.names import folded, is_key_like, normalized_name, renamed
 from keyscout.functions.scoring import name_score
-from keyscout.operators.catalog import select_key_columns
 from keyscout.operators.curation import distinct_links, listed_payload_columns
 from keyscout.operators.joins import pair_join, sieve, skew_join
 from keyscout.operators.matching import BARE_KEY_LENGTH
 from keyscout.operators.overlap import (
     KEY_NAMES,
+    PAIR_KEY,
     containment_candidates,
+    key_value_sets,
+    named_pairs,
+    numbered,
     referring_and_key_blocks,
     shared_values,
     sole_primary_keys,
@@ -88,66 +92,71 @@ def column_examples(columns: DataFrame, relationships: DataFrame) -> DataFrame:
     )
 
 
-def _name_candidates(referring: DataFrame, keys: DataFrame) -> DataFrame:
+def _name_candidates(columns: DataFrame) -> DataFrame:
     """(column, key) pairs of one database in which the column's name ends in the key's, or its table's and 'id'."""
     name = normalized_name(F.col("table_name"), F.col("column_name"))
     endings = (
-        referring.select(*COLUMN_KEY, name.alias("name"))
+        columns.where("refers")
+        .select("database_name", "column_id", name.alias("name"))
         .withColumn("start", F.expr(f"explode(sequence(1, greatest(length(name) - {BARE_KEY_LENGTH}, 1)))"))
-        .selectExpr(*COLUMN_KEY, "substring(name, start) AS name")
+        .selectExpr("database_name", "column_id", "substring(name, start) AS name")
     )
     key_names = F.explode(F.array_distinct(F.array(name, normalized_name(F.col("table_name"), F.lit("id")))))
-    named = keys.select("database_name", *renamed(COLUMN_KEY[1:], KEY_NAMES), key_names.alias("name"))
+    named = columns.where("is_key").select("database_name", F.col("column_id").alias("key_id"), key_names.alias("name"))
     on = ["database_name", "name"]
-    pairs = pair_join(materialize(sieve(endings, named, on)), named, on).select(*COLUMN_KEY, *KEY_NAMES)
-    return materialize(pairs.where(F.struct(*COLUMN_KEY[1:]) != F.struct(*KEY_NAMES)))
+    return pair_join(materialize(sieve(endings, named, on)), named, on).select(*PAIR_KEY)
 
 
-def with_link_labels(pairs: DataFrame, relationships: DataFrame) -> DataFrame:
-    """Label each pair by whether it is a curated link, in any case; null if its column has no link to another."""
-    column_names, key_names = folded(COLUMN_KEY), folded(KEY_NAMES)
+def _folded_key(names: Sequence[str]) -> Column:
+    return F.struct(*(F.lower(name).alias(field) for name, field in zip(names, KEY_NAMES)))
+
+
+def _with_linked_keys(columns: DataFrame, relationships: DataFrame) -> DataFrame:
+    """Add `linked_keys`, the few other keys that curators have linked a column to, in any case; null without one."""
+    names = folded(COLUMN_KEY)
     links = (
         distinct_links(relationships)
         .where(F.struct(*map(F.lower, REFERRING_KEY)) != F.struct(*map(F.lower, CURATED_KEY)))
         .where("lower(database_fk) = lower(database_pk)")
-        .select(*map(F.lower, [*REFERRING_KEY, *CURATED_KEY[1:]]))
-        .toDF(*column_names, *key_names)
-        .distinct()
-    )
-    linked_columns = links.select(*column_names, F.lit(False).alias("other_link")).distinct()
-    labelled = skew_join(pairs.withColumns(column_names | key_names), linked_columns, list(column_names), "left").join(
-        links.withColumn("is_link", F.lit(True)), links.columns, "left"
+        .groupBy(*map(F.lower, REFERRING_KEY))
+        .agg(F.collect_set(_folded_key(CURATED_KEY[1:])))
+        .toDF(*names, "linked_keys")
     )
-    return labelled.select(*pairs.columns, F.coalesce("is_link", "other_link").alias("label"))
+    return columns.join(links, [spelled == F.col(name) for name, spelled in names.items()], "left").drop(*names)
 
 
-def referring_and_key_columns(columns: DataFrame, primary_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The catalog's key-like columns that may refer to a key, and the one-column primary keys that they may mean."""
-    keys = materialize(sole_primary_keys(primary_keys).join(columns, COLUMN_KEY))
-    return select_key_columns(columns).join(keys, COLUMN_KEY, "left_anti"), keys
+def with_link_labels(pairs: DataFrame) -> DataFrame:
+    """Label each pair by whether its key is among its column's `linked_keys`; null if the column has none."""
+    return pairs.withColumn("label", F.array_contains("linked_keys", _folded_key(KEY_NAMES)))
+
+
+def referring_and_key_columns(columns: DataFrame, primary_keys: DataFrame, relationships: DataFrame) -> DataFrame:
+    """The catalog's one-column primary keys (`is_key`) and other key-like columns (`refers`), as `numbered` columns."""
+    keys = materialize(sole_primary_keys(primary_keys)).withColumn("is_key", F.lit(True))
+    key_like = is_key_like("column_name")
+    roles = (
+        sieve(columns.select(*COLUMN_KEY, "data_type"), keys, COLUMN_KEY, unless=key_like)
+        .join(keys, COLUMN_KEY, "left")
+        .withColumn("refers", key_like & F.isnull("is_key"))
+        .where("refers OR is_key")
+    )
+    return numbered(_with_linked_keys(roles, relationships))
 
 
-def pair_examples(
-    referring: DataFrame,
-    keys: DataFrame,
-    records: DataFrame,
-    relationships: DataFrame,
-    candidate_share: Fraction = CANDIDATE_SHARE,
-) -> DataFrame:
+def pair_examples(columns: DataFrame, records: DataFrame, candidate_share: Fraction = CANDIDATE_SHARE) -> DataFrame:
     """Plausible (column, key) pairs, found by name or by value, with `PAIR_FEATURES` and link labels.
 
     A handful of values lie in almost any key. The model learns what they are worth from the numbers of values.
     """
+    sets, landed = key_value_sets(records, columns.where("is_key")), sieve(columns, records, TABLE_KEY)
     (blocks, key_blocks), by_name = concurrently(
-        keys.sparkSession, lambda: referring_and_key_blocks(records, keys), lambda: _name_candidates(referring, keys)
+        columns.sparkSession, lambda: referring_and_key_blocks(sets, landed), lambda: _name_candidates(columns)
     )
-    blocks = skew_join(blocks, referring, COLUMN_KEY, "left_semi")
     by_value = containment_candidates(blocks, key_blocks, candidate_share)
     pairs = materialize(by_name.unionByName(by_value).distinct())
 
-    key_types = keys.select("database_name", *renamed([*COLUMN_KEY[1:], "data_type"], [*KEY_NAMES, "key_type"]))
-    described = pairs.join(shared_values(pairs, blocks, key_blocks), pairs.columns, "left")
-    described = skew_join(skew_join(described, referring, COLUMN_KEY), key_types, ["database_name", *KEY_NAMES])
+    measured = pairs.join(shared_values(pairs, blocks, key_blocks), PAIR_KEY, "left")
+    described = named_pairs(measured, columns, F.col("data_type").alias("key_type"))
     named = described.withColumns(
         {
             "name": normalized_name(F.col("table_name"), F.col("column_name")),
@@ -156,7 +165,7 @@ def pair_examples(
             "lookup_name": name_score(F.col("table_name_pk"), F.col("column_name_pk")),
         }
     )
-    examples = named.selectExpr(
+    return with_link_labels(named).selectExpr(
         *COLUMN_KEY,
         *KEY_NAMES,
         "name = key_name AS same_name",
@@ -171,5 +180,5 @@ def pair_examples(
         "round(coalesce(shared_values / pk_values, 0), 1) AS key_coverage",
         "round(log10(1 + coalesce(fk_values, 0)), 1) AS log_values",
         "round(log10(1 + coalesce(shared_values, 0)), 1) AS log_shared",
+        "label",
     )
-    return with_link_labels(examples, relationships)

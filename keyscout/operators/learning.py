@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyscout.operators.joins import skew_join
+from keyscout.operators.joins import lookup_join
 from keyscout.operators.rows import union_all, with_offsets
 from keyscout.session import concurrently
 from keyscout.sources.scratch import materialize, measure
@@ -63,7 +63,7 @@ def held_out_probabilities(
     sizes = examples.groupBy(database).agg(F.count("*").alias("size"), F.count("label").alias("labels"))
     dealt = with_offsets(sizes.where("labels > 0"), [F.desc("size"), database])
     folds = dealt.selectExpr(database, f"pmod(offset, {FOLDS}) AS fold")
-    assigned = skew_join(examples, folds, [database], "left").fillna(FOLDS - 1, ["fold"])
+    assigned = lookup_join(examples, folds, [database], "left").fillna(FOLDS - 1, ["fold"])
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features")
     training = materialize(hasher.transform(_weighted(assigned, [*features, "fold"])).drop(*features))

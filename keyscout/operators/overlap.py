@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyscout.config import KEY_SUFFIXES
-from keyscout.functions.names import is_key_like
+from keyscout.functions.names import is_key_like, renamed
 from keyscout.functions.values import BLOCK_KEY, value_count
 from keyscout.operators.joins import pair_join, sieve, skew_join
 from keyscout.operators.records import cells, key_like_cells, unique_records, value_counts, value_sets
@@ -18,6 +18,7 @@ from keyscout.session import concurrently
 from keyscout.sources.scratch import materialize
 
 KEY_NAMES = PK_KEY[1:]
+PAIR_KEY = ["column_id", "key_id"]
 
 # Equally rare blocks of a column are split into this many slices, so that only part of them need serve as probes.
 PROBE_SLICES = 16
@@ -129,35 +130,46 @@ def sole_primary_keys(primary_keys: DataFrame) -> DataFrame:
     return tables.where("width = 1").drop("width")
 
 
-def sized_blocks(cell_rows: DataFrame) -> DataFrame:
-    """The materialized value blocks of each column, each carrying its column's number of `values`."""
-    blocks = value_sets(cell_rows.where("cell_value IS NOT NULL"))
-    return materialize(skew_join(blocks, blocks.groupBy(*COLUMN_KEY).agg(value_count().alias("values")), COLUMN_KEY))
+def numbered(columns: DataFrame) -> DataFrame:
+    """The materialized columns, each with a `column_id` of its own.
+
+    A large database has far more pairs than columns, so a pair is shuffled as two ids instead of seven names.
+    """
+    return materialize(columns.dropna(subset=COLUMN_KEY).withColumn("column_id", F.monotonically_increasing_id()))
 
 
-def blocks_of_keys(blocks: DataFrame, keys: DataFrame) -> DataFrame:
-    """The sized blocks of the given key columns, under the key side's names."""
-    names = dict(zip(COLUMN_KEY[1:], KEY_NAMES)) | {"members": "members_pk", "values": "pk_values"}
-    return skew_join(blocks, keys, COLUMN_KEY, "left_semi").withColumnsRenamed(names)
+def named_pairs(pairs: DataFrame, columns: DataFrame, *key_traits: Column) -> DataFrame:
+    """Give pairs of `numbered` columns their key's names and `key_traits`, and all that is known of their column."""
+    keys = columns.where("is_key").select(*renamed(["column_id", *COLUMN_KEY[1:]], ["key_id", *KEY_NAMES]), *key_traits)
+    return skew_join(skew_join(pairs, keys, ["key_id"]), columns.where("refers"), ["column_id"])
 
 
 def shared_values(pairs: DataFrame, blocks: DataFrame, key_blocks: DataFrame) -> DataFrame:
     """For materialized (column, key) pairs that have a block in common, the values on each side and on both."""
-    met = skew_join(pair_join(blocks, pairs, COLUMN_KEY), key_blocks, ["database_name", *KEY_NAMES, *BLOCK_KEY])
-    return met.groupBy(*COLUMN_KEY, *KEY_NAMES).agg(
+    asked = pair_join(blocks.drop("database_name"), pairs, ["column_id"])
+    met = skew_join(asked, key_blocks, ["key_id", *BLOCK_KEY])
+    return met.groupBy(*PAIR_KEY).agg(
         F.max("values").alias("fk_values"),
         F.max("pk_values").alias("pk_values"),
         value_count(F.expr("members & members_pk")).alias("shared_values"),
     )
 
 
-def referring_and_key_blocks(
-    records: DataFrame, keys: DataFrame, suffixes: Sequence[str] = KEY_SUFFIXES
-) -> tuple[DataFrame, DataFrame]:
-    """From one scan, the sized blocks of all key-like columns and those of the `keys`, whatever their names."""
-    is_referring = is_key_like("column_name", suffixes)
-    blocks = sized_blocks(sieve(cells(records), keys, COLUMN_KEY, unless=is_referring))
-    return blocks.where(is_referring), materialize(blocks_of_keys(blocks, keys))
+def key_value_sets(records: DataFrame, keys: DataFrame, suffixes: Sequence[str] = KEY_SUFFIXES) -> DataFrame:
+    """From one scan, the value sets of all key-like columns and those of the `keys`, whatever their names."""
+    wanted = sieve(cells(records), keys, COLUMN_KEY, unless=is_key_like("column_name", suffixes))
+    return value_sets(wanted.where("cell_value IS NOT NULL"))
+
+
+def referring_and_key_blocks(sets: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The blocks of each `numbered` column that `refers` and of each that `is_key`, with its number of values."""
+    roles = columns.select(*COLUMN_KEY, "column_id", "refers", "is_key")
+    blocks = materialize(skew_join(sets, roles, COLUMN_KEY).drop(*COLUMN_KEY[1:]))
+    sizes = blocks.groupBy("column_id").agg(value_count().alias("values"))
+    sized = materialize(skew_join(blocks, sizes, ["column_id"]))
+    place, own = ["database_name", *BLOCK_KEY], ["column_id", "members", "values"]
+    key_side = renamed(own, ["key_id", "members_pk", "pk_values"])
+    return sized.where("refers").select(*place, *own), sized.where("is_key").select(*place, *key_side)
 
 
 def containment_candidates(blocks: DataFrame, key_blocks: DataFrame, share: Fraction) -> DataFrame:
@@ -169,8 +181,8 @@ def containment_candidates(blocks: DataFrame, key_blocks: DataFrame, share: Frac
     place = ["database_name", *BLOCK_KEY]
     holders = key_blocks.groupBy(*place).agg(F.count("*").alias("holders"))
     ranked = skew_join(blocks, holders, place, "left").selectExpr(
-        *COLUMN_KEY,
-        *BLOCK_KEY,
+        "column_id",
+        *place,
         "members",
         "`values`",
         f"`values` * {share.denominator - share.numerator} DIV {share.denominator} AS slack",
@@ -178,20 +190,22 @@ def containment_candidates(blocks: DataFrame, key_blocks: DataFrame, share: Frac
     )
     ranked = materialize(ranked)
     # The window runs over a column's tiers, of which there are at most 64 * PROBE_SLICES.
-    covered = F.sum("size").over(Window.partitionBy(*COLUMN_KEY).orderBy("tier"))
+    covered = F.sum("size").over(Window.partitionBy("column_id").orderBy("tier"))
     probe_tiers = (
-        ranked.groupBy(*COLUMN_KEY, "tier", "slack")
+        ranked.groupBy("column_id", "tier", "slack")
         .agg(value_count().alias("size"))
         .withColumn("covered", covered)
         .where("covered - size <= slack")
     )
-    probes = materialize(skew_join(ranked, probe_tiers, [*COLUMN_KEY, "tier"], "left_semi"))
+    # Blocks that no key has count towards the part, but cannot find a key.
+    held = ranked.where(F.col("tier") >= PROBE_SLICES)
+    probes = materialize(skew_join(held, probe_tiers, ["column_id", "tier"], "left_semi"))
     return (
         pair_join(probes, key_blocks, place)
         .where("pk_values >= `values` - slack AND members & members_pk <> 0")
         .where("bit_count(members & ~members_pk) <= slack")
-        .where(F.struct(*COLUMN_KEY[1:]) != F.struct(*KEY_NAMES))
-        .select(*COLUMN_KEY, *KEY_NAMES)
+        .where("column_id <> key_id")
+        .select(*PAIR_KEY)
         .distinct()
     )
 
@@ -204,7 +218,12 @@ def inclusion_dependencies(
     suffixes: Sequence[str] = KEY_SUFFIXES,
 ) -> DataFrame:
     """Each key-like column with every one-column primary key of its database that holds `share` of its values."""
-    blocks, key_blocks = referring_and_key_blocks(records, sole_primary_keys(primary_keys), suffixes)
+    keys = sole_primary_keys(primary_keys)
+    sets = materialize(key_value_sets(records, keys, suffixes))
+    landed = sets.select(*COLUMN_KEY).distinct().withColumn("refers", is_key_like("column_name", suffixes))
+    columns = numbered(landed.join(keys.withColumn("is_key", F.lit(True)), COLUMN_KEY, "left"))
+    blocks, key_blocks = referring_and_key_blocks(sets, columns)
     blocks = blocks.where(F.col("values") >= min_values)
     shared = shared_values(materialize(containment_candidates(blocks, key_blocks, share)), blocks, key_blocks)
-    return shared.where(f"shared_values * {share.denominator} >= fk_values * {share.numerator}")
+    included = shared.where(f"shared_values * {share.denominator} >= fk_values * {share.numerator}")
+    return named_pairs(included, columns).select(*COLUMN_KEY, *KEY_NAMES, "fk_values", "pk_values", "shared_values")

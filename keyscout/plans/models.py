@@ -19,7 +19,7 @@ from keyscout.plans.inventory import declared_primary_keys
 from keyscout.schemas import COLUMN_KEY, PK_KEY
 from keyscout.session import concurrently
 from keyscout.sources.inputs import literal_rows, read_input
-from keyscout.sources.scratch import materialize, measure, output_folder
+from keyscout.sources.scratch import materialize, measure, output_folder, spill
 from keyscout.sources.tables import new_version, replace_table
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 def _cross_validated(examples: DataFrame, columns: Sequence[str], database: str, models: str) -> DataFrame:
     """Score examples by models that never saw their database, and publish these models under the name `models`."""
     with new_version(examples.sparkSession, models) as model_dir:
-        return learning.held_out_probabilities(materialize(examples), columns, database, model_dir)
+        return learning.held_out_probabilities(spill(examples), columns, database, model_dir)
 
 
 def learned_lookup_score(
@@ -90,14 +90,16 @@ def learned_reference_matching(
     columns, records, relationships = (
         read_input(spark, data_dir, name) for name in ("catalog_columns", "source_records", "relationships")
     )
-    referring, keys = features.referring_and_key_columns(columns, declared_primary_keys(spark, data_dir))
-    examples = features.pair_examples(referring, keys, records, relationships, candidate_share)
+    columns = features.referring_and_key_columns(columns, declared_primary_keys(spark, data_dir), relationships)
+    examples = features.pair_examples(columns, records, candidate_share)
     models = f"{output_folder(spark, output_dir)}/matching_models"
     scored = _cross_validated(examples, features.PAIR_FEATURES, "database_name", models)
-    best = top_per_group(scored, COLUMN_KEY, [F.desc("probability"), *KEY_NAMES], 1)
-    best = referring.join(best, COLUMN_KEY, "left").select(*COLUMN_KEY, *KEY_NAMES, "probability")
-    best = features.with_link_labels(best.fillna(0.0, ["probability"]), relationships)
-    best = materialize(best.withColumnRenamed("label", "agrees_with_curators"))
+    # Each column also competes with a row without key or probability, which comes first only if it is alone.
+    keyless = columns.where("refers").withColumns(dict.fromkeys(KEY_NAMES, F.lit(None).cast("string")))
+    choices = scored.unionByName(features.with_link_labels(keyless), allowMissingColumns=True)
+    best = top_per_group(choices, COLUMN_KEY, [F.desc_nulls_last("probability"), *KEY_NAMES], 1)
+    best = best.select(*COLUMN_KEY, *KEY_NAMES, "probability", F.col("label").alias("agrees_with_curators"))
+    best = materialize(best.fillna(0.0, ["probability"]))
     quality = measure(best, agreeing="count_if(agrees_with_curators)", curated="count(agrees_with_curators)")
     log.info("Held-out suggestions agree with the curators for %d of %d columns.", *quality)
     return best

@@ -52,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Materialize `rows` as Parquet, for use in loops.
+    """Materialize `rows` as Parquet, for use in loops and for many rows that repeat the same names.
 
     A checkpoint keeps its plan's size estimate, which each pass squares until planning stalls. Files have a real size.
     """

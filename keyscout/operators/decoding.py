@@ -114,12 +114,11 @@ def decode_values(records: DataFrame, relationships: DataFrame) -> DataFrame:
         *renamed(COLUMN_KEY, CURATED_KEY), "code", F.col("record_id").alias("lookup_record_id"), "cells"
     )
     referring = links.withColumnsRenamed(dict(zip(REFERRING_KEY, TABLE_KEY)))
-    uses = cut_records(records, referring.withColumnRenamed("column_fk", "column_name"))
+    uses = cut_records(unique_records(records, "cells"), referring.withColumnRenamed("column_fk", "column_name"))
     codes = (
-        lookup_join(uses.select("record_id", *TABLE_KEY, "cells"), referring, TABLE_KEY)
+        lookup_join(uses, referring, TABLE_KEY)
         .select("record_id", "column_fk", *CURATED_KEY, "payload", cell_of(F.col("column_fk")).alias("code"))
         .where("code IS NOT NULL")
-        .distinct()
     )
     return (
         skew_join(codes, entries, [*CURATED_KEY, "code"], "left")

@@ -89,8 +89,10 @@ def lookup_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_lookup_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve every mapped code in the landed records, and store the values as the table `decoded_values`."""
-    decoded = decoding.decode_values(read_input(spark, data_dir, "source_records"), _relationships(spark, data_dir))
-    return replace_table(decoded, f"{output_folder(spark, output_dir)}/decoded_values")
+    records = read_input(spark, data_dir, "source_records")
+    with small_tasks(records):
+        decoded = decoding.decode_values(records, _relationships(spark, data_dir))
+        return replace_table(decoded, f"{output_folder(spark, output_dir)}/decoded_values")
 
 
 def relationships_tsv_exchange(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

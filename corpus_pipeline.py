@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept. Its result is written as Parquet to the session's shared
 folder and read back, so a lost executor never sends the work back further than the start of the current stage.
 All stages but the last return the columns that they were given, and each turns an empty table into an empty table.
+
+Texts pass through tasks in small batches. A stage returns a lazy result, so one that is called on its own leaves the
+session's batch sizes lowered. `run` puts them back.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyscout.llm import bpe, exact_dedup, language, mixing, simhash
 from keyscout.llm.reports import SOURCE_WEIGHTS, multilingual_vocabulary
 from keyscout.llm.tables import read_table
+from keyscout.session import session_settings, small_batch_settings, use_small_batches
 from keyscout.sources.scratch import discard, spill
 
 
@@ -20,16 +24,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts and those without a letter go. If no document has a `lang`, only those do.
     """
+    use_small_batches(spark)
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep one row, with the largest id. Null equals empty."""
+    use_small_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep one row, with the smallest id. All texts without words are one group."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -38,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without words go.
     """
+    use_small_batches(spark)
     sizes = mixing.measure_documents(docs)
     plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
     discard(sizes)
@@ -49,6 +57,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no tokens.
     """
+    use_small_batches(spark)
     return bpe.with_checksums(bpe.encode_and_decode(docs, multilingual_vocabulary()))
 
 
@@ -64,7 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in a folder, and return the last one's result."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, spill(stage(spark, docs, sf_dir))
-        discard(previous)
+    with session_settings(spark, small_batch_settings(spark)):
+        for _, stage in STAGES:
+            previous, docs = docs, spill(stage(spark, docs, sf_dir))
+            discard(previous)
     return docs

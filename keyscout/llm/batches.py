@@ -19,10 +19,15 @@ def or_empty(text: Column | str) -> Column:
 
 
 def pieces(values: pa.Array | pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator:
-    """Cut values into runs whose sizes add up to at most `limit` plus that of one value. No value is ever split."""
+    """Cut values into runs whose sizes add up to at most `limit` plus that of one value. No value is ever split.
+
+    After each run Arrow gives back the memory that it has freed, which a reused worker would otherwise keep.
+    """
     starts = np.cumsum(sizes, dtype=np.int64) - sizes
     cuts = [0, *(np.flatnonzero(np.diff(starts // limit)) + 1), len(values)]
-    return (values[start:end] for start, end in zip(cuts, cuts[1:]))
+    for start, end in zip(cuts, cuts[1:]):
+        yield values[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, limit: int = PIECE_BYTES) -> Column:

@@ -3,15 +3,22 @@
 import hashlib
 import random
 from collections import Counter
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from keyscout.llm import batches, bpe, language
 from keyscout.llm.tables import SCHEMAS
+from keyscout.session import session_settings
 from keyscout.sources.scratch import spill
 from tests.support import bag, rows_of, write_rows
 
 DOCUMENTS = SCHEMAS["documents"]
+BATCH_BYTES, SCAN_ROWS = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+LARGE_BATCHES = {BATCH_BYTES: "64m", SCAN_ROWS: "4096"}
 
 
 def documents():
@@ -70,3 +77,43 @@ def test_a_run_gives_what_its_stages_give(spark, results, tmp_path):
 
 def test_an_empty_table_passes_every_stage(spark, frame):
     assert all(docs.isEmpty() for docs in run_stages(spark, frame([], DOCUMENTS)).values())
+
+
+@pytest.mark.parametrize(
+    "name, rows", [("language_id", 1_000), ("exact_dedup", 1), ("simhash_near_dedup", 1), ("byte_bpe", 1_000)]
+)
+def test_python_is_handed_one_piece_of_text_at_a_time(spark, monkeypatch, name, rows):
+    cut = batches.pieces
+
+    def only_piece(values, sizes, limit):
+        (piece,) = cut(values, sizes, limit)
+        return [piece]
+
+    for module in (batches, bpe, language):
+        monkeypatch.setattr(module, "pieces", only_piece)
+    columns = "id AS doc_id", "repeat('kalomira zunte ', 700) AS text", "'aa' AS lang"
+    docs = spill(spark.range(1_000, numPartitions=1).selectExpr(*columns))
+    with session_settings(spark, LARGE_BATCHES):
+        assert spill(dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")).count() == rows
+
+
+def test_freed_memory_is_given_back_after_each_piece(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    runs = batches.pieces(pa.array(list("abcde")), np.ones(5, int), 2)
+    seen = [("".join(piece.to_pylist()), pool.release_unused.call_count) for piece in runs]
+    assert seen == [("ab", 0), ("cd", 1), ("e", 2)] and pool.release_unused.call_count == 3
+
+
+def test_a_stage_keeps_settings_for_still_smaller_batches(spark, frame):
+    smaller = {BATCH_BYTES: "1024", SCAN_ROWS: "16"}
+    with session_settings(spark, smaller):
+        corpus_pipeline.tokenize(spark, frame([], DOCUMENTS), "unused")
+        assert {name: spark.conf.get(name) for name in smaller} == smaller
+
+
+def test_a_run_puts_the_batch_sizes_back(spark, tmp_path):
+    write_rows(tmp_path / "documents.parquet", documents()[:1], DOCUMENTS)
+    with session_settings(spark, LARGE_BATCHES):
+        corpus_pipeline.run(spark, str(tmp_path))
+        assert {name: spark.conf.get(name) for name in LARGE_BATCHES} == LARGE_BATCHES

stream_landing: shuffle each record once instead of twice

Symptom: landing 58 MB of records wrote and read 632 MB of shuffle, and one busy day could fall to a single task.
Evidence: every batch moved whole records by id to drop repeats (312 MB in all) and again by day before writing them (316 MB).
Fix: the task that finds a record new now writes it; folders, stored rows and stored progress keep their form.
Effect: at 1 GB of input CPU 800 -> 826 s, shuffle 7.10 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.32 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 319 -> 185 MB; at 6 GB of input CPU 4017 -> 4105 s, shuffle 47.29 -> 24.75 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 8.84 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 369 -> 176 MB; with hot keys, at 1 GB of input CPU 751 -> 806 s, shuffle 7.22 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.41 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 285 -> 176 MB.

@@ -34,17 +34,17 @@ ALERTS = (
     "code STRING, first_used_at TIMESTAMP, resolved_at TIMESTAMP"
 )
 
-# Records are written in runs of at most 2^20 ids, which gives few files per day and still splits a huge day.
-RUN_BITS = 20
-
 
 def land_records(records: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Store each record exactly once under `records/zone=landing` by day, or `zone=quarantine` if it has no cells."""
+    """Store each record exactly once under `records/zone=landing` by day, or `zone=quarantine` if it has no cells.
+
+    Records are shuffled once, by id, and written by the task that finds them new, so even a huge day is spread evenly.
+    A batch adds at most one file per state partition to each day of each zone.
+    """
     return (
         records.dropDuplicates(["record_id"])
         .withColumn("zone", F.expr("IF(size(cells) > 0, 'landing', 'quarantine')"))
         .withColumn("extracted_on", utc_date("extracted_at"))
-        .repartition("zone", "extracted_on", F.shiftright("record_id", RUN_BITS))
         .writeStream.format("parquet")
         .partitionBy("zone", "extracted_on")
         .options(path=f"{output_dir}/records", checkpointLocation=f"{output_dir}/progress")

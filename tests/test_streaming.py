@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from keyscout.schemas import INPUTS, RECORDS, RELATIONSHIPS
+from keyscout.session import shuffle_partitions
 from keyscout.sources import buckets
 from keyscout.sources.tables import scan_table
 from keyscout.streaming import measurements, records
@@ -132,6 +133,30 @@ def test_records_land_once_however_late_their_copy_comes(spark, tmp_path):
     assert (feed.output / "records" / "zone=landing" / "extracted_on=2025-01-01").is_dir()
 
 
+def test_landing_shuffles_records_once_and_spreads_a_single_day_over_the_tasks(spark, tmp_path):
+    write_rows(tmp_path / "in" / "0.parquet", [record(n, "T", {"Id": str(n)}) for n in range(200)], RECORDS)
+    writer = records.land_records(read_folder(spark, str(tmp_path / "in"), RECORDS), str(tmp_path / "out"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("Exchange") == 1
+    landed = records.read_landed(spark, str(tmp_path / "out"))
+    assert landed.count() == 200 and len(landed.inputFiles()) == shuffle_partitions(spark)
+
+
+def test_the_first_delivery_of_an_id_lands_even_if_the_id_is_null_or_a_later_one_differs(spark, tmp_path):
+    feed = Feed(spark, tmp_path, RECORDS, records.land_records)
+    unnumbered, unnamed = record(None, "T", {"Id": None}), record(1, None, [None, (None, "a")], database=None)
+    undated = (*record(2, "T", None)[:-1], None)
+    feed.deliver(unnumbered, unnamed, undated, unnumbered)
+    feed.deliver()
+    feed.deliver(record(None, "Other", []), record(1, "T", {"Id": "1"}, at=9))
+    assert rows_of(records.read_landed(spark, str(feed.output)).orderBy("record_id")) == [
+        (*unnumbered, "landing", day(0).date()),
+        (*unnamed, "landing", day(0).date()),
+        (*undated, "quarantine", None),
+    ]
+
+
 def test_activity_counts_a_late_record_on_its_own_day(spark, tmp_path):
     feed = Feed(spark, tmp_path, RECORDS, records.count_table_activity)
     on_time = record(1, "T", None, at=1)

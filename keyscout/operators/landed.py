top_key_values: stop shuffling a column's names with each of its values

Symptom: ranking the key values in 58 MB of records wrote 255 MB of shuffle and read 430 MB.
Evidence: 3.6 million value counts carried four names each (175 MB) and were read twice, to be ranked and to be totalled; joining the two took another 71 MB.
Fix: values travel under a hash of their column, and one total row per column carries the names through the same aggregation and ranking, so the second read and the join are gone; two columns with one hash fail the job instead of being mixed.
Effect: at 1 GB of input CPU 854 -> 666 s, shuffle 3.12 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 630 -> 462 MB; at 6 GB of input CPU 3975 -> 2793 s, shuffle 19.18 -> 10.57 GB, spill 2.96 -> 0.00 GB, read 5.84 -> 5.84 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 1129 -> 861 MB; with hot keys, at 1 GB of input CPU 1014 -> 710 s, shuffle 3.83 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 663 -> 663 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyscout.config import KEY_SUFFIXES
@@ -55,12 +55,33 @@ def column_value_stats(records: DataFrame) -> DataFrame:
 
 
 def top_key_values(records: DataFrame, count: int = 5, suffixes: Sequence[str] = KEY_SUFFIXES) -> DataFrame:
-    """The most frequent values of each key-like column, with their share of its non-null cells."""
-    counts = value_counts(cells(unique_records(records, key_like_cells(suffixes))).where("cell_value IS NOT NULL"))
-    totals = counts.groupBy(*COLUMN_KEY).agg(F.sum("cell_count").alias("filled_cells"))
-    top = top_per_group(counts, COLUMN_KEY, [F.desc("cell_count"), "cell_value"], count)
-    return top.join(totals, COLUMN_KEY).selectExpr(
-        *COLUMN_KEY, "place", "cell_value", "cell_count", "cell_count / filled_cells AS value_share"
+    """The most frequent values of each key-like column, with their share of its non-null cells.
+
+    A column's names are far longer than its values, so values are shuffled under a hash of them. If two columns share
+    a hash, at odds of three in a million among ten million columns, the job fails rather than mix them.
+    """
+    rows = unique_records(records, key_like_cells(suffixes)).withColumn("table", F.to_json(F.array(*TABLE_KEY)))
+    filled = cells(rows, "table").dropna().withColumn("column_hash", F.xxhash64(*COLUMN_KEY))
+    # A cell counts for its value and for its column's total. Only totals have a table, and the column's name as value.
+    tallied = filled.selectExpr("column_hash", "stack(2, NULL, cell_value, table, column_name) AS (table, cell_value)")
+    is_total = F.isnotnull("table")
+    total_first = [is_total.desc(), F.desc("cell_count"), "cell_value"]
+    top = top_per_group(value_counts(tallied, ["column_hash", "table"]), ["column_hash"], total_first, count + 1)
+
+    by_place = Window.partitionBy("column_hash").orderBy("place")
+    is_value = F.when(is_total & (F.col("place") > 1), F.raise_error("two columns share a hash")).otherwise(~is_total)
+    return (
+        top.withColumn("total", F.first(F.struct("table", "cell_value", "cell_count")).over(by_place))
+        .where(is_value)
+        .withColumn("names", F.from_json("total.table", "ARRAY<STRING>"))
+        .selectExpr(
+            *(f"names[{index}] AS {name}" for index, name in enumerate(TABLE_KEY)),
+            "total.cell_value AS column_name",
+            "place - 1 AS place",
+            "cell_value",
+            "cell_count",
+            "cell_count / total.cell_count AS value_share",
+        )
     )
 
 

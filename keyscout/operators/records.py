@@ -73,9 +73,9 @@ def key_cells(records: DataFrame, *carried: Column | str, suffixes: Sequence[str
     return cells(records, *carried).where(is_key_like("column_name", suffixes))
 
 
-def value_counts(cell_rows: DataFrame) -> DataFrame:
-    """The number of cells of each column and value, null included."""
-    return cell_rows.groupBy(*COLUMN_KEY, "cell_value").agg(F.count("*").alias("cell_count"))
+def value_counts(cell_rows: DataFrame, group: Sequence[str] = COLUMN_KEY) -> DataFrame:
+    """The number of cells of each group and value, null included."""
+    return cell_rows.groupBy(*group, "cell_value").agg(F.count("*").alias("cell_count"))
 
 
 def value_sets(cell_rows: DataFrame, group: Sequence[str] = COLUMN_KEY, *figures: Column) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from keyscout.operators import decoding, landed, overlap, scoring
 from keyscout.operators.records import cells, unique_records, value_sets
@@ -131,3 +133,34 @@ def test_codes_are_decoded_from_the_newest_lookup_record(frame):
         (8, "Name", None, None),
         (8, "Nope", None, None),
     ]
+
+
+def test_top_values_leave_out_nulls_and_keep_columns_with_similar_names_apart(frame):
+    # The broken records and the garbled table name are made up for this test.
+    twice = record(1, "T", [("Id", "a"), ("Id", ""), ("Id", None), (None, "a"), None])
+    rows = [
+        twice,
+        twice,
+        record(1, "T", [("Id", "a"), ("Id", "a")]),
+        record(2, "T", {"id": "a", "NullId": None}),
+        record(3, "", {"TId": "a"}),
+        record(4, None, {"Id": "a"}),
+        record(5, "T", {"Id": "a"}, schema=None),
+        record(6, "T", []),
+        record(7, "T", None),
+        record(8, 'Größe","\\\n', {"Id": "Id"}),
+    ]
+    assert sorted(row[2:] for row in rows_of(landed.top_key_values(frame(rows, RECORDS)))) == [
+        ("", "TId", 1, "a", 1, 1.0),
+        ('Größe","\\\n', "Id", 1, "Id", 1, 1.0),
+        ("T", "Id", 1, "a", 3, 0.75),
+        ("T", "Id", 2, "", 1, 0.25),
+        ("T", "id", 1, "a", 1, 1.0),
+    ]
+    assert landed.top_key_values(frame([], RECORDS)).isEmpty()
+
+
+def test_top_values_never_mix_columns_that_share_a_hash(records, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0))
+    with pytest.raises(SparkRuntimeException, match="two columns share a hash"):
+        landed.top_key_values(records(T=[{"Id": "a", "TagId": "a"}]), count=1).select("cell_count").collect()

stream_lookup_classes: merge batches by whole columns and schemas

Symptom: classifying 11 MB of measurements wrote 606 MB of shuffle and read 628 MB.
Evidence: the last batch alone moved the journal twice with each column's runs scattered (68 and 55 MB), and its own column and key names five times (34 MB) only to pick out the touched rows.
Fix: a column's runs stay side by side, where their names compress, in tasks sized by row count, and results are replaced by schema, so only a short list of schemas is joined; stream_profile_upsert shares this merge and was not measured.
Effect: at 1 GB of input CPU 1117 -> 717 s, shuffle 6.53 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.79 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 365 -> 302 MB; at 6 GB of input CPU 3927 -> 2820 s, shuffle 41.58 -> 28.01 GB, spill 0.79 -> 0.00 GB, read 4.50 -> 4.67 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 966 -> 748 s, shuffle 6.33 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.79 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 357 -> 336 MB.

@@ -1,12 +1,14 @@
 """Jobs on a stream of raw staged measurements.
 
 A late row can contradict, and so withdraw, a measurement that was accepted long before. A journal therefore keeps
-one reconciled row per column and run, and the columns that a batch touches are worked out again from it. Journal and
+one reconciled row per column and run, and the buckets that a batch touches are worked out again from it. Journal and
 results are bucketed by schema, so a batch reads and writes only the buckets of the schemas that it measures.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,8 +16,8 @@ from keyscout.config import ScoringRules
 from keyscout.operators.joins import skew_join
 from keyscout.operators.merging import latest_versions
 from keyscout.operators.scoring import classified_keys
-from keyscout.operators.staging import accepted_rows, judge_staged, reconcile
-from keyscout.schemas import CLASS_COLUMNS, COLUMN_KEY, NAME_KEY, PK_KEY, PROFILE, SCHEMA_KEY
+from keyscout.operators.staging import MEASUREMENT_KEY, accepted_rows, judge_staged, reconcile
+from keyscout.schemas import CLASS_COLUMNS, COLUMN_KEY, PK_KEY, PROFILE, SCHEMA_KEY
 from keyscout.sources.buckets import BucketedTable
 from keyscout.sources.inputs import empty_rows
 from keyscout.sources.scratch import materialize
@@ -26,19 +28,34 @@ PROFILE_TABLE = "profile"
 KEYS_TABLE = "lookup_keys"
 KEY_COLUMNS = [*PK_KEY, "pk_num_fk_columns", "pk_size_class", "pk_lookup_score", *CLASS_COLUMNS]
 
+# Spark sizes tasks by compressed bytes, which would give a task more of the journal the better it compresses.
+MEASUREMENTS_PER_TASK = 100_000
+
 
 def _profile(output_dir: str) -> BucketedTable:
     return BucketedTable(f"{output_dir}/{PROFILE_TABLE}", PROFILE, SCHEMA_KEY)
 
 
+def _by_column(measurements: DataFrame) -> DataFrame:
+    """Bring each column's reconciled measurements together. Their number is bounded by the runs, not by repeats."""
+    tasks = math.ceil(measurements.count() / MEASUREMENTS_PER_TASK)
+    return measurements.repartition(max(tasks, 1), *COLUMN_KEY)
+
+
+def _extended_journal(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The journal with a batch's measurements. A column's runs lie side by side, so its names compress away."""
+    return reconcile(_by_column(stored.unionByName(arrived))).sortWithinPartitions(*MEASUREMENT_KEY)
+
+
 def _merge_measurements(batch: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into the profile table. Returns its touched buckets and the batch's reconciled measurements."""
     journal = BucketedTable(f"{output_dir}/{JOURNAL_TABLE}", f"{PROFILE}, contradicted BOOLEAN", SCHEMA_KEY)
     arrived = materialize(judge_staged(batch))
-    history = journal.update(arrived, lambda stored: reconcile(stored.unionByName(arrived)))
-    touched = arrived.select(*COLUMN_KEY)
-    latest = latest_versions(accepted_rows(history).join(touched, COLUMN_KEY, "left_semi")).drop("version")
-    return replace_rows(_profile(output_dir), touched, latest, COLUMN_KEY), arrived
+    history = journal.update(arrived, lambda stored: _extended_journal(stored, arrived))
+    # A bucket holds whole schemas. Picking the batch's columns out of it would shuffle more than working out all.
+    schemas = materialize(history.select(*SCHEMA_KEY).distinct())
+    latest = latest_versions(accepted_rows(_by_column(history))).drop("version")
+    return replace_rows(_profile(output_dir), schemas, latest, SCHEMA_KEY), arrived
 
 
 def keep_profile_current(staged: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -48,7 +65,7 @@ def keep_profile_current(staged: DataFrame, output_dir: str) -> DataStreamWriter
 
 
 def keep_classes_current(staged: DataFrame, output_dir: str, rules: ScoringRules = ScoringRules()) -> DataStreamWriter:
-    """Maintain the tables `profile` and `lookup_keys`. A batch rescores only the keys whose name it measures."""
+    """Maintain the tables `profile` and `lookup_keys`. A batch rescores only the schemas that it measures."""
     spark = staged.sparkSession
     schema = classified_keys(empty_rows(spark, PROFILE), rules).select(*KEY_COLUMNS).schema.toNullable().toDDL()
     keys_table = BucketedTable(f"{output_dir}/{KEYS_TABLE}", schema, PK_KEY[:2])
@@ -57,9 +74,9 @@ def keep_classes_current(staged: DataFrame, output_dir: str, rules: ScoringRules
 
     def reclassify(batch: DataFrame, _: int) -> None:
         profile, arrived = _merge_measurements(batch, output_dir)
-        names = arrived.select(*NAME_KEY).distinct()
-        keys = classified_keys(skew_join(profile, names, NAME_KEY, "left_semi"), rules)
-        touched = names.toDF(*(f"{name}_pk" for name in NAME_KEY))
+        schemas = arrived.select(*SCHEMA_KEY).distinct()
+        keys = classified_keys(skew_join(profile, schemas, SCHEMA_KEY, "left_semi"), rules)
+        touched = schemas.toDF(*keys_table.bucket_by)
         replace_rows(keys_table, touched, keys.select(*KEY_COLUMNS), touched.columns)
 
     return for_each_batch(staged, output_dir, reclassify)

@@ -91,6 +91,38 @@ def test_keys_follow_their_referring_columns_and_vanish_when_demoted(spark, tmp_
     assert keys() == [("Other", 1, False)]
 
 
+def test_the_journal_keeps_the_runs_of_a_column_together_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(measurements, "MEASUREMENTS_PER_TASK", 50)
+    feed = Feed(spark, tmp_path, INPUTS["staged_profiles"], measurements.keep_profile_current)
+    for runs in ((3, 1), (4, 2)):
+        feed.deliver(*(staged(f"T{number}", 0, 5, at) for at in runs for number in range(50)))
+    files = scan_table(spark, f"{feed.output}/{measurements.JOURNAL_TABLE}").inputFiles()
+    parts = [rows_of(spark.read.parquet(file).select("table_name", "load_ts")) for file in files]
+    assert len(parts) == 4 and sum(map(len, parts)) == 200
+    for part in parts:
+        assert part == [(table, day(at)) for table in sorted(dict(part)) for at in (1, 2, 3, 4)]
+
+
+def test_odd_measurements_change_only_their_own_keys_however_the_tables_are_bucketed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_MEAN_BUCKET_BYTES", 1_500)
+    feed = Feed(spark, tmp_path, INPUTS["staged_profiles"], measurements.keep_classes_current)
+    keys = partial(feed.table, measurements.KEYS_TABLE, "schema_name_pk", "pk_num_fk_columns")
+    schemas = ["", *"abcdefg"]
+    tags = [profile_row("Tag", "TagId", "1", None, str(at), at, schema) for schema in schemas for at in range(200)]
+    unnamed = [staged(None, 1, 5, 0), profile_row("Tag", "TagId", "1", "5", "5", schema=None)]
+    feed.deliver(*tags, *tags, *unnamed, staged("Tag", 1, 5, 0))
+    assert keys() == [(schema, 1) for schema in [*schemas, "sales"]]
+
+    undated = (*profile_row("Ticket", "TagId", "junk", "", None, schema="a")[:-1], None)
+    feed.deliver(undated, undated, staged("Tag", 1, 6, 0))
+    expected = [(schema, 2 if schema == "a" else 1) for schema in schemas]
+    assert keys() == expected
+    feed.repeat_last_batch()
+    feed.deliver(*unnamed)
+    assert keys() == expected
+    assert feed.table(measurements.PROFILE_TABLE, "schema_name") == sorted((schema,) for schema in [*schemas, "a"])
+
+
 def test_a_late_record_can_make_another_value_the_newest(spark, tmp_path):
     feed = Feed(spark, tmp_path, RECORDS, records.count_key_values)
     counts = partial(feed.table, records.COUNTS_TABLE, "column_name", "distinct_values", "last_new_value_at")
